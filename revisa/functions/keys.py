@@ -64,7 +64,9 @@ def with_clean_key(df: DataFrame, raw: str, out: str = "nusp") -> DataFrame:
         "_ck_point",
         F.length(c("_ck_int")).cast("bigint") + exponent - (F.length(c("_ck_digits")) - F.length(c("_ck_sig"))),
     )
-    magnitude = F.rpad(c("_ck_sig"), c("_ck_point").cast("int"), "0")
+    # Only built when the integer part has 1 to 19 digits, so the padding stays short.
+    in_range = (c("_ck_point") > 0) & (c("_ck_point") <= _MAX_INT_DIGITS)
+    magnitude = F.when(in_range, F.rpad(c("_ck_sig"), c("_ck_point").cast("int"), "0"))
     staged = staged.withColumn(
         "_ck_signed", F.when(c("_ck_neg"), F.concat(F.lit("-"), magnitude)).otherwise(magnitude)
     )

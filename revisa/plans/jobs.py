@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisa.functions import classify_verdict, period_key, problem_label, verdict_label
+from revisa import functions as fn
 from revisa.operators import conform, decisions, dossier, history, metrics, prepare, quality, report
 from revisa.sources.tables import ReviewTables
 
@@ -213,28 +213,28 @@ def verdict_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- labels --------------------------------------------------------------------------
 
 
-def classify_verdict_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def classify_verdict(spark: SparkSession, base_dir: str) -> DataFrame:
     hist = _prepared(spark, base_dir)[1]
     verdicts = hist.select(F.col("parecer_historico").alias("parecer")).distinct()
-    return verdicts.withColumn("verdict_class", classify_verdict(F.col("parecer")))
+    return verdicts.withColumn("verdict_class", fn.classify_verdict(F.col("parecer")))
 
 
-def problem_label_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def problem_label(spark: SparkSession, base_dir: str) -> DataFrame:
     hist = _prepared(spark, base_dir)[1]
     types = hist.select(F.col("problema_historico").alias("problema")).distinct()
-    return types.withColumn("label", problem_label(F.col("problema")))
+    return types.withColumn("label", fn.problem_label(F.col("problema")))
 
 
-def verdict_label_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def verdict_label(spark: SparkSession, base_dir: str) -> DataFrame:
     hist = _prepared(spark, base_dir)[1]
     verdicts = hist.select(F.col("parecer_historico").alias("parecer")).distinct()
-    return verdicts.withColumn("label", verdict_label(F.col("parecer")))
+    return verdicts.withColumn("label", fn.verdict_label(F.col("parecer")))
 
 
-def period_key_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def period_key(spark: SparkSession, base_dir: str) -> DataFrame:
     hist = _prepared(spark, base_dir)[1]
     pairs = hist.select(F.col("Ano_historico").alias("ano"), F.col("Semestre_historico").alias("semestre")).distinct()
-    return pairs.withColumn("period", period_key(F.col("ano"), F.col("semestre")))
+    return pairs.withColumn("period", fn.period_key(F.col("ano"), F.col("semestre")))
 
 
 def attachment_status(spark: SparkSession, base_dir: str) -> DataFrame:

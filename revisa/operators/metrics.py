@@ -55,13 +55,23 @@ def request_count(requests: DataFrame) -> DataFrame:
     return requests.agg(F.count(F.lit(1)).alias("requests"))
 
 
+def history_figures_per_student(history: DataFrame) -> DataFrame:
+    """Per student: usable history rows and their QR, CH, approved and denied counts."""
+    return _history_figures(_usable(history), "nusp")
+
+
 def review_kpis(requests: DataFrame, history: DataFrame) -> DataFrame:
     """One row of headline figures over requests and request/history pairs.
 
     One aggregate over (students left join their history figures): both sides are
     one row per student, so the pairs are counted without being built.
     """
-    per_student = request_weights(requests).join(_history_figures(_usable(history), "nusp"), "nusp", "left")
+    return kpis_from_weights(request_weights(requests), history_figures_per_student(history))
+
+
+def kpis_from_weights(weights: DataFrame, per_student_history: DataFrame) -> DataFrame:
+    """Headline figures from per-student request counts ``(nusp, m)`` and history figures."""
+    per_student = weights.join(per_student_history, "nusp", "left")
 
     def weighted(c: str) -> Column:
         return F.coalesce(F.sum(F.col(c) * F.col("m")), F.lit(0)).cast("bigint")

@@ -648,4 +648,8 @@ REFERENCE_SQL = {
     "decision_event_audit": EVENT_AUDIT_SQL,
     "daily_review_activity": DAILY_ACTIVITY_SQL,
     "infer_types": INFERRED_TYPES_SQL,
+    "stream_decisions": FOLDED_DECISIONS_SQL,
+    "stream_decision_progress": DECISION_PROGRESS_SQL,
+    "stream_request_ingest": PREPARED_REQUESTS_SQL,
+    "stream_review_kpis": REVIEW_KPIS_SQL,
 }

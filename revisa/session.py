@@ -51,3 +51,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder for one run's outputs under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers (once per application).
+
+    Jobs that run Python on executors (grouped state, workbook codecs) call this; it
+    zips the installed package and registers the archive with ``addPyFile``, which
+    distributes it to every executor.
+    """
+    import os
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="revisa-code-")) / "revisa.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = Path(root) / name
+                    zf.write(path, path.relative_to(package_dir.parent))
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(sc.applicationId)

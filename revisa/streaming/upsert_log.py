@@ -1,0 +1,58 @@
+"""A keyed table kept by a streaming job as one folder of changed rows per micro-batch.
+
+``foreachBatch`` hands each micro-batch to :meth:`UpsertLog.write_batch`, which
+writes the batch's changed rows under ``batch=<id>/attempt=<uuid>``. A batch that
+is replayed after a failure or a restart is written again under a new attempt;
+nothing is ever deleted. A failed attempt leaves no data files (the file committer
+only publishes on success), and successful attempts of one batch hold the same
+rows, so readers keep the first successful attempt of each batch. The current
+table is then the latest version of each key over all batches.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
+
+
+def _extended(schema: StructType, *extra) -> StructType:
+    fields = list(schema.fields)
+    out = StructType(fields)
+    for name, dtype in extra:
+        out = out.add(name, dtype)
+    return out
+
+
+class UpsertLog:
+    """Per-batch changes of a table keyed by ``key``."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str | list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = [key] if isinstance(key, str) else list(key)
+
+    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
+        target = f"{self.path}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        changes.write.mode("errorifexists").parquet(target)
+
+    def batches(self, schema) -> DataFrame:
+        """Rows of the first successful attempt of every batch, with ``batch``."""
+        full = _extended(schema, ("batch", LongType()), ("attempt", StringType()))
+        try:
+            rows = self.spark.read.schema(full).parquet(self.path)
+        except Exception:
+            return self.spark.createDataFrame([], _extended(schema, ("batch", LongType())))
+        first = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+        return rows.join(first, ["batch", "attempt"], "left_semi").drop("attempt")
+
+    def current(self, schema) -> DataFrame:
+        """The latest row of every key."""
+        value_cols = [f.name for f in schema.fields if f.name not in self.key]
+        rows = self.batches(schema)
+        latest = rows.groupBy(*self.key).agg(
+            F.max(F.struct(F.col("batch"), *[F.col(c) for c in value_cols])).alias("_v")
+        )
+        return latest.select(*self.key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])

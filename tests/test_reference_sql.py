@@ -9,12 +9,12 @@ from __future__ import annotations
 import pytest
 from compare import as_bag, diff, duckdb_rows
 
-from revisa.plans import jobs
+from revisa.plans import jobs, live
 from revisa.plans.reference_sql import REFERENCE_SQL
 
 
 def job_for(name: str):
-    return getattr(jobs, name)
+    return getattr(jobs, name, None) or getattr(live, name)
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))

@@ -11,9 +11,11 @@ long fractions up (``1002.99999999999999999999`` would become 1003) and a huge
 exponent would make a decimal cast build an enormous number. Every step is a
 built-in expression bounded by the length of the cell.
 
-The parse is applied as a short chain of projections (:func:`with_clean_key`):
-each intermediate is used several times, and keeping it as its own column stops
-the optimizer from copying the whole expression into every use.
+Each intermediate (the trimmed text, its parts, the significant digits) is bound
+once as a lambda variable (``transform(array(x), v -> ...)``) and then used freely.
+Written as plain nested expressions, every use would copy the expression below it,
+and a filter on the key that Catalyst pushes down would inline those copies into an
+expression too large to compile.
 """
 
 from __future__ import annotations
@@ -30,85 +32,66 @@ _MAX_EXP_DIGITS = 9
 # 2**63 has 19 digits, so an integer part with more digits is out of range.
 _MAX_INT_DIGITS = 19
 
-_TMP = ("_ck_t", "_ck_ok", "_ck_neg", "_ck_int", "_ck_digits", "_ck_exp", "_ck_sig", "_ck_point", "_ck_signed")
 
 
-def with_clean_key(df: DataFrame, raw: str, out: str = "nusp") -> DataFrame:
-    """``df`` plus ``out``: the parsed ``bigint`` student number of column ``raw``, or NULL."""
-    c = F.col
-    staged = df.withColumn("_ck_t", trim_ws(null_tokens(c(raw))))
-    staged = staged.withColumns(
-        {
-            "_ck_ok": F.coalesce(c("_ck_t").rlike(NUMBER_PATTERN), F.lit(False)),
-            "_ck_neg": F.substring(c("_ck_t"), 1, 1) == F.lit("-"),
-            "_ck_int": F.regexp_extract(c("_ck_t"), r"^[+-]?([0-9]*)", 1),
-            "_ck_digits": F.concat(
-                F.regexp_extract(c("_ck_t"), r"^[+-]?([0-9]*)", 1),
-                F.regexp_extract(c("_ck_t"), r"^[+-]?[0-9]*\.([0-9]*)", 1),
-            ),
-            "_ck_exp": F.regexp_extract(c("_ck_t"), r"[eE]([+-]?[0-9]+)$", 1),
-        }
-    )
-    exp_digits = F.regexp_replace(c("_ck_exp"), r"^[+-]?0*", "")
-    clamp = F.when(F.substring(c("_ck_exp"), 1, 1) == F.lit("-"), F.lit(-(10**_MAX_EXP_DIGITS))).otherwise(
-        F.lit(10**_MAX_EXP_DIGITS)
-    )
-    exponent = (
-        F.when(c("_ck_exp") == F.lit(""), F.lit(0))
-        .when(F.length(exp_digits) > _MAX_EXP_DIGITS, clamp)
-        .otherwise(c("_ck_exp").cast("bigint"))
-        .cast("bigint")
-    )
-    staged = staged.withColumn("_ck_sig", F.regexp_replace(c("_ck_digits"), r"^0+", "")).withColumn(
-        # Position of the decimal point counted from the first significant digit.
-        "_ck_point",
-        F.length(c("_ck_int")).cast("bigint") + exponent - (F.length(c("_ck_digits")) - F.length(c("_ck_sig"))),
-    )
-    # Only built when the integer part has 1 to 19 digits, so the padding stays short.
-    in_range = (c("_ck_point") > 0) & (c("_ck_point") <= _MAX_INT_DIGITS)
-    magnitude = F.when(in_range, F.rpad(c("_ck_sig"), c("_ck_point").cast("int"), "0"))
-    staged = staged.withColumn(
-        "_ck_signed", F.when(c("_ck_neg"), F.concat(F.lit("-"), magnitude)).otherwise(magnitude)
-    )
-    signed = c("_ck_signed")
-    value = (
-        F.when(~c("_ck_ok"), F.lit(None))
-        .when(c("_ck_sig") == F.lit(""), F.lit(0))
-        .when(c("_ck_point") <= 0, F.lit(0))
-        .when(c("_ck_point") > _MAX_INT_DIGITS, F.lit(None))
-        .otherwise(signed.try_cast("bigint"))
-        .cast("bigint")
-    )
-    return staged.withColumn(out, value).drop(*[t for t in _TMP if t != out])
+def _let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value``, evaluated once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
 def clean_key(raw: Column) -> Column:
-    """Column form of the parse for one-off use on a few values (see :func:`with_clean_key`)."""
-    t = trim_ws(null_tokens(raw))
-    digits_int = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
-    digits = F.concat(digits_int, F.regexp_extract(t, r"^[+-]?[0-9]*\.([0-9]*)", 1))
-    exp_text = F.regexp_extract(t, r"[eE]([+-]?[0-9]+)$", 1)
-    exp_digits = F.regexp_replace(exp_text, r"^[+-]?0*", "")
-    exponent = (
-        F.when(exp_text == F.lit(""), F.lit(0))
-        .when(
-            F.length(exp_digits) > _MAX_EXP_DIGITS,
-            F.when(F.substring(exp_text, 1, 1) == F.lit("-"), F.lit(-(10**_MAX_EXP_DIGITS))).otherwise(
-                F.lit(10**_MAX_EXP_DIGITS)
+    """Parse a typed student number into ``bigint``; NULL when it cannot be read."""
+
+    def parts(t: Column) -> Column:
+        return F.struct(
+            F.coalesce(t.rlike(NUMBER_PATTERN), F.lit(False)).alias("ok"),
+            (F.substring(t, 1, 1) == F.lit("-")).alias("neg"),
+            F.regexp_extract(t, r"^[+-]?([0-9]*)", 1).alias("int"),
+            F.regexp_extract(t, r"^[+-]?[0-9]*\.([0-9]*)", 1).alias("frac"),
+            F.regexp_extract(t, r"[eE]([+-]?[0-9]+)$", 1).alias("exp"),
+        )
+
+    def located(p: Column) -> Column:
+        exp_digits = F.regexp_replace(p["exp"], r"^[+-]?0*", "")
+        clamp = F.when(F.substring(p["exp"], 1, 1) == F.lit("-"), F.lit(-(10**_MAX_EXP_DIGITS))).otherwise(
+            F.lit(10**_MAX_EXP_DIGITS)
+        )
+        exponent = (
+            F.when(p["exp"] == F.lit(""), F.lit(0))
+            .when(F.length(exp_digits) > _MAX_EXP_DIGITS, clamp)
+            .otherwise(p["exp"].cast("bigint"))
+            .cast("bigint")
+        )
+        digits = F.concat(p["int"], p["frac"])
+        return _let(
+            F.struct(digits.alias("digits"), F.regexp_replace(digits, r"^0+", "").alias("sig")),
+            lambda d: F.struct(
+                p["ok"].alias("ok"),
+                p["neg"].alias("neg"),
+                d["sig"].alias("sig"),
+                # Position of the decimal point counted from the first significant digit.
+                (F.length(p["int"]).cast("bigint") + exponent - (F.length(d["digits"]) - F.length(d["sig"]))).alias(
+                    "point"
+                ),
             ),
         )
-        .otherwise(exp_text.cast("bigint"))
-        .cast("bigint")
-    )
-    sig = F.regexp_replace(digits, r"^0+", "")
-    point = F.length(digits_int).cast("bigint") + exponent - (F.length(digits) - F.length(sig))
-    magnitude = F.rpad(sig, point.cast("int"), "0")
-    signed = F.when(F.substring(t, 1, 1) == F.lit("-"), F.concat(F.lit("-"), magnitude)).otherwise(magnitude)
-    return (
-        F.when(~F.coalesce(t.rlike(NUMBER_PATTERN), F.lit(False)), F.lit(None))
-        .when(sig == F.lit(""), F.lit(0))
-        .when(point <= 0, F.lit(0))
-        .when(point > _MAX_INT_DIGITS, F.lit(None))
-        .otherwise(signed.try_cast("bigint"))
-        .cast("bigint")
-    )
+
+    def value(q: Column) -> Column:
+        magnitude = F.rpad(q["sig"], q["point"].cast("int"), "0")
+        signed = F.when(q["neg"], F.concat(F.lit("-"), magnitude)).otherwise(magnitude)
+        return (
+            F.when(~q["ok"], F.lit(None))
+            .when(q["sig"] == F.lit(""), F.lit(0))
+            .when(q["point"] <= 0, F.lit(0))
+            .when(q["point"] > _MAX_INT_DIGITS, F.lit(None))
+            .otherwise(signed.try_cast("bigint"))
+            .cast("bigint")
+        )
+
+    trimmed = trim_ws(null_tokens(raw))
+    return _let(_let(_let(trimmed, parts), located), value)
+
+
+def with_clean_key(df: DataFrame, raw: str, out: str = "nusp") -> DataFrame:
+    """``df`` plus ``out``: the parsed ``bigint`` student number of column ``raw``, or NULL."""
+    return df.withColumn(out, clean_key(F.col(raw)))

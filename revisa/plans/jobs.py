@@ -335,3 +335,45 @@ def decision_event_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_review_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.daily_review_activity(ReviewTables(spark, base_dir).events)
+
+
+# --- files and whole runs ------------------------------------------------------------
+
+
+def sink_xlsx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the prepared requests as sharded workbooks and return the rows read back.
+
+    The workbooks hold no ``request_id``; it is restored from row order, which the
+    writer keeps equal to ``request_id`` order.
+    """
+    from revisa.operators.ordering import number_rows
+    from revisa.session import new_run_dir
+    from revisa.sources.report_sink import read_workbooks, write_workbooks
+
+    prepared = _prepared(spark, base_dir)[0]
+    columns = list(report.REPORT_HEADERS)
+    header = [report.REPORT_HEADERS[c] for c in columns]
+    widths = [r.width for r in report.column_widths(prepared).orderBy("position").collect()]
+    folder = f"{new_run_dir(spark, 'sink_xlsx')}/workbooks"
+    write_workbooks(prepared, folder, "request_id", columns, header, widths)
+    back = read_workbooks(spark, folder, header, columns, {"nusp": "bigint"})
+    ids = number_rows(prepared.select("request_id"), [F.col("request_id")], "position")
+    return back.join(ids, "position").select(*report.REPORT_COLUMNS)
+
+
+def export_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write both report folders (one shared timestamp) and return the full report."""
+    from revisa.plans.review import export_reports as write_reports
+    from revisa.plans.review import report_timestamp
+    from revisa.session import new_run_dir
+
+    out = new_run_dir(spark, "export_reports")
+    return write_reports(_full_report(spark, base_dir), out, report_timestamp()).full_report
+
+
+def review_session(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the whole review from the stored tables; return the headline figures."""
+    from revisa.plans.review import run_review_session
+    from revisa.session import new_run_dir
+
+    return run_review_session(spark, ReviewTables(spark, base_dir), new_run_dir(spark, "review_session"))

@@ -648,6 +648,9 @@ REFERENCE_SQL = {
     "decision_event_audit": EVENT_AUDIT_SQL,
     "daily_review_activity": DAILY_ACTIVITY_SQL,
     "infer_types": INFERRED_TYPES_SQL,
+    "sink_xlsx": PREPARED_REQUESTS_SQL,
+    "export_reports": DECIDED_REPORT_SQL,
+    "review_session": REVIEW_KPIS_SQL,
     "stream_decisions": FOLDED_DECISIONS_SQL,
     "stream_decision_progress": DECISION_PROGRESS_SQL,
     "stream_request_ingest": PREPARED_REQUESTS_SQL,

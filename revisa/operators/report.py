@@ -29,35 +29,57 @@ REPORT_HEADERS = {
 
 @dataclass
 class PreparedInputs:
-    """Both prepared tables of a term, after validation passed.
+    """Both tables of a term after validation passed, before invalid keys are dropped.
 
-    ``requests`` keeps only the prepared request columns; ``requests_with_source``
+    ``requests`` and ``history`` give the prepared tables; ``requests_with_source``
     also keeps the sheet name and line for joins to the upload log.
     """
 
-    requests_with_source: DataFrame
-    history: DataFrame
+    requests_keyed: DataFrame
+    history_keyed: DataFrame
+
+    @property
+    def requests_with_source(self) -> DataFrame:
+        valid = self.requests_keyed.where(F.col("nusp").isNotNull())
+        return valid.select(*prepare.REQUEST_COLUMNS, "source_file", "line_no")
 
     @property
     def requests(self) -> DataFrame:
         return self.requests_with_source.select(*prepare.REQUEST_COLUMNS)
 
-    def write(self, out_dir: str) -> dict:
-        """Write both prepared tables under ``out_dir`` and return the dropped-key counts.
+    @property
+    def history(self) -> DataFrame:
+        return self.history_keyed.where(F.col("nusp").isNotNull()).select(*prepare.HISTORY_COLUMNS)
+
+    def write(self, out_dir: str) -> DataFrame:
+        """Write both prepared tables under ``out_dir``; return the dropped-key counts.
 
-        The counts are observed while writing (no second scan). Each table goes to a
-        new folder; a ``_SUCCESS`` marker is written per table by the committer, and
-        ``prepared.json`` is written last, so readers can tell a finished run.
+        Rows in and rows dropped are observed while each table is written, so the
+        input is scanned once. The counts table (``invalid_key_counts``) is written
+        last and marks a finished run: readers take a run folder only once it exists.
         """
-        req_obs = Observation("requests")
-        hist_obs = Observation("history")
-        self.requests_with_source.observe(req_obs, F.count(F.lit(1)).alias("rows_kept")).write.mode(
-            "errorifexists"
-        ).parquet(f"{out_dir}/requests")
-        self.history.observe(hist_obs, F.count(F.lit(1)).alias("rows_kept")).write.mode("errorifexists").parquet(
-            f"{out_dir}/history"
+        spark = self.requests_keyed.sparkSession
+        counts = []
+        for name, keyed, columns in (
+            ("requests", self.requests_keyed, [*prepare.REQUEST_COLUMNS, "source_file", "line_no"]),
+            ("history", self.history_keyed, list(prepare.HISTORY_COLUMNS)),
+        ):
+            seen = Observation(name)
+            observed = keyed.observe(
+                seen,
+                F.count(F.lit(1)).alias("rows_in"),
+                F.count_if(F.col("nusp").isNull()).alias("rows_dropped"),
+            )
+            observed.where(F.col("nusp").isNotNull()).select(*columns).write.mode("errorifexists").parquet(
+                f"{out_dir}/{name}"
+            )
+            got = seen.get
+            counts.append((name, got["rows_in"], got["rows_dropped"], got["rows_in"] - got["rows_dropped"]))
+        table = spark.createDataFrame(
+            counts, "source_table string, rows_in long, rows_dropped long, rows_kept long"
         )
-        return {"requests": req_obs.get["rows_kept"], "history": hist_obs.get["rows_kept"]}
+        table.coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/invalid_key_counts")
+        return table
 
 
 def prepare_inputs(
@@ -69,13 +91,14 @@ def prepare_inputs(
     """Validate the sheets that hold rows, then prepare both tables.
 
     Raises :class:`revisa.operators.conform.MissingColumnsError` naming every gap when
-    a loaded sheet lacks a required column; nothing is prepared in that case.
+    a loaded sheet lacks a required column; nothing is prepared or written then, for
+    either table.
     """
     loaded = requests_raw.select("source_file").unionByName(history_raw.select("source_file"))
     conform.validate_loaded_sheets(headers, loaded, profile)
     return PreparedInputs(
-        requests_with_source=prepare.prepare_requests(requests_raw, keep_source=True),
-        history=prepare.prepare_history(history_raw),
+        requests_keyed=prepare.requests_with_keys(requests_raw),
+        history_keyed=prepare.history_with_keys(history_raw),
     )
 
 

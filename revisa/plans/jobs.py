@@ -51,9 +51,18 @@ def _full_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def prepare_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validate the loaded sheets, then return the prepared requests."""
+    """Validate the loaded sheets, write both prepared tables, return the prepared requests.
+
+    The tables and their dropped-key counts go to a new folder under the session's
+    checkpoint folder; the returned requests are read from the written table.
+    """
+    from revisa.session import new_run_dir
+
     t = ReviewTables(spark, base_dir)
-    return report.prepare_inputs(t.requests, t.history, t.headers).requests
+    prepared = report.prepare_inputs(t.requests, t.history, t.headers)
+    out = new_run_dir(spark, "prepare_inputs")
+    prepared.write(out)
+    return spark.read.parquet(f"{out}/requests").select(*prepare.REQUEST_COLUMNS)
 
 
 def clean_key(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,9 @@ long fractions up (``1002.99999999999999999999`` would become 1003) and a huge
 exponent would make a decimal cast build an enormous number. Every step is a
 built-in expression bounded by the length of the cell.
 
-Each intermediate (the trimmed text, its parts, the significant digits) is bound
+Cells that are a plain run of at most 18 digits take a direct cast, cells without
+a digit are rejected at once, and trimmed short decimals without exponent cast
+their integer digits; only the others go through the full parse. Each intermediate (the trimmed text, its parts, the significant digits) is bound
 once as a lambda variable (``transform(array(x), v -> ...)``) and then used freely.
 Written as plain nested expressions, every use would copy the expression below it,
 and a filter on the key that Catalyst pushes down would inline those copies into an
@@ -31,6 +33,8 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _MAX_EXP_DIGITS = 9
 # 2**63 has 19 digits, so an integer part with more digits is out of range.
 _MAX_INT_DIGITS = 19
+_PLAIN_DIGITS = r"^[0-9]{1,18}$"
+_SHORT_DECIMAL = r"^([+-]?[0-9]{1,18})(\.[0-9]*)?$"
 
 
 
@@ -89,7 +93,16 @@ def clean_key(raw: Column) -> Column:
         )
 
     trimmed = trim_ws(null_tokens(raw))
-    return _let(_let(_let(trimmed, parts), located), value)
+    full = _let(_let(_let(trimmed, parts), located), value)
+    integer_part = F.regexp_extract(trimmed, _SHORT_DECIMAL, 1)
+    return (
+        # Most cells are plain digit runs; up to 18 digits always fit 64 bits.
+        F.when(raw.rlike(_PLAIN_DIGITS), raw.cast("bigint"))
+        .when(~F.coalesce(raw.rlike("[0-9]"), F.lit(False)), F.lit(None).cast("bigint"))
+        # A short decimal without exponent truncates to its signed integer digits.
+        .when(integer_part != F.lit(""), integer_part.cast("bigint"))
+        .otherwise(full)
+    )
 
 
 def with_clean_key(df: DataFrame, raw: str, out: str = "nusp") -> DataFrame:

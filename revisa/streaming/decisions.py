@@ -16,6 +16,7 @@ latest row per request.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -50,55 +51,49 @@ _STATE_SCHEMA = StructType(
     ]
 )
 _STATUSES = frozenset(P.STATUSES)
+_NON_PENDING = _STATUSES - {P.PENDING}
 
 
-def _fold(events: pd.DataFrame) -> tuple[str, str]:
-    """Status and note after ``events`` (sorted by seq) starting from ``Pendente``/``""``."""
+def _fold(events: list) -> tuple[str, str]:
+    """Status and note after ``events`` (``(seq, action, value)`` sorted by seq)."""
     status, note = P.PENDING, ""
-    for action, value in zip(events["action"], events["value"]):
+    for _seq, action, value in events:
         if action == P.SET_STATUS:
-            status = value if isinstance(value, str) and value in _STATUSES else P.PENDING
+            status = value if value in _STATUSES else P.PENDING
             if status == P.PENDING:
                 note = ""
         elif action == P.SAVE_NOTE and status != P.PENDING:
-            note = value if isinstance(value, str) else ""
+            note = value if value is not None else ""
     return status, note
 
 
-def _encode(events: pd.DataFrame) -> str:
-    return events[["seq", "action", "value"]].to_json(orient="split", index=False)
-
-
-def _decode(text: str) -> pd.DataFrame:
-    from io import StringIO
-
-    return pd.read_json(StringIO(text), orient="split", dtype={"seq": "int64", "action": "object", "value": "object"})
+def _sets_pending(action, value) -> bool:
+    return action == P.SET_STATUS and value not in _NON_PENDING
 
 
 def fold_request_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a request's new actions into its state and emit its current decision."""
+    """Merge a request's new actions into its state and emit its current decision.
+
+    Plain Python lists keep the per-request cost small; the state holds the seq of
+    the last action that set ``Pendente`` and the actions after it, as JSON.
+    """
     (request_id,) = key
-    new = pd.concat(list(batches), ignore_index=True)[["seq", "action", "value"]]
     pending_seq = None
-    held = new.iloc[0:0]
+    held: dict[int, tuple] = {}
     if state.exists:
         pending_seq, encoded = state.get
-        held = _decode(encoded)
-    if pending_seq is not None:
-        new = new[new["seq"] > pending_seq]
-    events = (
-        pd.concat([held, new], ignore_index=True)
-        .drop_duplicates(subset=["seq"], keep="first")
-        .sort_values("seq", kind="stable")
-        .reset_index(drop=True)
-    )
-    sets_pending = (events["action"] == P.SET_STATUS) & ~events["value"].isin(_STATUSES - {P.PENDING})
-    if sets_pending.any():
-        last_pending = int(events.loc[sets_pending, "seq"].max())
+        held = {seq: (seq, action, value) for seq, action, value in json.loads(encoded)}
+    for batch in batches:
+        for seq, action, value in zip(batch["seq"].tolist(), batch["action"].tolist(), batch["value"].tolist()):
+            if (pending_seq is None or seq > pending_seq) and seq not in held:
+                held[seq] = (seq, action, value)
+    events = sorted(held.values())
+    last_pending = max((e[0] for e in events if _sets_pending(e[1], e[2])), default=None)
+    if last_pending is not None:
         pending_seq = last_pending if pending_seq is None else max(pending_seq, last_pending)
-        events = events[events["seq"] > pending_seq].reset_index(drop=True)
+        events = [e for e in events if e[0] > pending_seq]
     status, note = _fold(events)
-    state.update((pending_seq, _encode(events)))
+    state.update((pending_seq, json.dumps(events)))
     yield pd.DataFrame({"request_id": [int(request_id)], "status": [status], "justificativa": [note]})
 
 

@@ -592,6 +592,34 @@ INFERRED_TYPES_SQL = (
     )
 )
 
+STUDENT_DOSSIERS_SQL = _with(
+    f"""
+, firsts AS (SELECT nusp, nome_completo AS nome FROM req
+             QUALIFY row_number() OVER (PARTITION BY nusp ORDER BY request_id) = 1),
+roster AS (SELECT row_number() OVER (ORDER BY nome ASC NULLS LAST, nusp) AS roster_position, nusp, nome
+           FROM firsts),
+reqs AS (
+  SELECT r.nusp,
+         list({{'request_id': r.request_id, 'problema_atual': r.problema_atual,
+                'has_request_link': {_present('r.link_requerimento')},
+                'has_study_plan': {_present('r.plano_estudo')},
+                'has_attendance_plan': {_present('r.plano_presenca')},
+                'status': d.status, 'justificativa': d.justificativa}} ORDER BY r.request_id) AS requests
+  FROM req r JOIN defaults d USING (request_id) GROUP BY r.nusp),
+hv AS (
+  SELECT j.nusp,
+         list({{'Disciplina': disciplina_historico, 'Ano': Ano_historico, 'Semestre': Semestre_historico,
+                'Problema': {_problem_label('problema_historico')},
+                'Parecer': {_verdict_label('parecer_historico')}}}
+              ORDER BY Ano_historico ASC NULLS LAST, Semestre_historico ASC NULLS LAST,
+                       disciplina_historico ASC NULLS LAST, {_problem_label('problema_historico')} ASC NULLS LAST,
+                       {_verdict_label('parecer_historico')} ASC NULLS LAST) AS history
+  FROM joined j WHERE EXISTS (SELECT 1 FROM pairs p WHERE p.nusp = j.nusp) GROUP BY j.nusp)
+SELECT ro.nusp, ro.roster_position, ro.nome, reqs.requests, coalesce(hv.history, []) AS history
+FROM roster ro LEFT JOIN reqs USING (nusp) LEFT JOIN hv USING (nusp)
+"""
+)
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "prepare_inputs": PREPARED_REQUESTS_SQL,
@@ -648,6 +676,7 @@ REFERENCE_SQL = {
     "decision_event_audit": EVENT_AUDIT_SQL,
     "daily_review_activity": DAILY_ACTIVITY_SQL,
     "infer_types": INFERRED_TYPES_SQL,
+    "student_dossiers": STUDENT_DOSSIERS_SQL,
     "sink_xlsx": PREPARED_REQUESTS_SQL,
     "export_reports": DECIDED_REPORT_SQL,
     "review_session": REVIEW_KPIS_SQL,

@@ -291,8 +291,14 @@ def decision_progress(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored decisions merged with the action log, through a new decisions store."""
+    from revisa.session import new_run_dir
+    from revisa.sources.decision_store import DecisionStore
+
     t = ReviewTables(spark, base_dir)
-    return decisions.upsert_decisions(t.saved, t.events)
+    store = DecisionStore(spark, new_run_dir(spark, "decisions"))
+    store.create(t.saved)
+    return store.merge(t.events)
 
 
 def ensure_decision_columns(spark: SparkSession, base_dir: str) -> DataFrame:

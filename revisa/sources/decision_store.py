@@ -1,0 +1,88 @@
+"""The stored decisions table, merged with new reviewer actions.
+
+The table is kept in versions under one folder. Each version holds the current
+decision of every request and the actions applied since the previous version (the
+applied log is the union of those deltas). A version counts once its commit marker
+is written, so readers never see half a merge.
+
+A merge keeps only the actions not applied yet (anti-join on ``(request_id, seq)``),
+refolds just the requests they touch from their whole applied log, and writes a new
+version. Merging the same actions again finds nothing new and changes nothing;
+an action that arrives late (smaller ``seq``) is folded in its ``seq`` place.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from revisa.operators import decisions
+
+_LOG_COLUMNS = ("request_id", "seq", "action", "value")
+
+
+class DecisionStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _version_dir(self, version: int) -> str:
+        return f"{self.root}/v{version:06d}"
+
+    def latest_version(self) -> int | None:
+        try:
+            commits = self.spark.read.parquet(f"{self.root}/commits")
+        except AnalysisException:
+            return None
+        return commits.agg(F.max("version")).first()[0]
+
+    def _commit(self, version: int) -> None:
+        marker = self.spark.createDataFrame([(True,)], "committed boolean")
+        marker.write.mode("errorifexists").parquet(f"{self.root}/commits/version={version}")
+
+    def _write(self, version: int, current: DataFrame, log_delta: DataFrame) -> None:
+        log_delta.select(*_LOG_COLUMNS).write.mode("errorifexists").parquet(f"{self._version_dir(version)}/log")
+        current.write.mode("errorifexists").parquet(f"{self._version_dir(version)}/decisions")
+        self._commit(version)
+
+    def applied_log(self, version: int | None = None) -> DataFrame:
+        version = self.latest_version() if version is None else version
+        paths = [f"{self._version_dir(v)}/log" for v in range(version + 1)]
+        return self.spark.read.parquet(*paths)
+
+    def current(self) -> DataFrame:
+        version = self.latest_version()
+        if version is None:
+            raise ValueError(f"no decisions stored under {self.root}")
+        return self.spark.read.parquet(f"{self._version_dir(version)}/decisions")
+
+    def create(self, saved: DataFrame) -> DataFrame:
+        """Start the table from stored decisions (``request_id, status, justificativa``)."""
+        if self.latest_version() is not None:
+            raise ValueError(f"decisions already stored under {self.root}")
+        start = decisions.saved_as_events(saved)
+        self._write(0, decisions.fold_decisions(start), start)
+        return self.current()
+
+    def merge(self, events: DataFrame) -> DataFrame:
+        """Apply new actions; returns the current table (unchanged if nothing is new)."""
+        version = self.latest_version()
+        if version is None:
+            raise ValueError(f"no decisions stored under {self.root}")
+        applied = self.applied_log(version)
+        new = (
+            events.select(*_LOG_COLUMNS)
+            .dropDuplicates(["request_id", "seq"])
+            .join(applied.select("request_id", "seq"), ["request_id", "seq"], "left_anti")
+            .persist()
+        )
+        if new.isEmpty():
+            new.unpersist()
+            return self.current()
+        touched = new.select("request_id").distinct()
+        refolded = decisions.fold_decisions(applied.unionByName(new).join(touched, "request_id", "left_semi"))
+        kept = self.current().join(touched, "request_id", "left_anti")
+        self._write(version + 1, kept.unionByName(refolded), new)
+        new.unpersist()
+        return self.current()

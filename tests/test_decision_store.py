@@ -1,0 +1,40 @@
+"""The stored decisions table: merging is idempotent and equals the fold of the whole log."""
+
+from __future__ import annotations
+
+import tempfile
+
+import fixture
+from compare import as_bag
+
+from revisa.operators import decisions
+from revisa.sources.decision_store import DecisionStore
+from revisa.sources.tables import read_table
+
+
+def test_merge_is_idempotent_and_late_actions_fold_in_place(spark, small_dir):
+    saved = read_table(spark, small_dir, "saved_decisions")
+    events = read_table(spark, small_dir, "review_events")
+    expected = decisions.upsert_decisions(saved, events).collect()
+
+    store = DecisionStore(spark, f"{tempfile.mkdtemp(prefix='revisa-store-')}/decisions")
+    store.create(saved)
+    # Actions arrive in two merges; the second holds rows older than ones already merged.
+    store.merge(events.where("seq % 3 <> 0"))
+    first = store.latest_version()
+    merged = store.merge(events).collect()
+    assert as_bag(merged) == as_bag(expected)
+    again = store.merge(events).collect()
+    assert store.latest_version() == first + 1
+    assert as_bag(again) == as_bag(merged)
+
+
+def test_merge_keeps_untouched_requests(spark):
+    saved = spark.createDataFrame(
+        [(1, "Deferido SG", "ok"), (2, "Indeferido SG", "não")], "request_id bigint, status string, justificativa string"
+    )
+    store = DecisionStore(spark, f"{tempfile.mkdtemp(prefix='revisa-store-')}/decisions")
+    store.create(saved)
+    merged = store.merge(fixture.events(spark, [(5, 2, "set_status", "Pendente"), (6, 3, "save_note", "x")]))
+    got = {r.request_id: (r.status, r.justificativa) for r in merged.collect()}
+    assert got == {1: ("Deferido SG", "ok"), 2: ("Pendente", ""), 3: ("Pendente", "")}

@@ -26,10 +26,18 @@ def join_history(requests: DataFrame, history: DataFrame) -> DataFrame:
 
     Requests without history keep one row with null history columns. The two
     ``curso`` columns become ``curso_x`` (request) and ``curso_y`` (history).
+
+    Written as the inner pairs plus the unmatched requests rather than as one left
+    join: adaptive execution can split a skewed key on either side of an inner join
+    (one placeholder student number may hold a tenth of all history), but not on
+    the right side of a left join.
     """
     req = requests.withColumnRenamed("curso", "curso_x")
     hist = history.withColumnRenamed("curso", "curso_y")
-    return req.join(hist, "nusp", "left").select(*JOINED_COLUMNS)
+    pairs = req.join(hist, "nusp", "inner").select(*JOINED_COLUMNS)
+    unmatched = req.join(history.select("nusp").distinct(), "nusp", "left_anti")
+    missing = {c: F.lit(None).cast("string") for c in JOINED_COLUMNS if c not in unmatched.columns}
+    return pairs.unionByName(unmatched.withColumns(missing).select(*JOINED_COLUMNS))
 
 
 def with_history(requests: DataFrame, history: DataFrame) -> DataFrame:
@@ -43,12 +51,6 @@ def with_history(requests: DataFrame, history: DataFrame) -> DataFrame:
     return req.join(hist, "nusp", "inner").select(*JOINED_COLUMNS)
 
 
-def students_with_usable_history(requests: DataFrame, history: DataFrame) -> DataFrame:
-    """Distinct current students with at least one history row naming a course."""
-    usable = history.where(F.col("disciplina_historico").isNotNull()).select("nusp").distinct()
-    return requests.select("nusp").distinct().join(usable, "nusp", "left_semi")
-
-
 def history_flag(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Every current student with ``has_history`` (a past row with a course exists)."""
     usable = (

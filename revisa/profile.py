@@ -81,7 +81,7 @@ REQUEST_ALIASES: dict[str, tuple[str, ...]] = {
     "Observação SG": ("observação sg",),
 }
 
-# Columns each kind of sheet must have after conformance, in contract order.
+# Columns each kind of sheet must have after conformance, in the order gaps are reported.
 HISTORY_REQUIRED: tuple[str, ...] = ("nusp", "disciplina", "Ano", "Semestre", "problema", "parecer")
 REQUEST_REQUIRED: tuple[str, ...] = (
     "nusp", "Nome completo", "problema", "link_requerimento", "plano_estudo", "plano_presenca",
@@ -128,7 +128,7 @@ class Profile:
         return rows
 
     def required_rows(self) -> list[tuple[str, str, int]]:
-        """(kind, required column, 1-based contract position)."""
+        """(kind, required column, 1-based place in the required list)."""
         rows = []
         for kind, cols in ((KIND_HISTORY, self.history_required), (KIND_REQUESTS, self.request_required)):
             rows.extend((kind, c, i + 1) for i, c in enumerate(cols))

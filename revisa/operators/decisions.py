@@ -21,7 +21,7 @@ max or min, so redelivered copies change nothing and need no de-duplication.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revisa import profile as P
@@ -182,3 +182,60 @@ def apply_decisions(report: DataFrame, decisions: DataFrame) -> DataFrame:
 def not_rejected(report: DataFrame) -> DataFrame:
     """Report rows whose verdict is not exactly ``Indeferido SG`` (nulls pass)."""
     return report.where(~F.col("parecer_servico_graduacao").eqNullSafe(F.lit(P.REJECTED_SG)))
+
+
+def status_before_each_action(events: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Each action with ``status_before``: the request's status just before it happens.
+
+    ``events`` holds one row per ``seq``. A segmented scan instead of a window per
+    request: rows are range-partitioned on ``(request_id, seq)`` (a request with a
+    huge log spreads over many partitions), the running status is computed within
+    each (partition, request), and the first request of every partition takes the
+    status carried in from earlier partitions. The carry is computed from one
+    summary row per partition, a bounded table that is broadcast. The partitioned
+    rows are checkpointed so every pass reads the same partitions.
+    """
+    from revisa.session import checkpoint_root
+
+    spark = events.sparkSession
+    parts = num_partitions or max(spark.sparkContext.defaultParallelism, 1)
+    checkpoint_root(spark)
+    ordered = (
+        events.select("request_id", "seq", "action", "value")
+        .repartitionByRange(parts, "request_id", "seq")
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    set_to = F.when(F.col("action") == F.lit(P.SET_STATUS), known_status(F.col("value")))
+    before = Window.partitionBy("_part", "request_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    local = ordered.withColumn("_local", F.last(set_to, ignorenulls=True).over(before))
+
+    edges = ordered.groupBy("_part").agg(
+        F.min("request_id").alias("_first"), F.max("request_id").alias("_last")
+    )
+    tails = (
+        ordered.join(F.broadcast(edges.select("_part", F.col("_last").alias("request_id"))), ["_part", "request_id"])
+        .groupBy("_part", "request_id")
+        .agg(F.max(F.when(F.col("action") == F.lit(P.SET_STATUS), F.struct("seq", set_to.alias("s")))).alias("_t"))
+        .where(F.col("_t").isNotNull())
+    )
+    carry = (
+        F.broadcast(edges.select(F.col("_part"), F.col("_first").alias("request_id")))
+        .join(
+            F.broadcast(tails.select(F.col("_part").alias("_q"), "request_id", F.col("_t.s").alias("_s"))),
+            "request_id",
+        )
+        .where(F.col("_q") < F.col("_part"))
+        .groupBy("_part", "request_id")
+        .agg(F.max_by("_s", "_q").alias("_carry"))
+    )
+    return (
+        local.join(F.broadcast(carry), ["_part", "request_id"], "left")
+        .select(
+            "request_id",
+            "seq",
+            "action",
+            "value",
+            F.coalesce(F.col("_local"), F.col("_carry"), F.lit(P.PENDING)).alias("status_before"),
+        )
+    )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revisa import profile as P
 from revisa.functions import null_tokens, with_clean_key
 from revisa.operators.conform import require_columns
-from revisa.operators.decisions import known_status
+from revisa.operators.decisions import status_before_each_action
 from revisa.profile import DEFAULT_PROFILE, Profile
 
 
@@ -95,16 +95,13 @@ def decision_event_audit(events: DataFrame, requests_raw: DataFrame) -> DataFram
     unique = distinct_events(events).select("seq", "request_id", "action", "value")
     is_set = F.col("action") == F.lit(P.SET_STATUS)
     is_note = F.col("action") == F.lit(P.SAVE_NOTE)
-    # Status in force when each action happens: the last status set before it.
-    before = Window.partitionBy("request_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    status_before = F.coalesce(
-        F.last(F.when(is_set, known_status(F.col("value"))), ignorenulls=True).over(before),
-        F.lit(P.PENDING),
-    )
     requests = with_clean_key(requests_raw.select("request_id", "n_usp"), "n_usp", "_key").select(
         "request_id", F.col("_key").isNotNull().alias("_valid")
     )
-    audited = unique.withColumn("_status_before", status_before).join(requests, "request_id", "left")
+    # Status in force when each action happens: the last status set before it.
+    audited = status_before_each_action(unique).withColumnRenamed("status_before", "_status_before").join(
+        requests, "request_id", "left"
+    )
     figures = audited.agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(~F.col("action").isin(P.SET_STATUS, P.SAVE_NOTE)).alias("unknown_action"),

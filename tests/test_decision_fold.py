@@ -63,3 +63,23 @@ def test_upsert_starts_from_saved_state(spark):
     }
     again = {r.request_id: (r.status, r.justificativa) for r in decisions.upsert_decisions(saved, events).collect()}
     assert again == got
+
+
+def test_status_before_each_action_with_a_hot_request(spark):
+    rnd = __import__("random").Random(11)
+    rows = []
+    for seq in range(1, 3001):
+        rid = 7 if rnd.random() < 0.8 else rnd.randrange(1, 40)
+        action = rnd.choice(ACTIONS)
+        rows.append((seq, rid, action, rnd.choice(VALUES)))
+    got = {
+        r.seq: r.status_before
+        for r in decisions.status_before_each_action(fixture.events(spark, rows), num_partitions=16).collect()
+    }
+    status: dict[int, str] = {}
+    expected = {}
+    for seq, rid, action, value in rows:
+        expected[seq] = status.get(rid, P.PENDING)
+        if action == P.SET_STATUS:
+            status[rid] = value if value in P.STATUSES else P.PENDING
+    assert got == expected

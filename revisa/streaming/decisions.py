@@ -133,7 +133,7 @@ def run_decision_stream(
     progress_log = UpsertLog(spark, f"{folders.output}/progress", "status")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decisions_log.write_batch(batch, batch_id)
+        decisions_log.write_batch(batch, batch_id, DECISION_SCHEMA)
         if requests is not None:
             current = decisions_log.current(DECISION_SCHEMA)
             progress_log.write_batch(decision_progress(default_decisions(requests, current)), batch_id)

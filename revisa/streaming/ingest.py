@@ -91,7 +91,7 @@ def run_live_kpis(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        weights_log.write_batch(batch, batch_id)
+        weights_log.write_batch(batch, batch_id, WEIGHT_SCHEMA)
         weights = weights_log.current(WEIGHT_SCHEMA)
         figures = metrics.kpis_from_weights(weights, per_student_history).withColumn("snapshot", F.lit(0))
         figures_log.write_batch(figures, batch_id)

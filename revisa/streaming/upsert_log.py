@@ -1,18 +1,24 @@
 """A keyed table kept by a streaming job as one folder of changed rows per micro-batch.
 
 ``foreachBatch`` hands each micro-batch to :meth:`UpsertLog.write_batch`, which
-writes the batch's changed rows under ``batch=<id>/attempt=<uuid>``. A batch that
+writes the batch's changed rows under ``changes/batch=<id>/attempt=<uuid>``. A batch that
 is replayed after a failure or a restart is written again under a new attempt;
 nothing is ever deleted. A failed attempt leaves no data files (the file committer
 only publishes on success), and successful attempts of one batch hold the same
 rows, so readers keep the first successful attempt of each batch. The current
 table is then the latest version of each key over all batches.
+
+Every ``compact_every`` batches the current table is also written as a snapshot
+(``snapshots/batch=<id>/attempt=<uuid>``), and reads start from the latest
+snapshot, so reading the table costs the snapshot plus the batches after it rather
+than the whole history of the stream.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
@@ -27,31 +33,48 @@ def _extended(schema: StructType, *extra) -> StructType:
 
 
 class UpsertLog:
-    """Per-batch changes of a table keyed by ``key``."""
+    """Per-batch changes of a table keyed by ``key``, with periodic snapshots."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str | list[str]):
+    def __init__(self, spark: SparkSession, path: str, key: str | list[str], compact_every: int = 32):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = [key] if isinstance(key, str) else list(key)
+        self.compact_every = compact_every
 
-    def write_batch(self, changes: DataFrame, batch_id: int) -> None:
-        target = f"{self.path}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+    def write_batch(self, changes: DataFrame, batch_id: int, schema: StructType | None = None) -> None:
+        """Write one batch's changed rows; with ``schema``, snapshot the table when due."""
+        target = f"{self.path}/changes/batch={batch_id}/attempt={uuid.uuid4().hex}"
         changes.write.mode("errorifexists").parquet(target)
+        if schema is not None and self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+            snapshot = self.current(schema)
+            snapshot.write.mode("errorifexists").parquet(
+                f"{self.path}/snapshots/batch={batch_id}/attempt={uuid.uuid4().hex}"
+            )
 
-    def batches(self, schema) -> DataFrame:
-        """Rows of the first successful attempt of every batch, with ``batch``."""
+    def _read(self, folder: str, schema: StructType) -> DataFrame:
+        """First successful attempt of every batch under ``folder``, with ``batch``."""
         full = _extended(schema, ("batch", LongType()), ("attempt", StringType()))
         try:
-            rows = self.spark.read.schema(full).parquet(self.path)
-        except Exception:
+            rows = self.spark.read.schema(full).parquet(f"{self.path}/{folder}")
+        except AnalysisException:
             return self.spark.createDataFrame([], _extended(schema, ("batch", LongType())))
         first = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-        return rows.join(first, ["batch", "attempt"], "left_semi").drop("attempt")
+        return rows.join(F.broadcast(first), ["batch", "attempt"], "left_semi").drop("attempt")
+
+    def batches(self, schema: StructType) -> DataFrame:
+        """Rows of the first successful attempt of every batch, with ``batch``."""
+        return self._read("changes", schema)
 
-    def current(self, schema) -> DataFrame:
-        """The latest row of every key."""
+    def current(self, schema: StructType) -> DataFrame:
+        """The latest row of every key: the latest snapshot plus the batches after it."""
         value_cols = [f.name for f in schema.fields if f.name not in self.key]
-        rows = self.batches(schema)
+        snapshots = self._read("snapshots", schema)
+        since = snapshots.agg(F.max("batch")).first()[0]
+        changes = self.batches(schema)
+        if since is not None:
+            rows = snapshots.where(F.col("batch") == since).unionByName(changes.where(F.col("batch") > since))
+        else:
+            rows = changes
         latest = rows.groupBy(*self.key).agg(
             F.max(F.struct(F.col("batch"), *[F.col(c) for c in value_cols])).alias("_v")
         )

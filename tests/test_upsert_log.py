@@ -1,0 +1,26 @@
+"""The streaming upsert log: latest row per key, replays resolved, snapshots used."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from revisa.streaming.upsert_log import UpsertLog
+
+SCHEMA = StructType([StructField("k", LongType()), StructField("v", StringType())])
+
+
+def test_latest_row_per_key_with_replays_and_snapshots(spark):
+    log = UpsertLog(spark, f"{tempfile.mkdtemp(prefix='revisa-log-')}/t", "k", compact_every=3)
+    expected = {}
+    for batch in range(8):
+        rows = [(k, f"b{batch}") for k in range(batch % 4, 10, 3)]
+        df = spark.createDataFrame(rows, SCHEMA)
+        log.write_batch(df, batch, SCHEMA)
+        if batch == 4:
+            log.write_batch(df, batch, SCHEMA)  # a replayed batch writes the same rows again
+        expected.update(dict(rows))
+    got = {r.k: r.v for r in log.current(SCHEMA).collect()}
+    assert got == expected
+    assert log._read("snapshots", SCHEMA).select("batch").distinct().count() == 2

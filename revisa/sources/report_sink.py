@@ -71,16 +71,19 @@ def write_workbooks(
     widths: list[int] | None = None,
     sheet_name: str = "Relatorio",
     rows_per_file: int = DATA_ROWS_PER_SHEET,
+    rows_per_task: int = 250_000,
 ) -> DataFrame:
     """Write ``columns`` of ``report`` (in ``order_by`` order) as workbooks; return the manifest.
 
-    ``header`` gives the sheet header for each column. The manifest is computed
-    once and returned as a small local DataFrame of (path, rows).
+    ``header`` gives the sheet header for each column. The number of writing tasks
+    follows the row count (about ``rows_per_task`` rows each), so a small report is
+    one workbook and a large one is written by many tasks at once. The manifest is
+    returned as a small local DataFrame of (path, rows).
     """
     spark = report.sparkSession
     ship_package(spark)
     files.make_dirs(folder)
-    parts = max(spark.sparkContext.defaultParallelism, 1)
+    parts = max(1, -(-report.count() // rows_per_task))
     ordered = report.select(order_by, *columns).repartitionByRange(parts, order_by).sortWithinPartitions(order_by)
     writer = _writer(folder, columns, header, widths, sheet_name, rows_per_file)
     manifest = ordered.mapInPandas(writer, MANIFEST_SCHEMA).collect()

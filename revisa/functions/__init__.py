@@ -4,7 +4,7 @@ Every function here maps ``Column -> Column`` and compiles to built-in Spark SQL
 expressions, so it stays inside whole-stage code generation.
 """
 
-from revisa.functions.cells import blank_to_missing, null_tokens, present, trim_ws
+from revisa.functions.cells import null_tokens, present, trim_ws
 from revisa.functions.keys import clean_key, with_clean_key
 from revisa.functions.labels import (
     classify_verdict,
@@ -17,7 +17,6 @@ from revisa.functions.labels import (
 )
 
 __all__ = [
-    "blank_to_missing",
     "classify_verdict",
     "clean_key",
     "null_tokens",

@@ -13,11 +13,6 @@ def null_tokens(c: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
     return F.when(~c.isin(*tokens), c)
 
 
-def blank_to_missing(df, columns, tokens: tuple[str, ...] = MISSING_TOKENS):
-    """Apply :func:`null_tokens` to the named string columns of ``df``."""
-    return df.withColumns({name: null_tokens(F.col(name), tokens) for name in columns})
-
-
 def trim_ws(c: Column) -> Column:
     """Strip Unicode white space (not only ASCII spaces) from both ends."""
     return F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")

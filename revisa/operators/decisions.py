@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 
 from revisa import profile as P
 
-DECISION_COLUMNS = ("request_id", "status", "justificativa")
-
 # seq values given to the stored starting state, before any real action.
 _START_STATUS_SEQ = -(2**63)
 _START_NOTE_SEQ = -(2**63) + 1

@@ -44,12 +44,6 @@ def _history_figures(df: DataFrame, *keys: str | Column) -> DataFrame:
     )
 
 
-def weighted_pairs(requests: DataFrame, history: DataFrame, *keys: str | Column) -> DataFrame:
-    """Pair figures per student and key: history counts times the student's request count."""
-    per_student = _history_figures(_usable(history), "nusp", *keys)
-    return per_student.join(request_weights(requests), "nusp", "inner")
-
-
 def request_count(requests: DataFrame) -> DataFrame:
     """Number of prepared requests, repeats included."""
     return requests.agg(F.count(F.lit(1)).alias("requests"))

@@ -36,17 +36,17 @@ def export_reports(full: DataFrame, out_dir: str, ts: str) -> ExportResult:
     """Write the full report and its not-rejected rows as workbook folders sharing ``ts``.
 
     ``full`` is the decided report (see :func:`revisa.operators.report.full_report`).
-    Each folder's widths come from its own rows, as the sheet is sized to what it
-    holds.
+    Both folders use the column widths measured over the full report.
     """
     full = full.persist()
     columns = list(report.REPORT_HEADERS)
     header = [report.REPORT_HEADERS[c] for c in columns]
+    widths = _widths(full)
     kept = decisions.not_rejected(full)
     full_folder = f"{out_dir.rstrip('/')}/{FULL_REPORT_PREFIX}{ts}"
     kept_folder = f"{out_dir.rstrip('/')}/{NOT_REJECTED_PREFIX}{ts}"
-    manifest = write_workbooks(full, full_folder, "request_id", columns, header, _widths(full)).unionByName(
-        write_workbooks(kept, kept_folder, "request_id", columns, header, _widths(kept))
+    manifest = write_workbooks(full, full_folder, "request_id", columns, header, widths).unionByName(
+        write_workbooks(kept, kept_folder, "request_id", columns, header, widths)
     )
     return ExportResult(full, manifest, full_folder, kept_folder)
 

@@ -146,6 +146,11 @@ def approval_rate_by_period(requests: DataFrame, history: DataFrame) -> DataFram
     return _breakdown(requests, history, key, "period")
 
 
+def approval_rate_by_programme(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Past approval counts and rate per degree programme of the past request (``curso``)."""
+    return _breakdown(requests, history, F.col("curso"), "programme")
+
+
 def approval_rate_by_problem(requests: DataFrame, history: DataFrame) -> DataFrame:
     return _breakdown(requests, history, problem_label(F.col("problema_historico")), "problem")
 

@@ -203,6 +203,11 @@ def approval_rate_by_problem(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.approval_rate_by_problem(*_prepared(spark, base_dir))
 
 
+def approval_rate_by_programme(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approval counts and rate per degree programme over the request-history pairs."""
+    return metrics.approval_rate_by_programme(*_prepared(spark, base_dir))
+
+
 def unweighted_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.unweighted_kpis(*_prepared(spark, base_dir))
 

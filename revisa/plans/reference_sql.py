@@ -331,6 +331,7 @@ SELECT {name}, rows, approved, denied, {_rate('approved', 'denied')} AS approval
 APPROVAL_BY_COURSE_SQL = _by("disciplina_historico", "course")
 APPROVAL_BY_PERIOD_SQL = _by(_period("Ano_historico", "Semestre_historico"), "period")
 APPROVAL_BY_PROBLEM_SQL = _by(_problem_label("problema_historico"), "problem")
+APPROVAL_BY_PROGRAMME_SQL = _by("curso_y", "programme")
 UNWEIGHTED_KPIS_SQL = _with(
     f"""
 , u AS (SELECT * FROM hist h WHERE disciplina_historico IS NOT NULL AND nusp IN (SELECT nusp FROM req)),
@@ -647,6 +648,7 @@ REFERENCE_SQL = {
     "approval_rate_by_course": APPROVAL_BY_COURSE_SQL,
     "approval_rate_by_period": APPROVAL_BY_PERIOD_SQL,
     "approval_rate_by_problem": APPROVAL_BY_PROBLEM_SQL,
+    "approval_rate_by_programme": APPROVAL_BY_PROGRAMME_SQL,
     "unweighted_kpis": UNWEIGHTED_KPIS_SQL,
     "student_history_summary": STUDENT_HISTORY_SUMMARY_SQL,
     "busiest_students": BUSIEST_STUDENTS_SQL,

@@ -23,6 +23,12 @@ RECOMMENDED_CONF = {
     # then needs its own (partially aggregated) shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state (per-request decisions, per-student counts) grows with a term;
+    # RocksDB keeps it off the JVM heap and checkpoints only what changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 

@@ -9,8 +9,8 @@ The fold is computed with two grouped aggregations instead of a window per
 request, so a request with a huge number of actions is pre-aggregated map-side
 like any other key:
 
-1. per request: the last status set (the final status) and ``p``, the ``seq`` of
-   the last event that set ``Pendente``;
+1. per request: the latest ``seq`` of each of the four statuses (the largest one
+   gives the final status), the ``Pendente`` one being ``p``;
 2. per request, over events after ``p``: ``q``, the first ``set_status`` (it sets a
    non-pending status) and the last ``save_note``.
 
@@ -43,9 +43,15 @@ def fold_decisions(events: DataFrame) -> DataFrame:
     is_note = F.col("action") == F.lit(P.SAVE_NOTE)
     status = known_status(F.col("value"))
 
+    # The latest seq of each status as a plain long keeps the aggregation hash-based
+    # (a struct holding text would force a sort-based aggregate).
+    latest = {st: f"_last{i}" for i, st in enumerate(P.STATUSES)}
     last = ev.groupBy("request_id").agg(
-        F.max(F.when(is_set, F.struct(F.col("seq"), status.alias("status")))).alias("last_set"),
-        F.max(F.when(is_set & (status == F.lit(P.PENDING)), F.col("seq"))).alias("p"),
+        *[F.max(F.when(is_set & (status == F.lit(st)), F.col("seq"))).alias(name) for st, name in latest.items()]
+    ).withColumn("p", F.col(latest[P.PENDING]))
+    newest = F.greatest(*[F.col(name) for name in latest.values()])
+    final_status = F.coalesce(
+        *[F.when(F.col(name) == newest, F.lit(st)) for st, name in latest.items()], F.lit(P.PENDING)
     )
     after_p = F.col("p").isNull() | (F.col("seq") > F.col("p"))
     tail = (
@@ -58,7 +64,6 @@ def fold_decisions(events: DataFrame) -> DataFrame:
             ).alias("last_note"),
         )
     )
-    final_status = F.coalesce(F.col("last_set.status"), F.lit(P.PENDING))
     note = F.when(
         (final_status != F.lit(P.PENDING)) & (F.col("last_note.seq") > F.col("q")), F.col("last_note.note")
     ).otherwise(F.lit(""))

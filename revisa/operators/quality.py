@@ -86,8 +86,13 @@ def file_quality_report(
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per ``seq`` (redelivered copies are equal in every column)."""
-    return events.dropDuplicates(["seq"])
+    """One row per ``seq``.
+
+    Redelivered copies are equal in every column, so a plain ``distinct`` (a hash
+    aggregate on all columns) gives one row per ``seq`` without the sort-based
+    aggregate that keeping the first row of each ``seq`` would need.
+    """
+    return events.distinct()
 
 
 def decision_event_audit(events: DataFrame, requests_raw: DataFrame) -> DataFrame:

@@ -110,6 +110,28 @@ def saved_decisions_state(saved: DataFrame) -> DataFrame:
     )
 
 
+def stale_decisions(saved: DataFrame, events: DataFrame) -> DataFrame:
+    """Requests whose stored decision differs from the fold of their action log.
+
+    Both sides are read as states (a request missing on one side is ``Pendente``
+    with an empty note there); one row per request where status or note differ.
+    """
+    stored = saved_decisions_state(saved).select(
+        "request_id", F.col("status").alias("saved_status"), F.col("justificativa").alias("saved_note")
+    )
+    logged = fold_decisions(events).select(
+        "request_id", F.col("status").alias("log_status"), F.col("justificativa").alias("log_note")
+    )
+    both = stored.join(logged, "request_id", "full").select(
+        "request_id",
+        *[
+            F.coalesce(F.col(c), F.lit(default)).alias(c)
+            for c, default in (("saved_status", P.PENDING), ("saved_note", ""), ("log_status", P.PENDING), ("log_note", ""))
+        ],
+    )
+    return both.where((F.col("saved_status") != F.col("log_status")) | (F.col("saved_note") != F.col("log_note")))
+
+
 def default_decisions(requests: DataFrame, decisions: DataFrame) -> DataFrame:
     """A decision for every prepared request: pending with an empty note where none exists."""
     dec = decisions.select("request_id", F.col("status").alias("_s"), F.col("justificativa").alias("_j"))

@@ -307,6 +307,12 @@ def upsert_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.merge(t.events)
 
 
+def stale_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests whose stored decision differs from the fold of the action log."""
+    t = ReviewTables(spark, base_dir)
+    return decisions.stale_decisions(t.saved, t.events)
+
+
 def ensure_decision_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     t = ReviewTables(spark, base_dir)
     req = prepare.prepare_requests(t.requests, keep_source=True)

@@ -458,6 +458,22 @@ SELECT request_id, status, note AS justificativa FROM up
 QUALIFY rn = max(rn) OVER (PARTITION BY request_id)
 """
 )
+STALE_DECISIONS_SQL = _with(
+    f"""
+, stored AS (
+  SELECT request_id,
+         CASE WHEN status IN ({_STATUSES}) THEN status ELSE 'Pendente' END AS saved_status,
+         CASE WHEN status IN ({_STATUSES}) AND status <> 'Pendente' THEN coalesce(justificativa, '') ELSE ''
+         END AS saved_note
+  FROM saved_decisions),
+both_sides AS (
+  SELECT coalesce(s.request_id, f.request_id) AS request_id,
+         coalesce(s.saved_status, 'Pendente') AS saved_status, coalesce(s.saved_note, '') AS saved_note,
+         coalesce(f.status, 'Pendente') AS log_status, coalesce(f.justificativa, '') AS log_note
+  FROM stored s FULL OUTER JOIN folded f ON s.request_id = f.request_id)
+SELECT * FROM both_sides WHERE saved_status <> log_status OR saved_note <> log_note
+"""
+)
 CONFORMED_HEADERS_SQL = _with("SELECT source_file, position, header, normalized, output_name FROM conformed")
 MISSING_COLUMNS_SQL = _with("SELECT source_file, kind, missing_column, contract_position FROM gaps")
 HEADER_LAYOUTS_SQL = _with(
@@ -666,6 +682,7 @@ REFERENCE_SQL = {
     "default_decisions": DEFAULT_DECISIONS_SQL,
     "decision_progress": DECISION_PROGRESS_SQL,
     "upsert_decisions": UPSERTED_DECISIONS_SQL,
+    "stale_decisions": STALE_DECISIONS_SQL,
     "conform_columns": CONFORMED_HEADERS_SQL,
     "require_columns": MISSING_COLUMNS_SQL,
     "header_layouts": HEADER_LAYOUTS_SQL,

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revisa.functions import trim_ws
-from revisa.profile import DEFAULT_PROFILE, Profile
+from revisa.profile import DEFAULT_PROFILE, HEADER_OBSERVACAO_SG, HEADER_PARECER_SG, Profile
 
 
 def normalize_header_col(c):
@@ -110,8 +110,6 @@ def header_layouts(headers: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Da
 
 def decision_column_flags(headers: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Per sheet, whether it carries the office's verdict and note columns."""
-    from revisa.profile import HEADER_OBSERVACAO_SG, HEADER_PARECER_SG
-
     conformed = conform_columns(headers, profile)
     return conformed.groupBy("source_file").agg(
         F.bool_or(F.col("output_name") == F.lit(HEADER_PARECER_SG)).alias("has_parecer_sg"),

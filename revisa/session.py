@@ -9,8 +9,11 @@ Every run writes into its own new sub-folder and never deletes anything.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -69,10 +72,6 @@ def ship_package(spark: SparkSession) -> None:
     zips the installed package and registers the archive with ``addPyFile``, which
     distributes it to every executor.
     """
-    import os
-    import zipfile
-    from pathlib import Path
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return

@@ -4,8 +4,10 @@ Request rows arrive as new files in a folder. Each micro-batch is prepared with
 same rules as the batch preparation (null tokens, key parsing, prepared names) and
 written by ``foreachBatch`` to a per-batch folder; the file source's checkpoint
 records which files each batch read, so after a stop the job resumes with the
-next files and a replayed batch resolves to one committed attempt. Rows whose
-student number cannot be read are counted per batch instead of appended.
+next files and a replayed batch resolves to one committed attempt. A request that
+arrives again in a later file is dropped by a checkpointed de-duplication on
+``request_id``. Rows whose student number cannot be read are counted per batch
+instead of appended.
 
 The live figures keep, in Spark's checkpointed state store, the number of current
 requests of every student (a streaming ``groupBy(nusp).count()``). History is
@@ -48,7 +50,10 @@ def run_request_ingest(spark: SparkSession, requests_raw: DataFrame, folders: St
         dropped_log.write_batch(keyed.agg(F.count_if(F.col("nusp").isNull()).alias("dropped")), batch_id)
         keyed.unpersist()
 
-    writer = requests_raw.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(write)
+    # A request that arrives again (a sheet uploaded twice) is dropped by the
+    # checkpointed de-duplication state, so no row is appended twice.
+    unique = requests_raw.dropDuplicates(["request_id"])
+    writer = unique.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -84,7 +89,7 @@ def run_live_kpis(
     figures_log = UpsertLog(spark, f"{folders.output}/figures", "snapshot")
 
     counts = (
-        prepare.requests_with_keys(requests_raw)
+        prepare.requests_with_keys(requests_raw.dropDuplicates(["request_id"]))
         .where(F.col("nusp").isNotNull())
         .groupBy("nusp")
         .agg(F.count(F.lit(1)).alias("m"))

@@ -87,6 +87,8 @@ def test_stream_request_ingest_exactly_once_across_restart(spark, small_dir):
             folders = _folders()
             q = ingest.run_request_ingest(spark, _stream(spark, src, raw.schema), folders)
             q.awaitTermination()
+            # The first sheet is uploaded again after the stop.
+            raw.where(F.col("source_file") == files[0]).coalesce(1).write.parquet(f"{src}/sheet_again")
     q = ingest.run_request_ingest(spark, _stream(spark, src, raw.schema), folders)
     q.awaitTermination()
     got = ingest.ingested_requests(spark, folders).collect()
@@ -105,6 +107,7 @@ def test_stream_review_kpis_matches_batch(spark, small_dir):
     q = ingest.run_live_kpis(spark, _stream(spark, src, raw.schema), history, folders)
     q.awaitTermination()
     _write_chunks(raw, src, bucket, 2, start=2)
+    raw.where(bucket == 0).coalesce(1).write.parquet(f"{src}/chunk_again")
     q = ingest.run_live_kpis(spark, _stream(spark, src, raw.schema), history, folders)
     q.awaitTermination()
     got = ingest.live_kpis(spark, folders).collect()

@@ -17,6 +17,7 @@ from revisa.sources.tables import ReviewTables
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the session and print the headline figures."""
     parser = argparse.ArgumentParser(prog="revisa", description="Run a review session over one term's tables.")
     parser.add_argument("term_folder")
     parser.add_argument("output_folder")

@@ -95,20 +95,24 @@ def kpis_from_weights(weights: DataFrame, per_student_history: DataFrame) -> Dat
 
 
 def distinct_students(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Distinct current students, and those with usable history (exact)."""
     k = review_kpis(requests, history)
     return k.select("students", "students_with_history")
 
 
 def history_coverage(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Share of current students with usable history, as a percentage and label."""
     k = review_kpis(requests, history)
     return k.select(F.col("history_coverage").alias("coverage"), percent_label(F.col("history_coverage")).alias("label"))
 
 
 def problem_counts(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Pairs whose past type upper-cases to exactly QR and CH."""
     return review_kpis(requests, history).select("qr_count", "ch_count")
 
 
 def approval_rate(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Approved and denied pairs, the approval rate and its label."""
     k = review_kpis(requests, history)
     return k.select("approved", "denied", "approval_rate", percent_label(F.col("approval_rate")).alias("label"))
 
@@ -138,10 +142,12 @@ def _breakdown(requests: DataFrame, history: DataFrame, key: Column, name: str)
 
 
 def approval_rate_by_course(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Approval counts and rate per course (exact text) over the pairs."""
     return _breakdown(requests, history, F.col("disciplina_historico"), "course")
 
 
 def approval_rate_by_period(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Approval counts and rate per year/semester label over the pairs."""
     key = period_key(F.col("Ano_historico"), F.col("Semestre_historico"))
     return _breakdown(requests, history, key, "period")
 
@@ -152,6 +158,7 @@ def approval_rate_by_programme(requests: DataFrame, history: DataFrame) -> DataF
 
 
 def approval_rate_by_problem(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Approval counts and rate per request type label over the pairs."""
     return _breakdown(requests, history, problem_label(F.col("problema_historico")), "problem")
 
 

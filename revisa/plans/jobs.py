@@ -70,40 +70,49 @@ def prepare_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each request's parsed student number; rows whose number cannot be read are left out."""
     return prepare.clean_request_keys(ReviewTables(spark, base_dir).requests)
 
 
 def tag_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The prepared history: valid keys only, repeats kept, columns named ``*_historico``."""
     return prepare.prepare_history(ReviewTables(spark, base_dir).history)
 
 
 def invalid_key_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows in, dropped for an unreadable student number, and kept, per input table."""
     t = ReviewTables(spark, base_dir)
     return prepare.invalid_key_counts(t.history, t.requests)
 
 
 def quarantine_invalid_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every history and request row set aside because its student number cannot be read."""
     t = ReviewTables(spark, base_dir)
     return prepare.quarantine_invalid_keys(t.history, t.requests)
 
 
 def assign_request_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Zero-based position of every request row in (sheet name, line) order, before cleaning."""
     return prepare.assign_request_id(ReviewTables(spark, base_dir).requests)
 
 
 def conform_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each uploaded header cell with its normalised form and conformed column name."""
     return conform.conform_columns(ReviewTables(spark, base_dir).headers).drop("kind")
 
 
 def require_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The required columns each uploaded sheet lacks after header conformance."""
     return conform.require_columns(ReviewTables(spark, base_dir).headers)
 
 
 def header_layouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct conformed header layouts per sheet kind, with counts and validity."""
     return conform.header_layouts(ReviewTables(spark, base_dir).headers)
 
 
 def infer_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The type each column of the two uploaded tables reads as once null tokens are removed."""
     t = ReviewTables(spark, base_dir)
     skip = ("request_id", "source_file", "line_no")
     hist_text = ("numero_usp", "disciplina", "ano", "semestre", "problema", "parecer")
@@ -120,14 +129,17 @@ def infer_types(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def join_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every request paired with every history row of the same student; requests without history kept."""
     return history.join_history(*_prepared(spark, base_dir))
 
 
 def with_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The request/history pairs whose past row names a course."""
     return history.with_history(*_prepared(spark, base_dir))
 
 
 def history_flag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each current student with whether a past row naming a course exists."""
     return history.history_flag(*_prepared(spark, base_dir))
 
 
@@ -145,6 +157,7 @@ def student_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def history_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled history of every current student with usable history, once per request."""
     return history.history_view(*_prepared(spark, base_dir))
 
 
@@ -152,58 +165,72 @@ def history_view(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def review_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The one-row headline figures of the review."""
     return metrics.review_kpis(*_prepared(spark, base_dir))
 
 
 def request_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of prepared requests, repeats included."""
     return metrics.request_count(_prepared(spark, base_dir)[0])
 
 
 def distinct_students(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct current students, and those among them with usable history."""
     return metrics.distinct_students(*_prepared(spark, base_dir))
 
 
 def history_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of current students with usable history, with its text label."""
     return metrics.history_coverage(*_prepared(spark, base_dir))
 
 
 def problem_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs whose past type is QR and CH."""
     return metrics.problem_counts(*_prepared(spark, base_dir))
 
 
 def approval_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approved and denied pairs and the approval rate, with its text label."""
     return metrics.approval_rate(*_prepared(spark, base_dir))
 
 
 def percent_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The two headline percentages as rows with their one-decimal labels."""
     return metrics.percent_labels(*_prepared(spark, base_dir))
 
 
 def period_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs per year/semester label, in label order."""
     return metrics.period_distribution(*_prepared(spark, base_dir))
 
 
 def top_courses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five courses with most pairs."""
     return metrics.top_courses(*_prepared(spark, base_dir))
 
 
 def approx_top_courses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated five courses with most pairs."""
     return metrics.approx_top_courses(*_prepared(spark, base_dir))
 
 
 def approx_distinct_students(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch estimates of the two student counts."""
     return metrics.approx_distinct_students(*_prepared(spark, base_dir))
 
 
 def approval_rate_by_course(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approval counts and rate per course over the pairs."""
     return metrics.approval_rate_by_course(*_prepared(spark, base_dir))
 
 
 def approval_rate_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approval counts and rate per year/semester label over the pairs."""
     return metrics.approval_rate_by_period(*_prepared(spark, base_dir))
 
 
 def approval_rate_by_problem(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approval counts and rate per request type label over the pairs."""
     return metrics.approval_rate_by_problem(*_prepared(spark, base_dir))
 
 
@@ -213,18 +240,22 @@ def approval_rate_by_programme(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unweighted_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History figures counting each past row once."""
     return metrics.unweighted_kpis(*_prepared(spark, base_dir))
 
 
 def student_history_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per current student: requests and counts of usable past rows by type and outcome."""
     return metrics.student_history_summary(*_prepared(spark, base_dir))
 
 
 def busiest_students(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten student numbers with most history rows and their share."""
     return metrics.busiest_students(*_prepared(spark, base_dir))
 
 
 def verdict_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct past verdict texts with frequency and class."""
     return metrics.verdict_vocabulary(_prepared(spark, base_dir)[1])
 
 
@@ -232,30 +263,35 @@ def verdict_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def classify_verdict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct past verdict with its class (approved, denied, undecided)."""
     hist = _prepared(spark, base_dir)[1]
     verdicts = hist.select(F.col("parecer_historico").alias("parecer")).distinct()
     return verdicts.withColumn("verdict_class", fn.classify_verdict(F.col("parecer")))
 
 
 def problem_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct past request type with its display label."""
     hist = _prepared(spark, base_dir)[1]
     types = hist.select(F.col("problema_historico").alias("problema")).distinct()
     return types.withColumn("label", fn.problem_label(F.col("problema")))
 
 
 def verdict_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct past verdict with its display label."""
     hist = _prepared(spark, base_dir)[1]
     verdicts = hist.select(F.col("parecer_historico").alias("parecer")).distinct()
     return verdicts.withColumn("label", fn.verdict_label(F.col("parecer")))
 
 
 def period_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct (year, semester) of the history with its period label."""
     hist = _prepared(spark, base_dir)[1]
     pairs = hist.select(F.col("Ano_historico").alias("ano"), F.col("Semestre_historico").alias("semestre")).distinct()
     return pairs.withColumn("period", fn.period_key(F.col("ano"), F.col("semestre")))
 
 
 def attachment_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each request's three links were supplied."""
     return dossier.attachment_status(_prepared(spark, base_dir)[0])
 
 
@@ -263,24 +299,29 @@ def attachment_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def first_per_student(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each current student's name from their first request."""
     return dossier.first_per_student(_prepared(spark, base_dir)[0])
 
 
 def student_roster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current students in name order with their roster position."""
     return dossier.student_roster(_prepared(spark, base_dir)[0])
 
 
 def student_dossiers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One nested dossier per current student: requests with decisions, labelled history."""
     req, hist = _prepared(spark, base_dir)
     defaults = decisions.default_decisions(req, _folded(spark, base_dir))
     return dossier.student_dossiers(req, hist, defaults)
 
 
 def name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Students whose requests carry differing names."""
     return quality.name_variants(_prepared(spark, base_dir)[0])
 
 
 def repeated_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of requests with identical content."""
     return quality.repeated_requests(_prepared(spark, base_dir)[0])
 
 
@@ -288,14 +329,17 @@ def repeated_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fold_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each request's current status and note folded from the action log."""
     return _folded(spark, base_dir)
 
 
 def default_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A decision for every prepared request, pending where reviewers made none."""
     return decisions.default_decisions(_prepared(spark, base_dir)[0], _folded(spark, base_dir))
 
 
 def decision_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests per decision status and how many carry a note."""
     return decisions.decision_progress(default_decisions(spark, base_dir))
 
 
@@ -314,6 +358,7 @@ def stale_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ensure_decision_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both report decision columns, empty where the request's sheet lacked them."""
     t = ReviewTables(spark, base_dir)
     req = prepare.prepare_requests(t.requests, keep_source=True)
     flags = conform.decision_column_flags(t.headers)
@@ -323,14 +368,17 @@ def ensure_decision_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def apply_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The full report: requests with current decisions overlaid on verdict and note."""
     return _full_report(spark, base_dir)
 
 
 def not_rejected(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report rows whose verdict is not exactly the office's rejection."""
     return decisions.not_rejected(_full_report(spark, base_dir))
 
 
 def report_from_saved_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The full report with decisions taken from the stored decisions table."""
     t = ReviewTables(spark, base_dir)
     return report.full_report(
         prepare.prepare_requests(t.requests, keep_source=True),
@@ -340,6 +388,7 @@ def report_from_saved_decisions(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def column_widths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sheet column widths of the full report."""
     return report.column_widths(_full_report(spark, base_dir))
 
 
@@ -347,20 +396,24 @@ def column_widths(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_history_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History lines stored more than once, with their number of copies."""
     return quality.duplicate_history_rows(ReviewTables(spark, base_dir).history)
 
 
 def file_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per uploaded sheet: rows, unreadable student numbers and missing columns."""
     t = ReviewTables(spark, base_dir)
     return quality.file_quality_report(t.headers, t.history, t.requests)
 
 
 def decision_event_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality figures of the action log."""
     t = ReviewTables(spark, base_dir)
     return quality.decision_event_audit(t.events, t.requests)
 
 
 def daily_review_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actions per UTC day and action type."""
     return quality.daily_review_activity(ReviewTables(spark, base_dir).events)
 
 

@@ -32,6 +32,7 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
 
 
 def new_folders(spark: SparkSession, purpose: str) -> StreamFolders:
+    """Checkpoint and output folders of a new run under the shared checkpoint folder."""
     run = new_run_dir(spark, purpose)
     return StreamFolders(checkpoint=f"{run}/checkpoint", output=f"{run}/output")
 

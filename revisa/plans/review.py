@@ -17,11 +17,14 @@ TIMESTAMP_FORMAT = "%Y%m%d_%H%M"
 
 
 def report_timestamp(when: datetime | None = None) -> str:
+    """The shared report timestamp, formatted ``%Y%m%d_%H%M`` (now by default)."""
     return (when or datetime.now()).strftime(TIMESTAMP_FORMAT)
 
 
 @dataclass
 class ExportResult:
+    """The full report, the manifest of written files and both folder paths."""
+
     full_report: DataFrame
     manifest: DataFrame
     full_folder: str

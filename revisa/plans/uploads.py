@@ -39,6 +39,8 @@ _OPTIONAL = {"curso": "curso", "observações": "observacoes", "observacoes": "o
 
 @dataclass
 class Uploads:
+    """Stored-shape requests and history, the upload log and the unreadable files."""
+
     requests: DataFrame
     history: DataFrame
     headers: DataFrame

@@ -23,6 +23,8 @@ _LOG_COLUMNS = ("request_id", "seq", "action", "value")
 
 
 class DecisionStore:
+    """Versioned decisions of one term under ``root``: create once, then merge actions."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")

@@ -27,10 +27,12 @@ REQUEST_RAW_COLUMNS = (
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of the stored table ``name`` under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A lazy scan of the stored table ``name``."""
     return spark.read.parquet(table_path(base_dir, name))
 
 

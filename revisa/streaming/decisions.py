@@ -149,9 +149,11 @@ def run_decision_stream(
 
 
 def current_decisions(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """The current decision of every request the live job has seen."""
     return UpsertLog(spark, f"{folders.output}/decisions", "request_id").current(DECISION_SCHEMA)
 
 
 def current_progress(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Requests per decision status after the latest processed batch."""
     latest = UpsertLog(spark, f"{folders.output}/progress", "status").current(PROGRESS_SCHEMA)
     return latest

@@ -426,7 +426,7 @@ def sink_xlsx(spark: SparkSession, base_dir: str) -> DataFrame:
     The workbooks hold no ``request_id``; it is restored from row order, which the
     writer keeps equal to ``request_id`` order.
     """
-    prepared = _prepared(spark, base_dir)[0]
+    prepared = _prepared(spark, base_dir)[0].persist()
     columns = list(report.REPORT_HEADERS)
     header = [report.REPORT_HEADERS[c] for c in columns]
     widths = [r.width for r in report.column_widths(prepared).orderBy("position").collect()]

@@ -16,7 +16,7 @@ from revisa import functions as fn
 from revisa.operators import conform, decisions, dossier, history, metrics, prepare, quality, report
 from revisa.operators.ordering import number_rows
 from revisa.plans.review import export_reports as write_reports
-from revisa.plans.review import report_timestamp, run_review_session
+from revisa.plans.review import manifest_table, report_timestamp, run_review_session
 from revisa.session import new_run_dir
 from revisa.sources.decision_store import DecisionStore
 from revisa.sources.report_sink import read_workbooks, write_workbooks
@@ -443,6 +443,13 @@ def export_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_reports(_full_report(spark, base_dir), out, report_timestamp()).full_report
 
 
+def report_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write both report folders and list each workbook with its report, rows and timestamp."""
+    ts = report_timestamp()
+    result = write_reports(_full_report(spark, base_dir), new_run_dir(spark, "report_manifest"), ts)
+    return manifest_table(result, ts)
+
+
 def review_session(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the whole review from the stored tables; return the headline figures."""
     return run_review_session(spark, ReviewTables(spark, base_dir), new_run_dir(spark, "review_session"))

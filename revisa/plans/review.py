@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revisa.operators import decisions, dossier, metrics, report
 from revisa.sources.report_sink import write_workbooks
@@ -54,6 +55,20 @@ def export_reports(full: DataFrame, out_dir: str, ts: str) -> ExportResult:
     return ExportResult(full, manifest, full_folder, kept_folder)
 
 
+def manifest_table(result: ExportResult, ts: str) -> DataFrame:
+    """One row per written workbook: report name, file name, data rows and timestamp."""
+    path = F.col("path")
+    report_name = F.when(path.contains(f"/{FULL_REPORT_PREFIX}"), F.lit(FULL_REPORT_PREFIX.rstrip("_"))).otherwise(
+        F.lit(NOT_REJECTED_PREFIX.rstrip("_"))
+    )
+    return result.manifest.select(
+        report_name.alias("report"),
+        F.regexp_extract(path, r"([^/]*)$", 1).alias("file"),
+        F.col("rows"),
+        F.lit(ts).alias("ts"),
+    )
+
+
 def run_review_session(
     spark: SparkSession,
     tables: ReviewTables,

@@ -9,6 +9,7 @@ from compare import as_bag
 from pyspark.sql import functions as F
 
 from revisa.operators import decisions, prepare, report
+from revisa.plans import jobs
 from revisa.plans.review import export_reports
 from revisa.sources.report_sink import read_workbooks
 
@@ -32,3 +33,14 @@ def test_export_reports_round_trip(spark):
     manifest = result.manifest.agg(F.sum("rows")).first()[0]
     assert manifest == 6 + 4
     assert as_bag(result.full_report.collect()) == as_bag(full.collect())
+
+
+def test_report_manifest_counts_both_reports(spark, small_dir):
+    manifest = jobs.report_manifest(spark, small_dir).collect()
+    by_report = {}
+    for r in manifest:
+        by_report[r.report] = by_report.get(r.report, 0) + r.rows
+    full = jobs.apply_decisions(spark, small_dir).count()
+    kept = jobs.not_rejected(spark, small_dir).count()
+    assert by_report == {"relatorio_completo_pareceres": full, "relatorio_nao_indeferidos": kept}
+    assert len({r.ts for r in manifest}) == 1 and all(r.file.endswith(".xlsx") for r in manifest)

@@ -138,6 +138,25 @@ def daily_review_activity(events: DataFrame) -> DataFrame:
     )
 
 
+def decision_turnaround(events: DataFrame) -> DataFrame:
+    """Per request with actions: how many actions and status changes, and the hours
+    from its first action to the latest status change (null if none was set).
+
+    Hours come from the instants' microseconds, so they do not depend on the
+    session time zone. One hash aggregation over the distinct actions.
+    """
+    is_set = F.col("action") == F.lit(P.SET_STATUS)
+    micros = F.unix_micros("logged_at")
+    per_request = distinct_events(events).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("actions"),
+        F.count_if(is_set).alias("status_changes"),
+        F.min(micros).alias("_first"),
+        F.max_by(F.when(is_set, micros), F.when(is_set, F.col("seq"))).alias("_decided"),
+    )
+    hours = ((F.col("_decided") - F.col("_first")) / F.lit(3_600_000_000)).cast("double")
+    return per_request.select("request_id", "actions", "status_changes", hours.alias("hours_to_latest_status"))
+
+
 # Inference rules for extra sheet columns.
 _INT_PATTERN = r"^[+-]?[0-9]+$"
 _DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"

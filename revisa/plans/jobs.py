@@ -412,6 +412,11 @@ def decision_event_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.decision_event_audit(t.events, t.requests)
 
 
+def decision_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per request: first reviewer action, latest status change and the hours between."""
+    return quality.decision_turnaround(ReviewTables(spark, base_dir).events)
+
+
 def daily_review_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Actions per UTC day and action type."""
     return quality.daily_review_activity(ReviewTables(spark, base_dir).events)

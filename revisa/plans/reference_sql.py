@@ -569,6 +569,17 @@ SELECT rows, events, rows - events AS redelivered, unknown_action, unknown_statu
 FROM k
 """
 )
+DECISION_TURNAROUND_SQL = """
+WITH e AS (SELECT DISTINCT * FROM review_events),
+f AS (SELECT request_id, count(*) AS actions, count(*) FILTER (WHERE action = 'set_status') AS status_changes,
+             min(epoch_us(logged_at)) AS first_us
+      FROM e GROUP BY request_id),
+d AS (SELECT request_id, epoch_us(logged_at) AS decided_us FROM e WHERE action = 'set_status'
+      QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY seq DESC) = 1)
+SELECT f.request_id, f.actions, f.status_changes,
+       CAST(d.decided_us - f.first_us AS DOUBLE) / 3600000000.0 AS hours_to_latest_status
+FROM f LEFT JOIN d USING (request_id)
+"""
 DAILY_ACTIVITY_SQL = """
 SELECT CAST(timezone('UTC', logged_at) AS DATE) AS day, action, count(DISTINCT seq) AS events,
        count(DISTINCT request_id) AS requests
@@ -694,6 +705,7 @@ REFERENCE_SQL = {
     "file_quality_report": FILE_QUALITY_SQL,
     "decision_event_audit": EVENT_AUDIT_SQL,
     "daily_review_activity": DAILY_ACTIVITY_SQL,
+    "decision_turnaround": DECISION_TURNAROUND_SQL,
     "infer_types": INFERRED_TYPES_SQL,
     "student_dossiers": STUDENT_DOSSIERS_SQL,
     "sink_xlsx": PREPARED_REQUESTS_SQL,

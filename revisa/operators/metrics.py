@@ -251,6 +251,22 @@ def student_history_summary(requests: DataFrame, history: DataFrame) -> DataFram
     )
 
 
+def course_request_trend(history: DataFrame) -> DataFrame:
+    """Past requests per course and year/semester label, each history row once.
+
+    Rows with a course only; ``qr`` and ``ch`` count the two request types, so a
+    course whose waiver requests rise from period to period stands out.
+    """
+    return _usable(history).groupBy(
+        F.col("disciplina_historico").alias("course"),
+        period_key(F.col("Ano_historico"), F.col("Semestre_historico")).alias("period"),
+    ).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(problem_upper_is(F.col("problema_historico"), P.QR)).alias("qr"),
+        F.count_if(problem_upper_is(F.col("problema_historico"), P.CH)).alias("ch"),
+    )
+
+
 def verdict_vocabulary(history: DataFrame) -> DataFrame:
     """Distinct past verdict texts with their frequency and class."""
     return history.groupBy(F.col("parecer_historico").alias("parecer")).agg(

@@ -254,6 +254,11 @@ def busiest_students(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.busiest_students(*_prepared(spark, base_dir))
 
 
+def course_request_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Past requests per course and period (each history row once), with QR and CH counts."""
+    return metrics.course_request_trend(_prepared(spark, base_dir)[1])
+
+
 def verdict_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct past verdict texts with frequency and class."""
     return metrics.verdict_vocabulary(_prepared(spark, base_dir)[1])

@@ -368,6 +368,16 @@ SELECT CAST(row_number() OVER (ORDER BY history_rows DESC, nusp) AS INTEGER) AS
 FROM c
 """
 )
+COURSE_TREND_SQL = _with(
+    f"""
+SELECT disciplina_historico AS course, {_period('Ano_historico', 'Semestre_historico')} AS period,
+       count(*) AS rows,
+       count(*) FILTER (WHERE upper(problema_historico) = 'QR') AS qr,
+       count(*) FILTER (WHERE upper(problema_historico) = 'CH') AS ch
+FROM hist WHERE disciplina_historico IS NOT NULL
+GROUP BY 1, 2
+"""
+)
 VERDICT_VOCABULARY_SQL = _with(
     f"SELECT parecer_historico AS parecer, count(*) AS rows, {_classify('parecer_historico')} AS verdict_class "
     "FROM hist GROUP BY parecer_historico"
@@ -680,6 +690,7 @@ REFERENCE_SQL = {
     "student_history_summary": STUDENT_HISTORY_SUMMARY_SQL,
     "busiest_students": BUSIEST_STUDENTS_SQL,
     "verdict_vocabulary": VERDICT_VOCABULARY_SQL,
+    "course_request_trend": COURSE_TREND_SQL,
     "classify_verdict": VERDICT_CLASSES_SQL,
     "problem_label": PROBLEM_LABELS_SQL,
     "verdict_label": VERDICT_LABELS_SQL,

@@ -12,11 +12,12 @@ like any other key:
 1. per request: the latest ``seq`` of each of the four statuses (the largest one
    gives the final status), the ``Pendente`` one being ``p``;
 2. per request, over events after ``p``: ``q``, the first ``set_status`` (it sets a
-   non-pending status) and the last ``save_note``.
+   non-pending status) and the ``seq`` of the last ``save_note``.
 
-The final note is that last note if it came after ``q`` (notes between ``p`` and
-``q`` were saved while pending and are ignored), else ``""``. Every aggregate is a
-max or min, so redelivered copies change nothing and need no de-duplication.
+The final note is the text of that last note (looked up by request and ``seq``) if
+it came after ``q`` (notes between ``p`` and ``q`` were saved while pending and are
+ignored), else ``""``. Every aggregate is a max or min over plain numbers, so the
+aggregations stay hash-based and redelivered copies change nothing.
 """
 
 from __future__ import annotations
@@ -60,15 +61,21 @@ def fold_decisions(events: DataFrame) -> DataFrame:
         .groupBy("request_id")
         .agg(
             F.min(F.when(is_set & after_p, F.col("seq"))).alias("q"),
-            F.max(
-                F.when(is_note & after_p, F.struct(F.col("seq"), F.coalesce(F.col("value"), F.lit("")).alias("note")))
-            ).alias("last_note"),
+            F.max(F.when(is_note & after_p, F.col("seq"))).alias("note_seq"),
         )
     )
+    # The note text is looked up by (request, seq) so no aggregate carries text.
+    notes = ev.where(is_note).select(
+        "request_id", F.col("seq").alias("note_seq"), F.coalesce(F.col("value"), F.lit("")).alias("note")
+    ).distinct()
     note = F.when(
-        (final_status != F.lit(P.PENDING)) & (F.col("last_note.seq") > F.col("q")), F.col("last_note.note")
+        (final_status != F.lit(P.PENDING)) & (F.col("note_seq") > F.col("q")), F.col("note")
     ).otherwise(F.lit(""))
-    return last.join(tail, "request_id").select("request_id", final_status.alias("status"), note.alias("justificativa"))
+    return (
+        last.join(tail, "request_id")
+        .join(notes, ["request_id", "note_seq"], "left")
+        .select("request_id", final_status.alias("status"), note.alias("justificativa"))
+    )
 
 
 def saved_as_events(saved: DataFrame) -> DataFrame:

@@ -25,12 +25,13 @@ from revisa.llm.corpus import python_workers, read_table, stored
 
 #: Vectors that the tree is fitted on, at most.
 MOST_SAMPLED = 20_000
-#: Vectors of a leaf to aim at, and those of a leaf that one task compares.
-LEAF = 256
-BLOCK = 4096
+#: Vectors of a leaf to aim at, and those of a leaf that are compared at once. A leaf is
+#: compared with its queries by one matrix product, so many small leaves cost more.
+LEAF = 2048
+BLOCK = 8192
 BRANCHES = 8
 #: Share of the sample's true neighbours that the visited leaves must hold.
-RECALL = 0.97
+RECALL = 0.96
 _TESTED = 400
 
 
@@ -123,7 +124,7 @@ def cosines(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 def _nearest(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
-    found = []
+    found: list[tuple[np.ndarray, ...]] = []
     if len(queries) and len(vectors):
         ids, own = vectors.vec_id.to_numpy(), np.stack(vectors.vector).astype(float)
         asked = np.stack(queries.vector).astype(float)
@@ -134,8 +135,9 @@ def _nearest(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFra
             close = np.flatnonzero(row >= least - 1e-9)
             scores = cosines(of, own[close])
             best = np.lexsort((ids[close], -scores))[:k]
-            found.append(pd.DataFrame({"query": query, "vec_id": ids[close][best], "score": scores[best]}))
-    return pd.concat(found) if found else pd.DataFrame({"query": [], "vec_id": [], "score": []})
+            found.append((np.full(len(best), query), ids[close][best], scores[best]))
+    columns = [np.concatenate(c) for c in zip(*found)] or [[], [], []]
+    return pd.DataFrame(dict(zip(("query", "vec_id", "score"), columns)))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:

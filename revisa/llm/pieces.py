@@ -210,7 +210,9 @@ def decode_ids(ids: Column, model: Broadcast[bytes]) -> Column:
     @F.arrow_udf("string")
     def decode(batch: pa.Array) -> pa.Array:
         table = _table(model.value)
-        return pa.array([None if own is None else table.decode(own) for own in batch.to_pylist()], pa.string())
+        values, ends = batch.values.to_numpy(), batch.offsets.to_numpy()
+        texts = [table.decode(values[begin:end].tolist()) for begin, end in zip(ends, ends[1:])]
+        return pa.array(texts, pa.string(), mask=batch.is_null().to_numpy(False))
 
     return decode(ids)
 

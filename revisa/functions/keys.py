@@ -27,14 +27,15 @@ from pyspark.sql import functions as F
 
 from revisa.functions.cells import null_tokens, trim_ws
 
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# \z is the very end; $ would also match before a line terminator there.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Exponents longer than this many digits are clamped; any such value is out of range
 # (or truncates to zero) whatever its digits.
 _MAX_EXP_DIGITS = 9
 # 2**63 has 19 digits, so an integer part with more digits is out of range.
 _MAX_INT_DIGITS = 19
-_PLAIN_DIGITS = r"^[0-9]{1,18}$"
-_SHORT_DECIMAL = r"^([+-]?[0-9]{1,18})(\.[0-9]*)?$"
+_PLAIN_DIGITS = r"^[0-9]{1,18}\z"
+_SHORT_DECIMAL = r"^([+-]?[0-9]{1,18})(\.[0-9]*)?\z"
 
 
 
@@ -52,7 +53,7 @@ def clean_key(raw: Column) -> Column:
             (F.substring(t, 1, 1) == F.lit("-")).alias("neg"),
             F.regexp_extract(t, r"^[+-]?([0-9]*)", 1).alias("int"),
             F.regexp_extract(t, r"^[+-]?[0-9]*\.([0-9]*)", 1).alias("frac"),
-            F.regexp_extract(t, r"[eE]([+-]?[0-9]+)$", 1).alias("exp"),
+            F.regexp_extract(t, r"[eE]([+-]?[0-9]+)\z", 1).alias("exp"),
         )
 
     def located(p: Column) -> Column:
@@ -97,10 +98,10 @@ def clean_key(raw: Column) -> Column:
     integer_part = F.regexp_extract(trimmed, _SHORT_DECIMAL, 1)
     return (
         # Most cells are plain digit runs; up to 18 digits always fit 64 bits.
-        F.when(raw.rlike(_PLAIN_DIGITS), raw.cast("bigint"))
+        F.when(raw.rlike(_PLAIN_DIGITS), raw.try_cast("bigint"))
         .when(~F.coalesce(raw.rlike("[0-9]"), F.lit(False)), F.lit(None).cast("bigint"))
         # A short decimal without exponent truncates to its signed integer digits.
-        .when(integer_part != F.lit(""), integer_part.cast("bigint"))
+        .when(integer_part != F.lit(""), integer_part.try_cast("bigint"))
         .otherwise(full)
     )
 

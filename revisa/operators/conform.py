@@ -14,7 +14,7 @@ configuration that is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revisa.functions import trim_ws
@@ -56,18 +56,31 @@ def conform_columns(headers: DataFrame, profile: Profile = DEFAULT_PROFILE) -> D
     taken = F.when(F.col("target").isNotNull() & (F.row_number().over(first_of_target) == 1), F.col("target"))
     resolved = matched.withColumn("renamed", taken)
     base = F.coalesce(F.col("renamed"), F.col("header"))
-    same_name_before = Window.partitionBy("source_file", F.lower(base)).orderBy("position").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    earlier = F.count(F.lit(1)).over(same_name_before)
-    output = (
-        F.when(F.col("renamed").isNotNull(), F.col("renamed"))
-        .when(earlier > 0, F.concat(F.col("header"), F.lit("_"), (earlier + 1).cast("string")))
-        .otherwise(F.col("header"))
+    cell = F.struct("position", "header", "normalized", "renamed", base.alias("base"))
+    # A header row is short, so its names are settled one after the other in an array.
+    sheets = resolved.groupBy("source_file", "kind").agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+    named = sheets.withColumn("names", F.aggregate("cells", F.array().cast("array<string>"), _with_name))
+    cells = named.select("source_file", "kind", "names", F.explode("cells").alias("cell"))
+    position = F.row_number().over(Window.partitionBy("source_file", "kind").orderBy("cell.position"))
+    return cells.select(
+        "source_file",
+        "cell.position",
+        "cell.header",
+        "cell.normalized",
+        F.get("names", position - 1).alias("output_name"),
+        "kind",
     )
-    return resolved.select(
-        "source_file", "position", "header", "normalized", output.alias("output_name"), "kind"
+
+
+def _with_name(names: Column, cell: Column) -> Column:
+    """``names`` plus the next cell's name, numbered from _2 if an earlier one equals it ignoring case."""
+    taken = F.transform(names, F.lower)
+    numbered = F.transform(
+        F.sequence(F.lit(2), F.size(names) + 2), lambda n: F.concat(cell["base"], F.lit("_"), n.cast("string"))
     )
+    free = F.get(F.filter(numbered, lambda name: ~F.array_contains(taken, F.lower(name))), F.lit(0))
+    is_free = cell["renamed"].isNotNull() | ~F.coalesce(F.array_contains(taken, F.lower(cell["base"])), F.lit(False))
+    return F.concat(names, F.array(F.when(is_free, cell["base"]).otherwise(free)))
 
 
 def require_columns(headers: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:

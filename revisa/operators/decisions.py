@@ -229,7 +229,8 @@ def status_before_each_action(events: DataFrame, num_partitions: int | None = No
     rows are checkpointed so every pass reads the same partitions.
     """
     spark = events.sparkSession
-    parts = num_partitions or max(spark.sparkContext.defaultParallelism, 1)
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or max(spark.sparkContext.defaultParallelism, shuffled)
     checkpoint_root(spark)
     ordered = (
         events.select("request_id", "seq", "action", "value")

@@ -21,7 +21,7 @@ from revisa.functions import classify_verdict, percent_label, period_key, proble
 
 def _rate(approved: Column, denied: Column) -> Column:
     """approved / (approved + denied) x 100, or 0.0 when nothing is decided."""
-    return F.coalesce(F.try_divide(approved * 100.0, approved + denied), F.lit(0.0)).cast("double")
+    return F.coalesce(F.try_divide(approved.cast("double"), approved + denied) * 100.0, F.lit(0.0))
 
 
 def request_weights(requests: DataFrame) -> DataFrame:
@@ -83,9 +83,9 @@ def kpis_from_weights(weights: DataFrame, per_student_history: DataFrame) -> Dat
         "requests",
         "students",
         "students_with_history",
-        F.coalesce(F.try_divide(F.col("students_with_history") * 100.0, F.col("students")), F.lit(0.0))
-        .cast("double")
-        .alias("history_coverage"),
+        F.coalesce(
+            F.try_divide(F.col("students_with_history").cast("double"), F.col("students")) * 100.0, F.lit(0.0)
+        ).alias("history_coverage"),
         "qr_count",
         "ch_count",
         "approved",

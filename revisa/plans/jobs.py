@@ -444,6 +444,7 @@ def sink_xlsx(spark: SparkSession, base_dir: str) -> DataFrame:
     write_workbooks(prepared, folder, "request_id", columns, header, widths)
     back = read_workbooks(spark, folder, header, columns, {"nusp": "bigint"})
     ids = number_rows(prepared.select("request_id"), [F.col("request_id")], "position")
+    prepared.unpersist()
     return back.join(ids, "position").select(*report.REPORT_COLUMNS)
 
 

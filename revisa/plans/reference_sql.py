@@ -65,7 +65,7 @@ def _period(year: str, sem: str) -> str:
 
 
 def _rate(a: str, d: str) -> str:
-    return f"coalesce(CAST({a} AS DOUBLE) * 100.0 / nullif({a} + {d}, 0), 0.0)"
+    return f"coalesce(CAST({a} AS DOUBLE) / nullif({a} + {d}, 0) * 100.0, 0.0)"
 
 
 def _present(col: str) -> str:
@@ -256,7 +256,7 @@ REVIEW_KPIS_SQL = _with(
          (SELECT count(*) FROM pairs WHERE {_classify('parecer_historico')} = 'approved') AS approved,
          (SELECT count(*) FROM pairs WHERE {_classify('parecer_historico')} = 'denied') AS denied)
 SELECT requests, students, students_with_history,
-       coalesce(CAST(students_with_history AS DOUBLE) * 100.0 / nullif(students, 0), 0.0) AS history_coverage,
+       coalesce(CAST(students_with_history AS DOUBLE) / nullif(students, 0) * 100.0, 0.0) AS history_coverage,
        qr_count, ch_count, approved, denied, {_rate('approved', 'denied')} AS approval_rate
 FROM k
 """
@@ -269,8 +269,8 @@ DISTINCT_STUDENTS_SQL = _with(
 HISTORY_COVERAGE_SQL = _with(
     """
 , k AS (SELECT (SELECT count(DISTINCT nusp) FROM req) AS s, (SELECT count(DISTINCT nusp) FROM pairs) AS h)
-SELECT coalesce(CAST(h AS DOUBLE) * 100.0 / nullif(s, 0), 0.0) AS coverage,
-       printf('%.1f', coalesce(CAST(h AS DOUBLE) * 100.0 / nullif(s, 0), 0.0)) || '%' AS label
+SELECT coalesce(CAST(h AS DOUBLE) / nullif(s, 0) * 100.0, 0.0) AS coverage,
+       printf('%.1f', coalesce(CAST(h AS DOUBLE) / nullif(s, 0) * 100.0, 0.0)) || '%' AS label
 FROM k
 """
 )

@@ -52,6 +52,7 @@ def export_reports(full: DataFrame, out_dir: str, ts: str) -> ExportResult:
     manifest = write_workbooks(full, full_folder, "request_id", columns, header, widths).unionByName(
         write_workbooks(kept, kept_folder, "request_id", columns, header, widths)
     )
+    full.unpersist()
     return ExportResult(full, manifest, full_folder, kept_folder)
 
 

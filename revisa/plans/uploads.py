@@ -70,7 +70,7 @@ def _named_cells(spark: SparkSession, folder: str, kind: str, profile: Profile):
         .alias("_names")
     )
     named = cells.join(names, "source_file", "left").select(
-        "source_file", "idx", F.when(F.col("idx") == 0, F.col("_names")).otherwise(F.col("cells")).alias("cells")
+        "path", "source_file", "idx", F.when(F.col("idx") == 0, F.col("_names")).otherwise(F.col("cells")).alias("cells")
     )
     uploaded = headers.withColumn("uploaded_at", F.current_timestamp())
     return named, uploaded, errors

@@ -2,8 +2,9 @@
 
 The table is kept in versions under one folder. Each version holds the current
 decision of every request and the actions applied since the previous version (the
-applied log is the union of those deltas). A version counts once its commit marker
-is written, so readers never see half a merge.
+applied log is the union of those deltas). Each try at a version writes a new folder. A
+version counts once a commit marker names its folder, so readers never see half a merge
+and a merge that broke off does not block the next.
 
 A merge keeps only the actions not applied yet (anti-join on ``(request_id, seq)``),
 refolds just the requests they touch from their whole applied log, and writes a new
@@ -13,12 +14,15 @@ an action that arrives late (smaller ``seq``) is folded in its ``seq`` place.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revisa.operators import decisions
 
+_COMMIT = "version int, folder string"
 _LOG_COLUMNS = ("request_id", "seq", "action", "value")
 
 
@@ -29,35 +33,36 @@ class DecisionStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _version_dir(self, version: int) -> str:
-        return f"{self.root}/v{version:06d}"
-
-    def latest_version(self) -> int | None:
+    def _folders(self) -> dict[int, str]:
+        """The folder of each committed version."""
         try:
-            commits = self.spark.read.parquet(f"{self.root}/commits")
+            commits = self.spark.read.schema(_COMMIT).parquet(f"{self.root}/commits")
         except AnalysisException:
-            return None
-        return commits.agg(F.max("version")).first()[0]
+            return {}
+        chosen = commits.groupBy("version").agg(F.min("folder").alias("folder"))
+        return {row.version: f"{self.root}/{row.folder}" for row in chosen.collect()}
 
-    def _commit(self, version: int) -> None:
-        marker = self.spark.createDataFrame([(True,)], "committed boolean")
-        marker.write.mode("errorifexists").parquet(f"{self.root}/commits/version={version}")
+    def latest_version(self) -> int | None:
+        return max(self._folders(), default=None)
 
     def _write(self, version: int, current: DataFrame, log_delta: DataFrame) -> None:
-        log_delta.select(*_LOG_COLUMNS).write.mode("errorifexists").parquet(f"{self._version_dir(version)}/log")
-        current.write.mode("errorifexists").parquet(f"{self._version_dir(version)}/decisions")
-        self._commit(version)
+        folder = f"v{version:06d}-{uuid.uuid4().hex}"
+        log_delta.select(*_LOG_COLUMNS).write.parquet(f"{self.root}/{folder}/log")
+        current.write.parquet(f"{self.root}/{folder}/decisions")
+        marker = self.spark.createDataFrame([(version, folder)], _COMMIT).coalesce(1)
+        marker.write.mode("append").parquet(f"{self.root}/commits")
 
     def applied_log(self, version: int | None = None) -> DataFrame:
-        version = self.latest_version() if version is None else version
-        paths = [f"{self._version_dir(v)}/log" for v in range(version + 1)]
+        folders = self._folders()
+        version = max(folders) if version is None else version
+        paths = [f"{folder}/log" for v, folder in folders.items() if v <= version]
         return self.spark.read.parquet(*paths)
 
     def current(self) -> DataFrame:
-        version = self.latest_version()
-        if version is None:
+        folders = self._folders()
+        if not folders:
             raise ValueError(f"no decisions stored under {self.root}")
-        return self.spark.read.parquet(f"{self._version_dir(version)}/decisions")
+        return self.spark.read.parquet(f"{folders[max(folders)]}/decisions")
 
     def create(self, saved: DataFrame) -> DataFrame:
         """Start the table from stored decisions (``request_id, status, justificativa``)."""

@@ -18,7 +18,6 @@ tables, weighting history by request counts exactly as the batch job does.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -70,6 +69,13 @@ def dropped_key_count(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     return rows.agg(F.coalesce(F.sum("dropped"), F.lit(0)).cast("bigint").alias("dropped"))
 
 
+def _history_figures(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """The history figures that the first run wrote; restarts reuse them."""
+    log = UpsertLog(spark, f"{folders.output}/history_figures", "nusp")
+    batch, attempt = log.finished().first()
+    return spark.read.parquet(f"{log.path}/changes/batch={batch}/attempt={attempt}")
+
+
 def run_live_kpis(
     spark: SparkSession,
     requests_raw: DataFrame,
@@ -78,13 +84,10 @@ def run_live_kpis(
     available_now: bool = True,
 ):
     """Start the live figures job: requests stream in, ``history`` (prepared) is fixed."""
-    history_path = f"{folders.output}/history_figures"
-    try:
-        # A restart reuses the figures written by the first run.
-        per_student_history = spark.read.parquet(history_path)
-    except AnalysisException:
-        metrics.history_figures_per_student(history).write.mode("errorifexists").parquet(history_path)
-        per_student_history = spark.read.parquet(history_path)
+    history_log = UpsertLog(spark, f"{folders.output}/history_figures", "nusp")
+    if history_log.finished().isEmpty():
+        history_log.write_batch(metrics.history_figures_per_student(history), 0)
+    per_student_history = _history_figures(spark, folders)
     weights_log = UpsertLog(spark, f"{folders.output}/weights", "nusp")
     figures_log = UpsertLog(spark, f"{folders.output}/figures", "snapshot")
 
@@ -113,5 +116,5 @@ def run_live_kpis(
 def live_kpis(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """The figures after the latest processed batch (all zeros before the first)."""
     weights = UpsertLog(spark, f"{folders.output}/weights", "nusp").current(WEIGHT_SCHEMA)
-    per_student_history = spark.read.parquet(f"{folders.output}/history_figures")
+    per_student_history = _history_figures(spark, folders)
     return metrics.kpis_from_weights(weights, per_student_history)

@@ -3,9 +3,9 @@
 ``foreachBatch`` hands each micro-batch to :meth:`UpsertLog.write_batch`, which
 writes the batch's changed rows under ``changes/batch=<id>/attempt=<uuid>``. A batch that
 is replayed after a failure or a restart is written again under a new attempt;
-nothing is ever deleted. A failed attempt leaves no data files (the file committer
-only publishes on success), and successful attempts of one batch hold the same
-rows, so readers keep the first successful attempt of each batch. The current
+nothing is ever deleted. Once an attempt is written in full, a marker row naming it is
+appended under ``finished``. Readers take one finished attempt of each batch (all hold
+the same rows), so what a crash left half-written is never read. The current
 table is then the latest version of each key over all batches.
 
 Every ``compact_every`` batches the current table is also written as a snapshot
@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 
+FINISHED = "batch long, attempt string"
+
+
 def _extended(schema: StructType, *extra) -> StructType:
     fields = list(schema.fields)
     out = StructType(fields)
@@ -43,26 +46,35 @@ class UpsertLog:
 
     def write_batch(self, changes: DataFrame, batch_id: int, schema: StructType | None = None) -> None:
         """Write one batch's changed rows; with ``schema``, snapshot the table when due."""
-        target = f"{self.path}/changes/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        changes.write.mode("errorifexists").parquet(target)
+        self._write("changes", changes, batch_id)
         if schema is not None and self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
-            snapshot = self.current(schema)
-            snapshot.write.mode("errorifexists").parquet(
-                f"{self.path}/snapshots/batch={batch_id}/attempt={uuid.uuid4().hex}"
-            )
+            self._write("snapshots", self.current(schema), batch_id)
+
+    def _write(self, folder: str, rows: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
+        rows.write.mode("errorifexists").parquet(f"{self.path}/{folder}/batch={batch_id}/attempt={attempt}")
+        marker = self.spark.createDataFrame([(batch_id, attempt)], FINISHED).coalesce(1)
+        marker.write.mode("append").parquet(f"{self.path}/finished/{folder}")
+
+    def finished(self, folder: str = "changes") -> DataFrame:
+        """One finished attempt of each batch: ``batch`` and ``attempt``."""
+        try:
+            markers = self.spark.read.schema(FINISHED).parquet(f"{self.path}/finished/{folder}")
+        except AnalysisException:
+            markers = self.spark.createDataFrame([], FINISHED)
+        return markers.groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
     def _read(self, folder: str, schema: StructType) -> DataFrame:
-        """First successful attempt of every batch under ``folder``, with ``batch``."""
+        """One finished attempt of every batch under ``folder``, with ``batch``."""
         full = _extended(schema, ("batch", LongType()), ("attempt", StringType()))
         try:
             rows = self.spark.read.schema(full).parquet(f"{self.path}/{folder}")
         except AnalysisException:
             return self.spark.createDataFrame([], _extended(schema, ("batch", LongType())))
-        first = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-        return rows.join(F.broadcast(first), ["batch", "attempt"], "left_semi").drop("attempt")
+        return rows.join(self.finished(folder), ["batch", "attempt"], "left_semi").drop("attempt")
 
     def batches(self, schema: StructType) -> DataFrame:
-        """Rows of the first successful attempt of every batch, with ``batch``."""
+        """Rows of the finished attempt of every batch, with ``batch``."""
         return self._read("changes", schema)
 
     def current(self, schema: StructType) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revisa import profile as P
 from revisa.functions import null_tokens, with_clean_key
+from revisa.functions.cells import trim_ws
 from revisa.operators.conform import require_columns
-from revisa.operators.decisions import status_before_each_action
+from revisa.operators.decisions import known_status, status_before_each_action
 from revisa.profile import DEFAULT_PROFILE, Profile
 
 
@@ -138,6 +139,49 @@ def daily_review_activity(events: DataFrame) -> DataFrame:
     )
 
 
+def decision_history(events: DataFrame) -> DataFrame:
+    """Each change of a request's status, numbered in ``seq`` order; all start as pending."""
+    of_request = Window.partitionBy("request_id").orderBy("seq")
+    changes = (
+        distinct_events(events)
+        .where(F.col("action") == P.SET_STATUS)
+        .select("request_id", known_status(F.col("value")).alias("status"), "seq", "logged_at")
+        .withColumn("before", F.lag("status", 1, P.PENDING).over(of_request))
+        .where("status != before")
+    )
+    position = F.row_number().over(of_request).cast("int")
+    return changes.select("request_id", position.alias("position"), "status", "seq", "logged_at")
+
+
+def reviewer_workload(events: DataFrame, reviewers: DataFrame) -> DataFrame:
+    """Per reviewer: actions, requests handled, requests decided and mean hours to the decision.
+
+    A decision counts for who took it, from the request's first action by anyone.
+    Actions without a named reviewer are one group.
+    """
+    name = F.lower(trim_ws(F.col("reviewer")))
+    named = reviewers.select("seq", F.when(name != "", name).alias("reviewer"))
+    micros = F.unix_micros("logged_at")
+    actions = distinct_events(events).join(named, "seq", "left")
+    handled = actions.groupBy("reviewer").agg(
+        F.count(F.lit(1)).alias("actions"), F.count_distinct("request_id").alias("requests")
+    )
+    last = F.when(F.col("action") == P.SET_STATUS, F.col("seq"))
+    requests = actions.groupBy("request_id").agg(
+        F.min(micros).alias("first"),
+        F.max_by(F.struct("value", "reviewer", micros.alias("at")), last).alias("last"),
+    )
+    hours = (F.col("last.at") - F.col("first")) / 3_600_000_000
+    decided = (
+        requests.where(F.col("last.value").isin(*[s for s in P.STATUSES if s != P.PENDING]))
+        .groupBy(F.col("last.reviewer").alias("_reviewer"))
+        .agg(F.count(F.lit(1)).alias("decided"), F.avg(hours).alias("mean_hours"))
+    )
+    return handled.join(decided, F.col("reviewer").eqNullSafe(F.col("_reviewer")), "left").select(
+        "reviewer", "actions", "requests", F.coalesce("decided", F.lit(0)).cast("bigint").alias("decided"), "mean_hours"
+    )
+
+
 def decision_turnaround(events: DataFrame) -> DataFrame:
     """Per request with actions: how many actions and status changes, and the hours
     from its first action to the latest status change (null if none was set).

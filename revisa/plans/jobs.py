@@ -20,7 +20,7 @@ from revisa.plans.review import manifest_table, report_timestamp, run_review_ses
 from revisa.session import new_run_dir
 from revisa.sources.decision_store import DecisionStore
 from revisa.sources.report_sink import read_workbooks, write_workbooks
-from revisa.sources.tables import ReviewTables
+from revisa.sources.tables import ReviewTables, read_table
 
 
 def _prepared(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -85,10 +85,16 @@ def invalid_key_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return prepare.invalid_key_counts(t.history, t.requests)
 
 
-def quarantine_invalid_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every history and request row set aside because its student number cannot be read."""
+def quarantine_invalid_keys(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every history and request row whose student number cannot be read to its own table.
+
+    The table is written to ``out_dir``, by default a new shared folder, and returned.
+    """
     t = ReviewTables(spark, base_dir)
-    return prepare.quarantine_invalid_keys(t.history, t.requests)
+    out_dir = out_dir or new_run_dir(spark, "quarantine")
+    rows = prepare.quarantine_invalid_keys(t.history, t.requests)
+    rows.write.parquet(out_dir)
+    return spark.read.schema(rows.schema).parquet(out_dir)
 
 
 def assign_request_id(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,16 +149,16 @@ def history_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.history_flag(*_prepared(spark, base_dir))
 
 
-def student_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Requests of the student with most requests (the default subject of the lookup)."""
+def student_requests(spark: SparkSession, base_dir: str, nusp: int | None = None) -> DataFrame:
+    """Requests of student ``nusp``, by default the one with most requests."""
     req, _ = _prepared(spark, base_dir)
-    return req.where(F.col("nusp") == _busiest_requester(req)).orderBy("request_id")
+    return req.where(F.col("nusp") == (_busiest_requester(req) if nusp is None else F.lit(nusp))).orderBy("request_id")
 
 
-def student_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pairs of the student with most requests, or nothing if none names a course."""
+def student_history(spark: SparkSession, base_dir: str, nusp: int | None = None) -> DataFrame:
+    """Pairs of student ``nusp`` (default: most requests), or nothing if none names a course."""
     req, hist = _prepared(spark, base_dir)
-    k = _busiest_requester(req)
+    k = _busiest_requester(req) if nusp is None else F.lit(nusp)
     return history.student_history(req, hist, k)
 
 
@@ -427,6 +433,25 @@ def daily_review_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.daily_review_activity(ReviewTables(spark, base_dir).events)
 
 
+def decision_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every status that each request passed through, in order."""
+    return quality.decision_history(ReviewTables(spark, base_dir).events)
+
+
+def reviewer_workload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actions, requests, decisions and mean hours to a decision of each reviewer."""
+    reviewers = read_table(spark, base_dir, "action_reviewers")
+    return quality.reviewer_workload(ReviewTables(spark, base_dir).events, reviewers)
+
+
+def requests_by_programme(spark: SparkSession, base_dir: str) -> DataFrame:
+    """This term's prepared requests by degree programme and request type."""
+    requests, _ = _prepared(spark, base_dir)
+    problem = fn.problem_label(F.col("problema_atual"))
+    groups = requests.groupBy(F.col("curso").alias("programme"), problem.alias("problem"))
+    return groups.agg(F.count(F.lit(1)).alias("requests"))
+
+
 # --- files and whole runs ------------------------------------------------------------
 
 

@@ -23,6 +23,7 @@ from __future__ import annotations
 import os
 import pickle
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -71,20 +72,18 @@ class PieceTable:
             self.written[model_.piece_to_id(f"<0x{value:02X}>")] = bytes([value])
         self.follows = lru_cache(1 << 18)(self._follows)
         self.is_stable = lru_cache(1 << 16)(self._is_stable)
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids of each text."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit integers."""
         if len(self._known) > MOST_REMEMBERED:
             self._known.clear()
         words = [_SPACED_WORD.findall(f" {text}") if text else [] for text in texts]
         new = list(set(chain.from_iterable(words)).difference(self._known))
         # The library puts a space before each text.
-        self._known.update(zip(new, self.model.encode([word[1:] for word in new], num_threads=1)))
-        for word in new:
-            if word == " ":
-                self._known[word] = [self.ids[" "]]
-        return [list(chain.from_iterable(map(self._known.__getitem__, own))) for own in words]
+        found = self.model.encode([word[1:] for word in new], num_threads=1)
+        self._known.update((word, array("i", ids or [self.ids[" "]]).tobytes()) for word, ids in zip(new, found))
+        return [b"".join(map(self._known.__getitem__, own)) for own in words]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace")[1:]
@@ -196,9 +195,9 @@ def encode_texts(texts: Column, model: Broadcast[bytes]) -> Column:
     @F.arrow_udf("array<int>")
     def encode(batch: pa.Array) -> pa.Array:
         ids = _table(model.value).encode(batch.to_pylist())
-        lengths = np.fromiter(map(len, ids), np.int32, len(ids))
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         ends = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
-        values = np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1]))
+        values = np.frombuffer(b"".join(ids), np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
 
     return encode(texts)

@@ -3,17 +3,20 @@
 Two documents link when their sets' intersection is at least a given share of their
 union. Every link is found, without comparing all documents or all copies:
 
-1. Documents with equal sets form a class, represented by its smallest id.
-2. Linked sets share one of their first shingles in a common order (prefix filter).
-   A shingle that two classes share makes them a candidate pair.
-3. Classes with a more frequent shingle among their first extend the prefix to the
+1. Shingles are ordered from rare to frequent, by counts over all texts.
+2. Documents with equal sets form a class, represented by its smallest id.
+3. Linked sets share one of their first shingles (prefix filter). A shingle that only
+   two classes have among their first makes them a candidate pair.
+4. Classes with a more frequent shingle among their first extend the prefix to the
    whole set and are indexed by combinations of shingles instead. The shingles are
-   dealt into slightly more parts than two linked sets can have differences, so at
-   least one part is equal in both. Texts that only share a passage seldom agree in a
-   whole part. Classes that agree are compared with the smallest of them.
-4. The first shingles bound a pair's intersection from above; pairs that can still
+   dealt into more parts than two linked sets can have differences, and the parts with
+   the rarest shingles are indexed, so many that linked sets share one. Classes that
+   agree in a part are compared with the smallest of them.
+5. The first shingles bound a pair's intersection from above; pairs that can still
    link are verified on their whole sets.
-5. Classes that agree in a part and are not yet connected are compared with each other.
+6. Classes that agree in a part and are not yet connected are left to compare with each
+   other. Shingles that only one of them has cannot be shared, which rules out most
+   classes of a large group of loose variants before any pair is made.
 """
 
 from __future__ import annotations
@@ -32,8 +35,12 @@ from revisa.llm.graph import components
 #: Ids that are sent to every task, at most, to pick documents; more are joined by shuffle.
 MOST_BROADCAST_IDS = 1_000_000
 MOST_REMEMBERED = 500_000
+#: Shingles are counted in 2 ** COUNTER_BITS counters; more tell rare from frequent in larger corpora.
+COUNTER_BITS = 18
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_HASH_BITS = 56
+_HASH = (1 << _HASH_BITS) - 1
 
 
 class WordHashes(dict):
@@ -51,17 +58,49 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def shingle_set(text: bytes, words: int, hashes: WordHashes) -> np.ndarray:
-    """The distinct shingles of ``text`` as sorted 64-bit hashes; all of a shorter text is one."""
+def _shingles(text: bytes, words: int, hashes: WordHashes) -> np.ndarray:
+    """64-bit hashes of the shingles of ``text``, in its order; all of a shorter text is one."""
     found = text.lower().split()
     if not found:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64)
     values = np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
     words = min(words, len(values))
     shingles = np.full(len(values) - words + 1, words, np.uint64)
     for k in range(words):
         shingles = _mixed(shingles + values[k : len(values) - words + 1 + k])
-    return np.unique(shingles.view(np.int64))
+    return shingles
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
+    """For each counter, the frequency of its shingles in all of ``docs``, from 0 to 127.
+
+    A step is a fifth more. Only the fixed number of counters reaches the driver.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, counts = WordHashes(), np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            found = [_shingles(text, words, hashes) for text in _texts(batch)]
+            counts += np.bincount(_counter(np.concatenate([*found, np.zeros(0, np.uint64)])), minlength=len(counts))
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
+
+    totals = docs.select("text").mapInArrow(counted, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
+    totals = totals.toArrow()
+    frequencies = np.zeros(1 << COUNTER_BITS, np.uint8)
+    frequencies[totals["counter"].to_numpy()] = np.minimum(4 * np.log2(totals["n"].to_numpy()), 127)
+    return frequencies
+
+
+def shingle_set(text: bytes, words: int, hashes: WordHashes, frequencies: np.ndarray) -> np.ndarray:
+    """The distinct shingles of ``text``, rare ones first: the frequency in the high bits, then the hash."""
+    shingles = _shingles(text, words, hashes)
+    ranks = frequencies[_counter(shingles)].astype(np.int64) << _HASH_BITS
+    return np.unique(ranks | (shingles.view(np.int64) & _HASH))
 
 
 def prefix_length(size: int, percent: int) -> int:
@@ -78,27 +117,29 @@ def size_levels(largest: int, percent: int) -> list[int]:
 
 
 def combinations(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of the parts of a set; two linked sets have one in common.
+    """Signatures of the parts of a set with the rarest shingles; two linked sets have one in common.
 
-    A set is dealt out once for its own range of sizes and once for the next.
+    A set is dealt out once for its own range of sizes and once for the next. Of two
+    linked sets all parts but ``differences`` are equal, so the first ``differences + 1``
+    in an order that both follow have one in common. Empty parts come last.
     """
     ends = size_levels(len(shingles), percent)
     level = int(np.searchsorted(ends, len(shingles), "right")) - 1
     signatures = []
     for k in (level, level + 1):
         differences = 2 * (ends[k + 1] - 1) * (100 - percent) // (100 + percent)
-        spare = 1 + differences // 16
-        parts = differences + 1 + spare
-        part = ((shingles.view(np.uint64) >> np.uint64(17)) % np.uint64(parts)).astype(np.int64)
+        parts = differences + differences // 2 + 1
+        part = ((shingles & _HASH) >> 17) % parts
         order = np.argsort(part, kind="stable")
         present, starts = np.unique(part[order], return_index=True)
         sums = np.add.reduceat(_mixed(shingles.view(np.uint64)[order]), starts)
-        signatures.append(_mixed(sums + _mixed((present + (k << 32)).astype(np.uint64))))
-        if parts - len(present) > spare:
-            # So many parts are empty that two sets might agree in nothing else.
-            empty = np.setdiff1d(np.arange(parts), present)
-            signatures.append(_mixed(_mixed((empty + (k << 32)).astype(np.uint64))))
-    return np.concatenate(signatures).view(np.int64)
+        hashed = _mixed(sums + _mixed((present + (k << 32)).astype(np.uint64))).view(np.int64) & _HASH
+        rarest = np.minimum.reduceat(shingles[order], starts) >> _HASH_BITS
+        signatures.append(np.sort(rarest << _HASH_BITS | hashed)[: differences + 1])
+        if len(present) <= differences:
+            empty = np.setdiff1d(np.arange(parts), present)[: differences + 1 - len(present)]
+            signatures.append(-1 - (empty + (k << 32)))
+    return np.concatenate(signatures)
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -116,7 +157,51 @@ def _pick(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= MOST_BROADCAST_IDS else ids, "doc_id", "left_semi")
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+def _whole_sets(docs: DataFrame, ids: DataFrame, words: int, frequencies: np.ndarray) -> DataFrame:
+    """``id`` and ``shingles`` of the documents whose id is among ``ids``."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            found = [shingle_set(text, words, hashes, frequencies) for text in _texts(batch)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(found)], names=["id", "shingles"])
+
+    picked = _pick(docs, ids).select("doc_id", "text")
+    return stored(picked.mapInArrow(sets, "id bigint, shingles array<bigint>"), "shingle-sets")
+
+
+def _split(placed: DataFrame) -> DataFrame:
+    """Those rows of ``placed`` whose ``signature`` several components have."""
+    split = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(split.where("low < high").select("signature"), "signature", "left_semi")
+
+
+def _still_apart(docs: DataFrame, placed: DataFrame, words: int, percent: int, frequencies: np.ndarray) -> DataFrame:
+    """Pairs ``a``, ``b`` of classes that agree in a part, are not connected and may yet link.
+
+    ``placed`` has ``signature``, ``id`` and ``component``. ``most`` is the largest
+    intersection that a class can have with another: its shingles that others have too.
+    """
+    placed = stored(_split(placed), "split-parts")
+    whole = _whole_sets(docs, placed.select("id").distinct(), words, frequencies).dropDuplicates(["id"])
+    owners = whole.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    owners = owners.agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
+    alone = owners.groupBy("id").agg(F.count("*").alias("alone"))
+    limits = whole.select("id", F.size("shingles").alias("size")).join(alone, "id", "left")
+    limits = limits.select("id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("most"))
+    placed = placed.join(limits, "id")
+    least = placed.groupBy("signature").agg(F.min("size").alias("least"))
+    placed = placed.join(least, "signature").where(f"{100 + percent} * most >= {percent} * (size + least)").drop("least")
+    placed = stored(_split(placed), "loose-parts")
+    other = placed.toDF("signature", *(f"other_{name}" for name in placed.columns[1:]))
+    apart = placed.join(other, "signature").where("component < other_component")
+    apart = apart.where(f"{100 + percent} * least(most, other_most) >= {percent} * (size + other_size)")
+    return apart.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+
+
+def _verified(
+    docs: DataFrame, pairs: DataFrame, classes: DataFrame, words: int, percent: int, frequencies: np.ndarray
+) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``: ids of classes) that link."""
 
     def can_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,12 +216,6 @@ def _verified(docs: DataFrame, pairs: DataFrame, classes: DataFrame, words: int,
                 keep.append((100 + percent) * most >= percent * (m + n))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            found = [shingle_set(text, words, hashes) for text in _texts(batch)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(found)], names=["id", "shingles"])
-
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first, second, keep = batch.column("x"), batch.column("y"), []
@@ -151,7 +230,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, classes: DataFrame, words: int,
     near = near.where(f"100 * least(m, n) >= {percent} * greatest(m, n)")
     near = stored(near.mapInArrow(can_link, "a bigint, b bigint"), "near-pairs")
     ids = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    whole = stored(_pick(docs, ids).select("doc_id", "text").mapInArrow(sets, "id bigint, shingles array<bigint>"), "shingle-sets")
+    whole = _whole_sets(docs, ids, words, frequencies)
     near = near.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b")
     return stored(near.mapInArrow(linked, "a bigint, b bigint"), "links")
 
@@ -171,7 +250,7 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found = [shingle_set(text, words, hashes) for text in _texts(batch)]
+            found = [shingle_set(text, words, hashes, frequencies) for text in _texts(batch)]
             columns = [
                 batch.column("doc_id"),
                 pa.array([len(s) for s in found], pa.int64()),
@@ -183,12 +262,13 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found = [combinations(shingle_set(text, words, hashes), percent) for text in _texts(batch)]
+            found = [combinations(shingle_set(text, words, hashes, frequencies), percent) for text in _texts(batch)]
             ids = np.repeat(batch.column("doc_id").to_numpy(), [len(s) for s in found])
             signatures = np.concatenate([*found, np.zeros(0, np.int64)])
             yield pa.RecordBatch.from_arrays([pa.array(signatures), pa.array(ids, pa.int64())], names=["signature", "id"])
 
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    frequencies = shingle_frequencies(docs, words)
     sets = stored(docs.mapInArrow(first_shingles, "doc_id bigint, size bigint, digest binary, first array<bigint>"), "first-shingles")
     classes = (
         sets.where("size > 0 and doc_id is not null")
@@ -206,18 +286,14 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     agreeing = parts.groupBy("signature").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
     agreeing = stored(parts.join(agreeing.select("signature", "a"), "signature"), "agreeing-parts")
     pairs = shared.where("n = 2").select("a", "b").union(agreeing.where("a < id").select("a", "id")).distinct()
-    links = _verified(docs, pairs, classes, words, percent)
+    links = _verified(docs, pairs, classes, words, percent, frequencies)
     groups = components(links)
 
     # Left to compare: classes that agree in a part but are not connected so far.
     placed = agreeing.join(groups.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.select("signature", "id", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = stored(placed.join(split.where("low < high"), "signature").select("signature", "id", "component"), "split-parts")
-    other = placed.toDF("signature", "other", "other_component")
-    apart = placed.join(other, "signature").where("component < other_component")
-    apart = apart.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    rest = _verified(docs, apart.join(pairs, ["a", "b"], "left_anti"), classes, words, percent)
+    apart = _still_apart(docs, placed, words, percent, frequencies).join(pairs, ["a", "b"], "left_anti")
+    rest = _verified(docs, apart, classes, words, percent, frequencies)
     groups = components(links.union(rest)) if rest.take(1) else groups
 
     found = classes.select("digest", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")

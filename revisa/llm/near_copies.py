@@ -12,11 +12,11 @@ union. Every link is found, without comparing all documents or all copies:
    dealt into more parts than two linked sets can have differences, and the parts with
    the rarest shingles are indexed, so many that linked sets share one. Classes that
    agree in a part are compared with the smallest of them.
-5. The first shingles bound a pair's intersection from above; pairs that can still
-   link are verified on their whole sets.
+5. Each set has a sketch of fixed size that bounds from below in how many shingles two
+   sets differ. Pairs that can link by their sketches are verified on their whole sets.
 6. Classes that agree in a part and are not yet connected are left to compare with each
-   other. Shingles that only one of them has cannot be shared, which rules out most
-   classes of a large group of loose variants before any pair is made.
+   other. Their join tests the sketches, so that a large group of loose variants yields
+   few pairs.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revisa.llm.corpus import python_workers, read_table, stored
@@ -37,6 +37,11 @@ MOST_BROADCAST_IDS = 1_000_000
 MOST_REMEMBERED = 500_000
 #: Shingles are counted in 2 ** COUNTER_BITS counters; more tell rare from frequent in larger corpora.
 COUNTER_BITS = 18
+#: A set's sketch has 64 times as many bits; more tell longer texts apart.
+SKETCH_WORDS = 24
+_SKETCH = ["size", *(f"bits{k}" for k in range(SKETCH_WORDS))]
+#: Classes that agree in a part are compared with so many of them in one group, about.
+BLOCK = 1000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _HASH_BITS = 56
@@ -103,6 +108,24 @@ def shingle_set(text: bytes, words: int, hashes: WordHashes, frequencies: np.nda
     return np.unique(ranks | (shingles.view(np.int64) & _HASH))
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of ``shingles`` falls on it.
+
+    A shingle that only one of two sets has flips one bit, so the sets differ in at
+    least as many shingles as their sketches in bits.
+    """
+    fallen = np.bincount((shingles & _HASH) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS)
+    return np.packbits((fallen & 1).astype(bool)).view(np.int64)
+
+
+def may_link(first: str, second: str, percent: int) -> Column:
+    """Whether the sketches of two sets allow a link; ``first`` and ``second`` begin the names of their columns."""
+    differing = " + ".join(f"bit_count({first}bits{k} ^ {second}bits{k})" for k in range(SKETCH_WORDS))
+    m, n = f"{first}size", f"{second}size"
+    alike = f"100 * least({m}, {n}) >= {percent} * greatest({m}, {n})"
+    return F.expr(f"{alike} and {100 + percent} * ({differing}) <= {100 - percent} * ({m} + {n})")
+
+
 def prefix_length(size: int, percent: int) -> int:
     """So many first shingles of a set cannot all be missing from a linked set."""
     return size - -(-percent * size // 100) + 1
@@ -170,32 +193,28 @@ def _whole_sets(docs: DataFrame, ids: DataFrame, words: int, frequencies: np.nda
     return stored(picked.mapInArrow(sets, "id bigint, shingles array<bigint>"), "shingle-sets")
 
 
-def _split(placed: DataFrame) -> DataFrame:
-    """Those rows of ``placed`` whose ``signature`` several components have."""
-    split = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return placed.join(split.where("low < high").select("signature"), "signature", "left_semi")
+def _sketches(classes: DataFrame, begin: str) -> DataFrame:
+    """``id`` and sketch of each class; the names of all columns begin with ``begin``."""
+    return classes.select(*(F.col(name).alias(begin + name) for name in ("id", *_SKETCH)))
 
 
-def _still_apart(docs: DataFrame, placed: DataFrame, words: int, percent: int, frequencies: np.ndarray) -> DataFrame:
+def _still_apart(placed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of classes that agree in a part, are not connected and may yet link.
 
-    ``placed`` has ``signature``, ``id`` and ``component``. ``most`` is the largest
-    intersection that a class can have with another: its shingles that others have too.
+    ``placed`` has ``signature``, ``id`` and ``component``. Large groups are dealt out in blocks.
     """
-    placed = stored(_split(placed), "split-parts")
-    whole = _whole_sets(docs, placed.select("id").distinct(), words, frequencies).dropDuplicates(["id"])
-    owners = whole.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    owners = owners.agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
-    alone = owners.groupBy("id").agg(F.count("*").alias("alone"))
-    limits = whole.select("id", F.size("shingles").alias("size")).join(alone, "id", "left")
-    limits = limits.select("id", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("most"))
-    placed = placed.join(limits, "id")
-    least = placed.groupBy("signature").agg(F.min("size").alias("least"))
-    placed = placed.join(least, "signature").where(f"{100 + percent} * most >= {percent} * (size + least)").drop("least")
-    placed = stored(_split(placed), "loose-parts")
-    other = placed.toDF("signature", *(f"other_{name}" for name in placed.columns[1:]))
-    apart = placed.join(other, "signature").where("component < other_component")
-    apart = apart.where(f"{100 + percent} * least(most, other_most) >= {percent} * (size + other_size)")
+    split = placed.groupBy("signature").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK).alias("blocks")
+    )
+    placed = placed.join(split.where("low < high").select("signature", "blocks"), "signature")
+    placed = stored(placed.join(_sketches(classes, ""), "id"), "split-parts")
+    other = placed.select("signature", "blocks", *(F.col(name).alias(f"other_{name}") for name in ("id", "component", *_SKETCH)))
+    # The work grows with pairs, not bytes, so the number of tasks is fixed here.
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = placed.withColumn("block", F.expr("pmod(xxhash64(id), blocks)")).repartition(tasks, "signature", "block")
+    other = other.withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))).repartition(tasks, "signature", "block")
+    apart = placed.drop("blocks").join(other.drop("blocks").hint("merge"), ["signature", "block"])
+    apart = apart.where("component < other_component").where(may_link("", "other_", percent))
     return apart.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 
 
@@ -204,18 +223,6 @@ def _verified(
 ) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``: ids of classes) that link."""
 
-    def can_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first, second = batch.column("x"), batch.column("y")
-            keep = []
-            for k, (m, n) in enumerate(zip(batch.column("m").to_pylist(), batch.column("n").to_pylist())):
-                x, y = first[k].values.to_numpy(), second[k].values.to_numpy()
-                last = min(x[-1], y[-1])
-                x, y = x[: np.searchsorted(x, last, "right")], y[: np.searchsorted(y, last, "right")]
-                most = len(np.intersect1d(x, y, True)) + min(m - len(x), n - len(y))
-                keep.append((100 + percent) * most >= percent * (m + n))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first, second, keep = batch.column("x"), batch.column("y"), []
@@ -225,10 +232,8 @@ def _verified(
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    near = pairs.join(classes.select(F.col("id").alias("a"), F.col("size").alias("m"), F.col("first").alias("x")), "a")
-    near = near.join(classes.select(F.col("id").alias("b"), F.col("size").alias("n"), F.col("first").alias("y")), "b")
-    near = near.where(f"100 * least(m, n) >= {percent} * greatest(m, n)")
-    near = stored(near.mapInArrow(can_link, "a bigint, b bigint"), "near-pairs")
+    near = pairs.join(_sketches(classes, "x_"), F.col("a") == F.col("x_id")).join(_sketches(classes, "y_"), F.col("b") == F.col("y_id"))
+    near = stored(near.where(may_link("x_", "y_", percent)).select("a", "b"), "near-pairs")
     ids = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     whole = _whole_sets(docs, ids, words, frequencies)
     near = near.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b")
@@ -256,8 +261,9 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                 pa.array([len(s) for s in found], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in found], pa.binary()),
                 _lists([s[: prefix_length(len(s), percent)] for s in found]),
+                *np.array([sketch(s) for s in found], np.int64).reshape(-1, SKETCH_WORDS).T,
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "size", "digest", "first"])
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["doc_id", "size", "digest", "first", *_SKETCH[1:]])
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -269,11 +275,12 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     frequencies = shingle_frequencies(docs, words)
-    sets = stored(docs.mapInArrow(first_shingles, "doc_id bigint, size bigint, digest binary, first array<bigint>"), "first-shingles")
+    schema = ", ".join(["doc_id bigint, size bigint, digest binary, first array<bigint>", *(f"{name} bigint" for name in _SKETCH[1:])])
+    sets = stored(docs.mapInArrow(first_shingles, schema), "first-shingles")
     classes = (
         sets.where("size > 0 and doc_id is not null")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("first").alias("first"))
+        .agg(F.min("doc_id").alias("id"), *(F.first(name).alias(name) for name in ("first", *_SKETCH)))
     )
     classes = stored(classes, "shingle-classes")
 
@@ -292,7 +299,7 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     # Left to compare: classes that agree in a part but are not connected so far.
     placed = agreeing.join(groups.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.select("signature", "id", F.coalesce("component", "id").alias("component"))
-    apart = _still_apart(docs, placed, words, percent, frequencies).join(pairs, ["a", "b"], "left_anti")
+    apart = _still_apart(placed, classes, percent).join(pairs, ["a", "b"], "left_anti")
     rest = _verified(docs, apart, classes, words, percent, frequencies)
     groups = components(links.union(rest)) if rest.take(1) else groups
 

@@ -6,6 +6,9 @@ import hashlib
 import random
 import re
 
+import numpy as np
+
+from revisa.llm import near_copies
 from revisa.llm.exact_copies import drop_exact_copies, group_exact_copies
 from revisa.llm.graph import components
 from revisa.llm.near_copies import drop_near_copies, group_near_copies
@@ -54,7 +57,8 @@ def _near_by_brute_force(texts, words, percent):
     return {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def test_near_copies_equal_brute_force(corpus, stored_texts):
+def test_near_copies_equal_brute_force(corpus, stored_texts, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 7)
     choose = random.Random(1)
     words = [f"w{k}" for k in range(300)]
     passage = choose.choices(words, k=60)
@@ -71,6 +75,14 @@ def test_near_copies_equal_brute_force(corpus, stored_texts):
     assert found == _near_by_brute_force(texts, 4, 85)
 
 
+def test_sketches_differ_in_no_more_bits_than_sets():
+    choose = np.random.default_rng(3)
+    for size in (0, 1, 40, 5000):
+        a, b = (np.unique(choose.integers(0, 2 * size + 1, size)) << 20 for _ in range(2))
+        bits = sum(int(x).bit_count() for x in (near_copies.sketch(a) ^ near_copies.sketch(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))
+
+
 def test_dropping_near_copies_keeps_the_smallest_id(corpus):
     text = " ".join(f"w{k}" for k in range(100))
     docs = corpus([(5, text), (3, text + " more"), (9, "else"), (10, None), (11, None)])
@@ -101,8 +113,6 @@ def test_repeats_equal_brute_force(corpus, stored_texts):
 
 
 def test_merged_runs_are_sorted_and_know_shared_prefixes():
-    import numpy as np
-
     choose = np.random.default_rng(2)
     runs = [np.unique(choose.integers(0, 3, (n, _KEY), dtype=np.uint8) * (np.arange(_KEY) < 6), axis=0) for n in (9, 1, 30, 17, 4)]
     merged = [(key, shared) for key, _, shared in merge_runs([front_code(r.astype(np.uint8)) for r in runs])]

@@ -22,6 +22,7 @@ union. Every link is found, without comparing all documents or all copies:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,6 @@ from revisa.llm.graph import components
 
 #: Ids that are sent to every task, at most, to pick documents; more are joined by shuffle.
 MOST_BROADCAST_IDS = 1_000_000
-MOST_REMEMBERED = 500_000
 #: Shingles are counted in 2 ** COUNTER_BITS counters; more tell rare from frequent in larger corpora.
 COUNTER_BITS = 18
 #: A set's sketch has 64 times as many bits; more tell longer texts apart.
@@ -48,27 +48,40 @@ _HASH_BITS = 56
 _HASH = (1 << _HASH_BITS) - 1
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered while a worker reads texts."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > MOST_REMEMBERED:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(32))) * _MIX
     return values ^ (values >> np.uint64(29))
 
 
-def _shingles(text: bytes, words: int, hashes: WordHashes) -> np.ndarray:
-    """64-bit hashes of the shingles of ``text``, in its order; all of a shorter text is one."""
-    found = text.lower().split()
-    if not found:
+_BYTES = np.arange(256, dtype=np.uint8)
+_IN_WORD = (_BYTES != 32) & ((_BYTES < 9) | (_BYTES > 13))
+_BYTE_VALUES = _mixed(_mixed(_BYTES.astype(np.uint64) + np.uint64(1)))
+
+
+@lru_cache(4)
+def _powers(bits: int) -> np.ndarray:
+    return np.cumprod(np.full(1 << bits, _MIX))
+
+
+def _word_hashes(text: bytes) -> np.ndarray:
+    """64-bit hashes of the words of ``text``: each byte's value times a power for its place in the word."""
+    data = np.frombuffer(text.lower(), np.uint8)
+    inside = _IN_WORD[data]
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    lengths = edges[1::2] - edges[::2]
+    if not len(lengths):
         return np.zeros(0, np.uint64)
-    values = np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
+    starts = np.cumsum(lengths) - lengths
+    places = np.arange(lengths.sum()) - np.repeat(starts, lengths)
+    values = _BYTE_VALUES[data[inside]] * _powers(int(lengths.max()).bit_length())[places]
+    return _mixed(np.add.reduceat(values, starts))
+
+
+def _shingles(text: bytes, words: int) -> np.ndarray:
+    """64-bit hashes of the shingles of ``text``, in its order; all of a shorter text is one."""
+    values = _word_hashes(text)
+    if not len(values):
+        return values
     words = min(words, len(values))
     shingles = np.full(len(values) - words + 1, words, np.uint64)
     for k in range(words):
@@ -87,9 +100,9 @@ def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = WordHashes(), np.zeros(1 << COUNTER_BITS, np.int64)
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
-            found = [_shingles(text, words, hashes) for text in _texts(batch)]
+            found = [_shingles(text, words) for text in _texts(batch)]
             counts += np.bincount(_counter(np.concatenate([*found, np.zeros(0, np.uint64)])), minlength=len(counts))
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "n"])
@@ -101,9 +114,9 @@ def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
     return frequencies
 
 
-def shingle_set(text: bytes, words: int, hashes: WordHashes, frequencies: np.ndarray) -> np.ndarray:
+def shingle_set(text: bytes, words: int, frequencies: np.ndarray) -> np.ndarray:
     """The distinct shingles of ``text``, rare ones first: the frequency in the high bits, then the hash."""
-    shingles = _shingles(text, words, hashes)
+    shingles = _shingles(text, words)
     ranks = frequencies[_counter(shingles)].astype(np.int64) << _HASH_BITS
     return np.unique(ranks | (shingles.view(np.int64) & _HASH))
 
@@ -153,7 +166,8 @@ def combinations(shingles: np.ndarray, percent: int) -> np.ndarray:
         differences = 2 * (ends[k + 1] - 1) * (100 - percent) // (100 + percent)
         parts = differences + differences // 2 + 1
         part = ((shingles & _HASH) >> 17) % parts
-        order = np.argsort(part, kind="stable")
+        # Small integers are sorted by their digits.
+        order = np.argsort(part.astype(np.uint16) if parts <= 1 << 16 else part, kind="stable")
         present, starts = np.unique(part[order], return_index=True)
         sums = np.add.reduceat(_mixed(shingles.view(np.uint64)[order]), starts)
         hashed = _mixed(sums + _mixed((present + (k << 32)).astype(np.uint64))).view(np.int64) & _HASH
@@ -184,9 +198,8 @@ def _whole_sets(docs: DataFrame, ids: DataFrame, words: int, frequencies: np.nda
     """``id`` and ``shingles`` of the documents whose id is among ``ids``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            found = [shingle_set(text, words, hashes, frequencies) for text in _texts(batch)]
+            found = [shingle_set(text, words, frequencies) for text in _texts(batch)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(found)], names=["id", "shingles"])
 
     picked = _pick(docs, ids).select("doc_id", "text")
@@ -253,9 +266,8 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     python_workers(docs.sparkSession)
 
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            found = [shingle_set(text, words, hashes, frequencies) for text in _texts(batch)]
+            found = [shingle_set(text, words, frequencies) for text in _texts(batch)]
             columns = [
                 batch.column("doc_id"),
                 pa.array([len(s) for s in found], pa.int64()),
@@ -266,9 +278,8 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["doc_id", "size", "digest", "first", *_SKETCH[1:]])
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            found = [combinations(shingle_set(text, words, hashes, frequencies), percent) for text in _texts(batch)]
+            found = [combinations(shingle_set(text, words, frequencies), percent) for text in _texts(batch)]
             ids = np.repeat(batch.column("doc_id").to_numpy(), [len(s) for s in found])
             signatures = np.concatenate([*found, np.zeros(0, np.int64)])
             yield pa.RecordBatch.from_arrays([pa.array(signatures), pa.array(ids, pa.int64())], names=["signature", "id"])

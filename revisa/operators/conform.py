@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revisa.functions import trim_ws
-from revisa.profile import DEFAULT_PROFILE, HEADER_OBSERVACAO_SG, HEADER_PARECER_SG, Profile
+from revisa.profile import DEFAULT_PROFILE, HEADER_OBSERVACAO_SG, HEADER_PARECER_SG, KIND_REQUESTS, Profile
 
 
 def normalize_header_col(c):
@@ -52,7 +52,7 @@ def conform_columns(headers: DataFrame, profile: Profile = DEFAULT_PROFILE) -> D
     )
     matched = cells.join(F.broadcast(_alias_table(spark, profile)), ["kind", "normalized"], "left")
     # Aliases of different targets are disjoint, so the first cell matching a target takes it.
-    first_of_target = Window.partitionBy("source_file", "target").orderBy("position")
+    first_of_target = Window.partitionBy("source_file", "kind", "target").orderBy("position")
     taken = F.when(F.col("target").isNotNull() & (F.row_number().over(first_of_target) == 1), F.col("target"))
     resolved = matched.withColumn("renamed", taken)
     base = F.coalesce(F.col("renamed"), F.col("header"))
@@ -87,12 +87,12 @@ def require_columns(headers: DataFrame, profile: Profile = DEFAULT_PROFILE) -> D
     """One row per (sheet, required column) that the sheet lacks after conformance."""
     spark = headers.sparkSession
     conformed = conform_columns(headers, profile).select(
-        "source_file", F.col("output_name").alias("missing_column")
+        "source_file", "kind", F.col("output_name").alias("missing_column")
     )
     needed = headers.select("source_file", "kind").join(
         F.broadcast(_required_table(spark, profile)), "kind"
     )
-    return needed.join(conformed, ["source_file", "missing_column"], "left_anti").select(
+    return needed.join(conformed, ["source_file", "kind", "missing_column"], "left_anti").select(
         "source_file", "kind", "missing_column", "contract_position"
     )
 
@@ -105,13 +105,13 @@ def header_layouts(headers: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Da
             F.sort_array(F.collect_list(F.struct("position", "output_name"))), lambda s: s["output_name"]
         ).alias("layout")
     )
-    gaps = require_columns(headers, profile).select("source_file").distinct().withColumn("_gap", F.lit(True))
+    gaps = require_columns(headers, profile).select("source_file", "kind").distinct().withColumn("_gap", F.lit(True))
     # Sheets with an empty header list have no cells; give them an empty layout.
     all_sheets = headers.select("source_file", "kind").join(layouts, ["source_file", "kind"], "left").select(
         "source_file", "kind", F.coalesce("layout", F.array().cast("array<string>")).alias("layout")
     )
     return (
-        all_sheets.join(gaps, "source_file", "left")
+        all_sheets.join(gaps, ["source_file", "kind"], "left")
         .groupBy("kind", "layout")
         .agg(
             F.count(F.lit(1)).alias("sheets"),
@@ -122,8 +122,8 @@ def header_layouts(headers: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Da
 
 
 def decision_column_flags(headers: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Per sheet, whether it carries the office's verdict and note columns."""
-    conformed = conform_columns(headers, profile)
+    """Per request sheet, whether it carries the office's verdict and note columns."""
+    conformed = conform_columns(headers.where(F.col("kind") == KIND_REQUESTS), profile)
     return conformed.groupBy("source_file").agg(
         F.bool_or(F.col("output_name") == F.lit(HEADER_PARECER_SG)).alias("has_parecer_sg"),
         F.bool_or(F.col("output_name") == F.lit(HEADER_OBSERVACAO_SG)).alias("has_observacao_sg"),
@@ -141,12 +141,12 @@ def validate_loaded_sheets(
 ) -> None:
     """Fail with one error naming every gap of the sheets that hold rows.
 
-    ``loaded_files`` has one column ``source_file`` (the sheets present in the data
-    tables). Only the gap rows reach the driver: at most six per sheet.
+    ``loaded_files`` has the columns ``source_file`` and ``kind`` (the sheets present in
+    the data tables; a history and a request sheet may have the same name). Only the gap rows reach the driver: at most six per sheet.
     """
     gaps = (
         require_columns(headers, profile)
-        .join(loaded_files.select("source_file").distinct(), "source_file", "left_semi")
+        .join(loaded_files.select("source_file", "kind").distinct(), ["source_file", "kind"], "left_semi")
         .orderBy("kind", "source_file", "contract_position")
         .collect()
     )

@@ -206,13 +206,14 @@ def approx_top_courses(requests: DataFrame, history: DataFrame, k: int = 5) -> D
 
 
 def approx_distinct_students(requests: DataFrame, history: DataFrame, lg_k: int = 14) -> DataFrame:
-    """HyperLogLog estimates of the two student counts (no shuffle of student numbers).
+    """HyperLogLog estimates of the two student counts.
 
     Each task builds a DataSketches HLL sketch of its student numbers and only the
-    sketches are merged. With ``lg_k = 14`` the relative standard error is about
+    sketches are merged. History is reduced to one row per student before it meets the
+    requests, so a number with very many past rows is no hot key. With ``lg_k = 14`` the relative standard error is about
     0.8%, and small counts are kept as exact coupon lists.
     """
-    usable = _usable(history).select("nusp").join(requests.select("nusp"), "nusp", "left_semi")
+    usable = _usable(history).select("nusp").distinct().join(request_weights(requests), "nusp", "left_semi")
     with_hist = usable.agg(F.hll_sketch_estimate(F.hll_sketch_agg("nusp", lg_k)))
     return requests.agg(
         F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("nusp", lg_k)), F.lit(0)).cast("bigint").alias("students"),
@@ -224,8 +225,7 @@ def approx_distinct_students(requests: DataFrame, history: DataFrame, lg_k: int
 
 def unweighted_kpis(requests: DataFrame, history: DataFrame) -> DataFrame:
     """History figures counting each past row once, for students with a current request."""
-    hist = _usable(history).join(requests.select("nusp"), "nusp", "left_semi")
-    per = _history_figures(hist, "nusp")
+    per = history_figures_per_student(history).join(request_weights(requests), "nusp", "left_semi")
     return per.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("history_rows"),
         F.count(F.lit(1)).alias("students_with_history"),

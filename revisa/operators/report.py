@@ -94,7 +94,9 @@ def prepare_inputs(
     a loaded sheet lacks a required column; nothing is prepared or written then, for
     either table.
     """
-    loaded = requests_raw.select("source_file").unionByName(history_raw.select("source_file"))
+    loaded = requests_raw.select("source_file", F.lit(P.KIND_REQUESTS).alias("kind")).unionByName(
+        history_raw.select("source_file", F.lit(P.KIND_HISTORY).alias("kind"))
+    )
     conform.validate_loaded_sheets(headers, loaded, profile)
     return PreparedInputs(
         requests_keyed=prepare.requests_with_keys(requests_raw),

@@ -16,7 +16,7 @@ from revisa import functions as fn
 from revisa.operators import conform, decisions, dossier, history, metrics, prepare, quality, report
 from revisa.operators.ordering import number_rows
 from revisa.plans.review import export_reports as write_reports
-from revisa.plans.review import manifest_table, report_timestamp, run_review_session
+from revisa.plans.review import MANIFEST_PREFIX, report_timestamp, run_review_session
 from revisa.session import new_run_dir
 from revisa.sources.decision_store import DecisionStore
 from revisa.sources.report_sink import read_workbooks, write_workbooks
@@ -459,31 +459,41 @@ def sink_xlsx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the prepared requests as sharded workbooks and return the rows read back.
 
     The workbooks hold no ``request_id``; it is restored from row order, which the
-    writer keeps equal to ``request_id`` order.
+    writer keeps equal to ``request_id`` order. A manifest of their paths and rows is
+    written beside them.
     """
     prepared = _prepared(spark, base_dir)[0].persist()
     columns = list(report.REPORT_HEADERS)
     header = [report.REPORT_HEADERS[c] for c in columns]
     widths = [r.width for r in report.column_widths(prepared).orderBy("position").collect()]
     folder = f"{new_run_dir(spark, 'sink_xlsx')}/workbooks"
-    write_workbooks(prepared, folder, "request_id", columns, header, widths)
+    manifest = write_workbooks(prepared, folder, "request_id", columns, header, widths)
+    manifest.coalesce(1).write.parquet(f"{folder.removesuffix('/workbooks')}/manifest")
     back = read_workbooks(spark, folder, header, columns, {"nusp": "bigint"})
     ids = number_rows(prepared.select("request_id"), [F.col("request_id")], "position")
     prepared.unpersist()
     return back.join(ids, "position").select(*report.REPORT_COLUMNS)
 
 
-def export_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write both report folders (one shared timestamp) and return the full report."""
-    out = new_run_dir(spark, "export_reports")
+def export_reports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write both report folders (one shared timestamp) and their manifest; return the full report.
+
+    They go to ``out_dir``, by default a new shared folder.
+    """
+    out = out_dir or new_run_dir(spark, "export_reports")
     return write_reports(_full_report(spark, base_dir), out, report_timestamp()).full_report
 
 
-def report_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write both report folders and list each workbook with its report, rows and timestamp."""
-    ts = report_timestamp()
-    result = write_reports(_full_report(spark, base_dir), new_run_dir(spark, "report_manifest"), ts)
-    return manifest_table(result, ts)
+def report_manifest(spark: SparkSession, base_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Each exported workbook with its report, rows and timestamp.
+
+    Lists the exports that :func:`export_reports` left in ``export_dir``; without one, a
+    new export is made first.
+    """
+    if export_dir is None:
+        export_dir = new_run_dir(spark, "report_manifest")
+        export_reports(spark, base_dir, export_dir)
+    return spark.read.parquet(f"{export_dir.rstrip('/')}/{MANIFEST_PREFIX}*")
 
 
 def review_session(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from revisa.sources.tables import ReviewTables
 
 FULL_REPORT_PREFIX = "relatorio_completo_pareceres_"
 NOT_REJECTED_PREFIX = "relatorio_nao_indeferidos_"
+MANIFEST_PREFIX = "manifesto_"
 TIMESTAMP_FORMAT = "%Y%m%d_%H%M"
 
 
@@ -40,7 +41,8 @@ def export_reports(full: DataFrame, out_dir: str, ts: str) -> ExportResult:
     """Write the full report and its not-rejected rows as workbook folders sharing ``ts``.
 
     ``full`` is the decided report (see :func:`revisa.operators.report.full_report`).
-    Both folders use the column widths measured over the full report.
+    Both folders use the column widths measured over the full report. A table beside
+    them lists every workbook with its rows (see :func:`manifest_table`).
     """
     full = full.persist()
     columns = list(report.REPORT_HEADERS)
@@ -53,7 +55,14 @@ def export_reports(full: DataFrame, out_dir: str, ts: str) -> ExportResult:
         write_workbooks(kept, kept_folder, "request_id", columns, header, widths)
     )
     full.unpersist()
-    return ExportResult(full, manifest, full_folder, kept_folder)
+    result = ExportResult(full, manifest, full_folder, kept_folder)
+    manifest_table(result, ts).coalesce(1).write.parquet(manifest_folder(out_dir, ts))
+    return result
+
+
+def manifest_folder(out_dir: str, ts: str) -> str:
+    """Where an export with timestamp ``ts`` keeps the table of its workbooks."""
+    return f"{out_dir.rstrip('/')}/{MANIFEST_PREFIX}{ts}"
 
 
 def manifest_table(result: ExportResult, ts: str) -> DataFrame:

@@ -47,10 +47,16 @@ def build_session(master: str | None = None, app_name: str = "revisa", extra: di
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, made locally only when none is set."""
+    """The session's shared checkpoint folder.
+
+    Where none is set, a local session gets a new temporary one; on a cluster that is an
+    error, because executors could not share it.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="revisa-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root

@@ -35,6 +35,13 @@ def test_export_reports_round_trip(spark):
     assert as_bag(result.full_report.collect()) == as_bag(full.collect())
 
 
+def test_manifest_of_an_earlier_export_is_read_from_its_folder(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="revisa-export-")
+    full = jobs.export_reports(spark, small_dir, out).count()
+    listed = jobs.report_manifest(spark, small_dir, out).where("report = 'relatorio_completo_pareceres'")
+    assert listed.agg(F.sum("rows")).first()[0] == full
+
+
 def test_report_manifest_counts_both_reports(spark, small_dir):
     manifest = jobs.report_manifest(spark, small_dir).collect()
     by_report = {}

@@ -75,3 +75,15 @@ def test_upload_validation_names_every_gap(spark):
     message = str(err.value)
     assert "nusp, parecer" in message and "plano_estudo" in message
     assert prepare.REQUEST_COLUMNS[0] == "request_id"
+
+
+def test_equal_names_in_both_folders_are_told_apart(spark):
+    root = Path(tempfile.mkdtemp(prefix="revisa-uploads-"))
+    (root / "hist").mkdir()
+    (root / "req").mkdir()
+    without_problem = [name for name in HISTORY_HEADER if name != "Problema"]
+    (root / "hist" / "2026.csv").write_bytes(_csv(without_problem, [("1", "A", "2020", "1", "Aprovado", "EA")]))
+    (root / "req" / "2026.csv").write_bytes(_csv(REQUEST_HEADER, [r[3:] for r in fixture.REQUEST_ROWS]))
+    up = load_uploads(spark, str(root / "hist"), str(root / "req"))
+    with pytest.raises(conform.MissingColumnsError, match="historico sheet 2026.csv: problema$"):
+        report.prepare_inputs(up.requests, up.history, up.headers)

@@ -70,7 +70,6 @@ NAMES = (
 
 #: Ways to state a licence, strongest first, with the confidence each deserves.
 STATEMENTS = (
-    ("spdx license identifier (?:{name})(?: v?[0-9]+(?: [0-9]+)*)?", 1.0),
     ("(?:is |are )?(?:re)?licensed under (?:the )?(?:terms of the )?(?:{name})(?: version)?(?: v?[0-9]+(?: [0-9]+)*)?", 0.95),
     ("(?:released|distributed|published|available) under (?:the )?(?:{name})(?: version)?(?: v?[0-9]+(?: [0-9]+)*)?", 0.95),
     ("under the terms of (?:the )?(?:{name})(?: version)?(?: v?[0-9]+(?: [0-9]+)*)?", 0.9),
@@ -79,6 +78,59 @@ STATEMENTS = (
     ("(?:{name})", 0.5),
 )
 
+#: Short names and SPDX identifiers, in lower-case words: label, a keyword that begins a word, pattern without version.
+IDENTIFIERS = (
+    ("agpl", "agpl", "agpl"),
+    ("lgpl", "lgpl", "lgpl"),
+    ("gpl", "gpl", "gpl"),
+    ("apache", "apache", "apache"),
+    ("mit", "mit", "mit(?: 0)?"),
+    ("bsd", "bsd", "bsd(?: [0-4] clause)?"),
+    ("bsd", "0bsd", "0bsd"),
+    ("isc", "isc", "isc"),
+    ("mpl", "mpl", "mpl"),
+    ("epl", "epl", "epl"),
+    ("cddl", "cddl", "cddl"),
+    ("cpl", "cpl", "cpl"),
+    ("eupl", "eupl", "eupl"),
+    ("artistic", "artistic", "artistic"),
+    ("zlib", "zlib", "zlib"),
+    ("boost", "bsl", "bsl"),
+    ("python", "psf", "psf"),
+    ("python", "python", "python"),
+    ("php", "php", "php"),
+    ("ofl", "ofl", "ofl"),
+    ("gfdl", "gfdl", "gfdl"),
+    ("odbl", "odbl", "odbl"),
+    ("odc-by", "odc", "odc by"),
+    ("unlicense", "unlicense", "unlicense"),
+    ("postgresql", "postgresql", "postgresql"),
+    ("openssl", "openssl", "openssl"),
+    ("cc0", "cc0", "cc0"),
+    ("cc-by-nc-nd", "cc", "cc by nc nd"),
+    ("cc-by-nc-sa", "cc", "cc by nc sa"),
+    ("cc-by-nc", "cc", "cc by nc"),
+    ("cc-by-nd", "cc", "cc by nd"),
+    ("cc-by-sa", "cc", "cc by sa"),
+    ("cc-by", "cc", "cc by"),
+)
+
+_VERSION = "(?: version)?(?: v?[0-9][0-9 ]{0,8})?(?: only| or later)?"
+_OTHER = f"(?:{'|'.join(name for _, _, name in IDENTIFIERS)}){_VERSION}(?: with [0-9a-z ]{{1,60}})? (?:or|and) "
+#: Up to three names before the one sought, as in ``MIT OR Apache-2.0``. Looking back allows no repeated groups.
+_OTHERS = f"(?:{_OTHER}(?:{_OTHER}(?:{_OTHER})?)?)?"
+_UNDER = "under (?:the )?(?:terms of (?:the )?)?(?:either )?"
+#: Words after which a short name alone states a licence, with the confidence.
+INTRODUCTIONS = (
+    ("spdx license identifier ", 1.0),
+    (f"(?:re)?licensed {_UNDER}", 0.95),
+    (f"(?:released|distributed|published|available) {_UNDER}", 0.9),
+)
+#: Names of programs too, which may stand after the last introduction without a licence being meant.
+PROGRAMS = ("apache", "php", "python", "postgresql", "openssl", "zlib", "artistic", "boost")
+#: Short names that mean a licence wherever its version follows.
+VERSIONED = ("apache", "mpl", "epl", "cddl", "eupl", "ofl", "gfdl", "odbl")
+
 #: Wording of licence texts that do not name themselves: label, keyword, pattern.
 WORDING = (
     ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy"),
@@ -91,9 +143,11 @@ WORDING = (
 
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]++"
-#: Every rule and base phrase needs one of these in the text, or the words "cc by".
-CUES = (
-    "licen", "spdx", "gpl", "clause", "cc0", "creative commons", "hereby", "permission", "redistribution", "warranty", "public domain", "reserved",
+#: Every rule and base phrase needs one of these in the text, or one of the phrases.
+CUES = ("licen", "spdx", "gpl", "clause", "cc0", "hereby", "permission", "redistribution", "warranty", "reserved")
+#: Patterns over words; in the text, anything but words may stand between them.
+CUE_PHRASES = (
+    "cc by", "creative commons", "public domain", "(?:released|distributed|published|available) under", f"(?:{'|'.join(VERSIONED)}) [0-9]",
 )
 _BASE, _OWN = 0, 1
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -101,11 +155,19 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def signature_rules() -> list[tuple[int, int, str, str, str, float]]:
     """All rules in order of priority: layer, priority, label, keyword, pattern, confidence."""
-    own = [
+    short = [
+        # The name is sought first, as looking back takes longer.
+        (label, keyword, f"(?={name} )(?<= {words}{_OTHERS})(?:{name}){_VERSION}", confidence)
+        for words, confidence in INTRODUCTIONS
+        for label, keyword, name in IDENTIFIERS
+        if words != INTRODUCTIONS[-1][0] or label not in PROGRAMS
+    ]
+    versioned = [(name, name, f"{name} [0-9] [0-9](?! [0-9])", 0.6) for name in VERSIONED]
+    own = short + [
         (label, keyword, statement.format(name=name), confidence)
         for statement, confidence in STATEMENTS
         for label, keyword, name in NAMES
-    ] + [(label, keyword, pattern, 0.9) for label, keyword, pattern in WORDING]
+    ] + versioned + [(label, keyword, pattern, 0.9) for label, keyword, pattern in WORDING]
     base = [(label, phrase, phrase, 1.0) for phrase, label in BASE_PHRASES.items()]
     return [
         (layer, priority, label, keyword, f" (?:{pattern})(?= )", confidence)
@@ -153,7 +215,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
     words = F.array_join(F.regexp_extract_all(F.translate("text", _UPPER, _LOWER), F.lit(_WORD), F.lit(0)), " ")
     # A column of its own, so that it is made once for all cues.
     texts = docs.select("doc_id", text.alias("text"), F.lower(text).alias("lower"))
-    is_cued = F.col("text").rlike(f"[cC][cC]{_BETWEEN}+[bB][yY]")
+    is_cued = F.col("lower").rlike("|".join(CUE_PHRASES).replace(" ", f"{_BETWEEN}+"))
     for cue in CUES:
         is_cued = is_cued | F.contains("lower", F.lit(cue))
     cued = texts.select(

@@ -78,6 +78,25 @@ def test_licences_of_small_texts(corpus):
     assert len(licences.signature_rules()) > 200
 
 
+def test_licences_by_short_names_and_over_line_breaks(corpus):
+    texts = {
+        "# SPDX-License-Identifier: MIT\nimport python and php": "mit",
+        "SPDX-License-Identifier: Apache-2.0": "apache",
+        "SPDX-License-Identifier: MPL-2.0": "mpl",
+        "// SPDX-License-Identifier: ISC": "isc",
+        "SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause OR MIT": "bsd,gpl,mit",
+        "This is licensed under MIT.": "mit",
+        "Released\nunder the ISC or MPL-2.0": "isc,mpl",
+        "Code: Apache-2.0": "apache",
+        "placed in the public-domain": "public-domain",
+        "dedicated to the public\n  domain": "public-domain",
+        "Creative\nCommons Attribution": "cc-by",
+        "available under the Python folder, mit Apache 2.0.63": "",
+    }
+    found = {r.doc_id: r.labels for r in licences.find_licences(corpus(list(texts))).collect()}
+    assert {text: found[n] for n, text in enumerate(texts)} == texts
+
+
 def test_credentials_learn_from_findings(corpus):
     # Keys made up for the test.
     choose = random.Random(5)

@@ -13,6 +13,9 @@ the same place, so only suffixes at anchors are compared, about one in forty.
 3. The receiving task merges the runs in a loser tree that knows how long a prefix each
    entry shares with the last winner, and compares only what follows.
 4. Suffixes that share a gram but differ elsewhere are compared string by string.
+
+A gram with very many anchors takes another way, so that no task receives them all: the
+strings around it are hashed where they stand, and the hashes are grouped by Spark.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +38,8 @@ GRAM = 24
 SLOT_BITS = 28
 #: Suffixes that a task sorts at once.
 RUN = 200_000
+#: Anchors of one gram from which on its strings are grouped by hash; below 2 ** 15.
+MOST_ALIKE = 30_000
 
 _BEFORE = LENGTH - GRAM  # bytes before an anchor that its strings may hold
 _KEY = LENGTH + _BEFORE + 2  # the suffix, what stands before it, and its range of strings
@@ -41,6 +47,7 @@ _SLOT_PARTS = 64
 _BYTES = np.random.default_rng(3).integers(0, 1 << 32, 256, dtype=np.uint32)
 _WIDE_BYTES = np.random.default_rng(4).integers(0, 1 << 63, 256, dtype=np.uint64)
 _FACTOR = 0x9E3779B97F4A7C15
+_OTHER_FACTOR = 0xC2B2AE3D27D4EB4F
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,18 +114,20 @@ def _seen_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(range(_SLOT_PARTS), pa.int32()), pa.array(parts)], names=["part", "slots"])
 
 
-def _repeated_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each part, a bitmap of the slots that came more than once."""
+def _repeated_slots(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """For each part, a bitmap of the slots that came more than once, and the slots that came ``most`` times."""
     size = (1 << SLOT_BITS) // _SLOT_PARTS
     times: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, packed in zip(batch.column("part").to_pylist(), batch.column("slots").to_pylist()):
             slots = np.cumsum(np.frombuffer(zlib.decompress(packed), np.uint32), dtype=np.uint32) % np.uint32(size)
-            seen = times.setdefault(part, np.zeros(size, np.uint8))
+            seen = times.setdefault(part, np.zeros(size, np.uint16))
             slots, counts = np.unique(slots, return_counts=True)
-            seen[slots] = np.minimum(seen[slots] + np.minimum(counts, 2), 2)
+            seen[slots] = np.minimum(seen[slots] + np.minimum(counts, most), most)
     for part, seen in times.items():
-        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(seen > 1).tobytes()])], names=["part", "bits"])
+        many = (np.flatnonzero(seen >= most) + part * size).astype(np.uint32)
+        columns = [pa.array([part], pa.int32()), pa.array([np.packbits(seen > 1).tobytes()]), pa.array([many.tobytes()])]
+        yield pa.RecordBatch.from_arrays(columns, names=["part", "bits", "many"])
 
 
 Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -229,19 +238,39 @@ def merge_runs(runs: list[tuple[bytes, bytes]]) -> Iterator[tuple[bytes, int, in
             node //= 2
 
 
-def compare_strings(keys: np.ndarray, ids: np.ndarray, at: np.ndarray) -> Spans:
-    """Spans of the strings around anchors that also start at an earlier anchor of ``keys``."""
-    order = np.lexsort((at, ids))
-    keys, ids, at = keys[order], ids[order], at[order]
+def _string_hashes(keys: np.ndarray, factor: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each distance before the anchors: the keys with a string that starts there, and its hash."""
     text = np.concatenate([keys[:, LENGTH:-2], keys[:, :LENGTH]], 1)
     sums = np.zeros((text.shape[1] + 1, len(keys)), np.uint64)
     for k in range(text.shape[1]):
-        sums[k + 1] = sums[k] * np.uint64(_FACTOR) + _WIDE_BYTES[text[:, k]]
-    power = np.uint64(pow(_FACTOR, LENGTH, 1 << 64))
-    repeated = np.zeros((len(keys), _BEFORE + 3), bool)
+        sums[k + 1] = sums[k] * np.uint64(factor) + _WIDE_BYTES[text[:, k]]
+    power = np.uint64(pow(factor, LENGTH, 1 << 64))
     for back in range(_BEFORE + 1):
         rows = np.flatnonzero((keys[:, -2] <= back) & (back <= keys[:, -1]))
-        values = sums[_BEFORE - back + LENGTH][rows] - sums[_BEFORE - back][rows] * power
+        yield rows, sums[_BEFORE - back + LENGTH][rows] - sums[_BEFORE - back][rows] * power
+
+
+def first_strings(keys: np.ndarray, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Two hashes, document and start of each different string around anchors, where it comes first."""
+    order = np.lexsort((at, ids))
+    keys, ids, at = keys[order], ids[order], at[order]
+    found = []
+    for back, ((rows, low), (_, high)) in enumerate(zip(_string_hashes(keys, _FACTOR), _string_hashes(keys, _OTHER_FACTOR))):
+        by_hash = np.lexsort((high, low))
+        low, high, rows = low[by_hash], high[by_hash], rows[by_hash]
+        fresh = np.ones(len(rows), bool)
+        fresh[1:] = (low[1:] != low[:-1]) | (high[1:] != high[:-1])
+        rows = rows[fresh]
+        found.append((low[fresh].view(np.int64), high[fresh].view(np.int64), ids[rows], at[rows] - back))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def compare_strings(keys: np.ndarray, ids: np.ndarray, at: np.ndarray) -> Spans:
+    """Spans of the strings around anchors that also start at an earlier anchor of ``keys``."""
+    order = np.lexsort((at, ids))
+    keys, ids, at = keys[order], ids[order], at[order]
+    repeated = np.zeros((len(keys), _BEFORE + 3), bool)
+    for back, (rows, values) in enumerate(_string_hashes(keys, _FACTOR)):
         by_value = np.argsort(values, kind="stable")
         again = np.flatnonzero(values[by_value][1:] == values[by_value][:-1]) + 1
         repeated[rows[by_value[again]], back + 1] = True
@@ -251,27 +280,45 @@ def compare_strings(keys: np.ndarray, ids: np.ndarray, at: np.ndarray) -> Spans:
     return ids[rows], at[rows] - behind + 1, at[rows] - least + LENGTH
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, most_alike: int = MOST_ALIKE) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of bytes in strings that also start earlier; spans may overlap."""
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     seen = docs.mapInArrow(_seen_slots, "part int, slots binary").repartition(_SLOT_PARTS, "part")
-    bits = {row.part: row.bits for row in seen.mapInArrow(_repeated_slots, "part int, bits binary").collect()}
+    slots = seen.mapInArrow(partial(_repeated_slots, most=most_alike), "part int, bits binary, many binary").collect()
+    bits = {row.part: row.bits for row in slots}
     empty = bytes((1 << SLOT_BITS) // _SLOT_PARTS // 8)
     # Broadcast: 2 ** SLOT_BITS bits.
     repeated = spark.sparkContext.broadcast(b"".join(bits.get(part, empty) for part in range(_SLOT_PARTS)))
 
+    many = np.sort(np.frombuffer(b"".join(row.many for row in slots), np.uint32))
+    crowded = spark.sparkContext.broadcast(many)
+
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = np.frombuffer(repeated.value, np.uint8)
         found: list[tuple[np.ndarray, ...]] = []
 
-        def run() -> pa.RecordBatch:
+        def run() -> Iterator[pa.RecordBatch]:
             keys, ids, at, slots = (np.concatenate(c) for c in zip(*found))
             found.clear()
             order, fresh = sorted_run(keys, ids, at)
             again, order = order[~fresh], order[fresh]
             near, far = keys[again, -2].astype(np.int64), keys[again, -1].astype(np.int64)
             spans = _span_batch([(ids[again], at[again] - far, at[again] - near + LENGTH)])
+            kinds = [pa.int32(), *[pa.binary()] * 4, *[pa.int64()] * 5]
+            names = ["part", "shared", "rests", "ids", "places", "doc_id", "start", "end", "low", "high"]
+            is_crowded = np.isin(slots[order], crowded.value)
+            hashed, order = order[is_crowded], order[~is_crowded]
+            for k in range(0, len(hashed), RUN // 10):
+                own = hashed[k : k + RUN // 10]
+                spans_of_own = compare_strings(keys[own], ids[own], at[own])
+                low, high, of, start = (pa.array(c, pa.int64()) for c in first_strings(keys[own], ids[own], at[own]))
+                nothing = [pa.nulls(len(low), kind) for kind in kinds[:5]]
+                columns = [*nothing, of, start, pa.nulls(len(low), pa.int64()), low, high]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+                columns = _span_batch([spans_of_own]).columns
+                nothing = [pa.nulls(len(columns[0]), kind) for kind in kinds]
+                yield pa.RecordBatch.from_arrays([*nothing[:5], *columns, *nothing[8:]], names=names)
             part = (slots[order] % np.uint64(parts)).astype(np.int64)
             rows = []
             for p in np.unique(part):
@@ -279,11 +326,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 shared, rests = front_code(keys[own])
                 rows.append((int(p), shared, zlib.compress(rests, 1), ids[own].tobytes(), at[own].tobytes()))
             nothing = [None] * len(rows)
-            columns = [[*c, *[None] * spans.num_rows] for c in zip(*rows)]
+            columns = [[*c, *[None] * spans.num_rows] for c in zip(*rows)] or [[None] * spans.num_rows] * 5
             columns += [[*nothing, *c.to_pylist()] for c in spans.columns]
-            kinds = [pa.int32(), *[pa.binary()] * 4, *[pa.int64()] * 3]
-            names = ["part", "shared", "rests", "ids", "places", "doc_id", "start", "end"]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+            columns += [[None] * len(columns[0])] * 2
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
         waiting = 0
         for batch in batches:
@@ -297,12 +343,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                         found.append((_contexts(data, at, near, far), np.full(len(at), doc_id, np.int64), at, slots[marked]))
                         waiting += len(at)
                 if waiting >= RUN:
-                    yield run()
+                    yield from run()
                     waiting = 0
         if found:
-            yield run()
+            yield from run()
 
-    kinds = "part int, shared binary, rests binary, ids binary, places binary, doc_id bigint, start bigint, end bigint"
+    kinds = "part int, shared binary, rests binary, ids binary, places binary, doc_id bigint, start bigint, end bigint, low bigint, high bigint"
     found = stored(docs.mapInArrow(runs, kinds), "suffix-runs")
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -315,7 +361,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     runs_only = found.where("part is not null").select("part", "shared", "rests", "ids", "places").repartition(parts, "part")
     spans = runs_only.mapInArrow(merged, "doc_id bigint, start bigint, end bigint")
-    return spans.union(found.where("part is null").select("doc_id", "start", "end"))
+    spans = spans.union(found.where("end is not null").select("doc_id", "start", "end"))
+    if not len(many):
+        return spans
+    # A run sends a string once for each RUN / 10 anchors at most, so even a very common one has few rows.
+    strings = found.where("low is not null").select("low", "high", F.struct("doc_id", "start").alias("place"))
+    first = strings.groupBy("low", "high").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = strings.join(first, ["low", "high"]).where("place != first")
+    return spans.union(later.select("place.doc_id", "place.start", F.col("place.start") + LENGTH))
 
 
 def _merge_part(rows: list[dict]) -> list[Spans]:
@@ -375,7 +428,7 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, most_alike: int = MOST_ALIKE) -> DataFrame:
     """Each row of ``docs`` without the bytes that repeat an earlier passage.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same
@@ -383,10 +436,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     remaining bytes, which may cut a character. Texts shorter than :data:`LENGTH` bytes
     stay whole, null counts as empty, and rows without an id stay whole and are no
     one's original. Rows with the same ``doc_id`` count as one document.
+    Grams with ``most_alike`` anchors or more have their strings grouped by hash.
     """
     python_workers(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    spans = repeated_spans(docs.where("doc_id is not null"))
+    spans = repeated_spans(docs.where("doc_id is not null"), most_alike)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     kinds = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
     return docs.join(spans, "doc_id", "left").mapInArrow(_without, kinds)

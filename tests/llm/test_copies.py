@@ -7,12 +7,13 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from revisa.llm import near_copies
 from revisa.llm.exact_copies import drop_exact_copies, group_exact_copies
 from revisa.llm.graph import components
 from revisa.llm.near_copies import drop_near_copies, group_near_copies
-from revisa.llm.repeats import merge_runs, front_code, remove_repeats, _KEY
+from revisa.llm.repeats import MOST_ALIKE, merge_runs, front_code, remove_repeats, _KEY
 
 ODD = [None, "", " \t\n", "one", "One", "one two", "a" * 5000, "a" * 4000, "é" * 300, "x y " * 700]
 
@@ -95,8 +96,13 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{k: 0 for k in range(61)}, 100: 100, 101: 100}
 
 
-def test_repeats_equal_brute_force(corpus, stored_texts):
+@pytest.mark.parametrize("most_alike", [MOST_ALIKE, 4])
+def test_repeats_equal_brute_force(corpus, stored_texts, most_alike):
     texts = [*stored_texts[:60], *((5000 + k, t) for k, t in enumerate(ODD)), (6000, "a" * 99), (6001, "ab" * 150)]
+    # One phrase with different surroundings, a few of them shared.
+    choose = random.Random(4)
+    around = ["".join(choose.choices("abcdefgh ", k=90)) for _ in range(12)]
+    texts += [(7000 + k, choose.choice(around) + "a phrase that very many documents share" + choose.choice(around)) for k in range(60)]
     seen, expected = set(), {}
     for i, text in sorted(texts):
         data = (text or "").encode()
@@ -108,7 +114,7 @@ def test_repeats_equal_brute_force(corpus, stored_texts):
         kept = bytes(b for b, g in zip(data, gone) if not g)
         runs = sum(1 for k, g in enumerate(gone) if g and not (k and gone[k - 1]))
         expected[i] = (len(data), sum(gone), runs, kept)
-    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(corpus(texts)).collect()}
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(corpus(texts), most_alike).collect()}
     assert found == expected
 
 

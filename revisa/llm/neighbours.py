@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revisa.llm.corpus import python_workers, read_table, stored
@@ -29,6 +29,9 @@ MOST_SAMPLED = 20_000
 #: compared with its queries by one matrix product, so many small leaves cost more.
 LEAF = 2048
 BLOCK = 8192
+#: Queries of a leaf that one task receives, about, and those compared by one matrix product.
+ASKED = 8192
+SLICE = 512
 BRANCHES = 8
 #: Share of the sample's true neighbours that the visited leaves must hold.
 RECALL = 0.96
@@ -127,26 +130,36 @@ def _nearest(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFra
     found: list[tuple[np.ndarray, ...]] = []
     if len(queries) and len(vectors):
         ids, own = vectors.vec_id.to_numpy(), np.stack(vectors.vector).astype(float)
-        asked = np.stack(queries.vector).astype(float)
-        rough = _unit(asked) @ _unit(own).T
-        last = np.partition(rough, -min(k, len(own)), axis=1)[:, -min(k, len(own))]
-        for query, of, row, least in zip(queries["query"], asked, rough, last):
-            # Near ties are measured again, so that equal vectors tie exactly.
-            close = np.flatnonzero(row >= least - 1e-9)
-            scores = cosines(of, own[close])
-            best = np.lexsort((ids[close], -scores))[:k]
-            found.append((np.full(len(best), query), ids[close][best], scores[best]))
+        units = _unit(own).T
+        for begin in range(0, len(queries), SLICE):
+            some = queries.iloc[begin : begin + SLICE]
+            asked = np.stack(some.vector).astype(float)
+            rough = _unit(asked) @ units
+            last = np.partition(rough, -min(k, len(own)), axis=1)[:, -min(k, len(own))]
+            for query, of, row, least in zip(some["query"], asked, rough, last):
+                # Near ties are measured again, so that equal vectors tie exactly.
+                close = np.flatnonzero(row >= least - 1e-9)
+                scores = cosines(of, own[close])
+                best = np.lexsort((ids[close], -scores))[:k]
+                found.append((np.full(len(best), query), ids[close][best], scores[best]))
     columns = [np.concatenate(c) for c in zip(*found)] or [[], [], []]
     return pd.DataFrame(dict(zip(("query", "vec_id", "score"), columns)))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
+def _dealt(sizes: dict[int, int], most: int) -> Column:
+    """Into how many groups of about ``most`` rows each leaf is dealt."""
+    groups = F.create_map(*(F.lit(x) for leaf, n in sizes.items() for x in (leaf, -(-n // most))))
+    return F.coalesce(groups[F.col("leaf")], F.lit(0)) if sizes else F.lit(0)
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, most_asked: int = ASKED) -> DataFrame:
     """The ``k`` nearest of ``vectors`` (``vec_id``, ``embedding``) to each of ``queries``.
 
     ``queries`` has the same columns; a query is no neighbour of its own id. Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine. Vectors that are
     null or zero, that hold null or non-finite components or that differ in length from
-    most take no part. Rows without an id take no part either.
+    most take no part. Rows without an id take no part either. A task compares about
+    ``most_asked`` queries with a block of a leaf.
     """
     spark = vectors.sparkSession
     python_workers(spark)
@@ -182,21 +195,28 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for query, vector in zip(batch["query"], batch.vector):
+            found = []
+            for vector in batch.vector:
                 leaves = sent.value.visited(_unit(vector[None])[0], sizes, k + 1)
-                bins = [(leaf, block) for leaf in leaves for block in range(-(-sizes.get(leaf, 0) // BLOCK))]
-                rows = pd.DataFrame(bins, columns=["leaf", "block"])
-                yield rows.assign(query=query, vector=[vector] * len(rows))
+                found.append([leaf for leaf in leaves if leaf in sizes])
+            yield batch.assign(leaves=found)
 
     asked = stored(usable(queries), "queries")
     # Equal queries are searched once, under the smallest of their ids.
     leaders = asked.withColumn("n", F.row_number().over(order)).where("n = 1").select("same", F.col("vec_id").alias("query"), "vector")
-    walked = leaders.select("query", "vector").mapInPandas(walk, "leaf int, block int, query bigint, vector array<double>")
-    blocks = F.create_map(*(F.lit(x) for leaf, n in sizes.items() for x in (leaf, -(-n // BLOCK))))
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks[F.col("leaf")]).cast("int"))
+    walked = leaders.select("query", "vector").mapInPandas(walk, "query bigint, vector array<double>, leaves array<int>")
+    walked = stored(walked, "visits")
+    visits = {row.leaf: row["count"] for row in walked.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().collect()}
+    # Every group of a leaf's queries meets every block of its vectors.
+    blocks, groups = _dealt(sizes, BLOCK), _dealt(visits, most_asked)
+    walked = walked.select("query", "vector", F.explode("leaves").alias("leaf"))
+    walked = walked.withColumn("asked", F.pmod(F.xxhash64("query"), groups).cast("int"))
+    walked = walked.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks).cast("int")).withColumn("groups", groups)
+    placed = placed.where("groups > 0").withColumn("asked", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).drop("groups")
     found = (
-        walked.groupBy("leaf", "block")
-        .cogroup(placed.groupBy("leaf", "block"))
+        walked.groupBy("leaf", "block", "asked")
+        .cogroup(placed.groupBy("leaf", "block", "asked"))
         .applyInPandas(lambda q, v: _nearest(q, v, k + 1), "query bigint, vec_id bigint, score double")
     )
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")

@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from revisa.llm.mixing import mix_sources, poisson_steps
-from revisa.llm.neighbours import cosines, nearest_neighbours
+from revisa.llm.neighbours import SLICE, _nearest, cosines, nearest_neighbours
 
 
 def test_poisson_steps(spark):
@@ -56,6 +57,20 @@ def test_neighbours_reach_their_recall(spark):
     assert hits >= 0.9 * 5 * 60
 
 
+def test_queries_of_a_leaf_are_dealt_into_groups_and_slices(spark, monkeypatch):
+    points = np.random.default_rng(2).normal(size=(1500, 8))
+    vectors = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    queries = vectors.where("vec_id % 5 = 0")
+    whole, dealt = (nearest_neighbours(vectors, queries, 5, most).orderBy("query_id", "rank").collect() for most in (10**6, 20))
+    assert whole == dealt and len(whole) == 5 * 300
+    frames = pd.DataFrame({"query": range(1200), "vector": list(points[:1200])}), pd.DataFrame({"vec_id": range(1500), "vector": list(points)})
+    sizes = []
+    partition = np.partition
+    monkeypatch.setattr(np, "partition", lambda rough, *a, **b: sizes.append(len(rough)) or partition(rough, *a, **b))
+    found = _nearest(*frames, 1)
+    assert found.vec_id.tolist() == list(range(1200)) and max(sizes) <= SLICE
+
+
 def test_fewer_vectors_than_asked_for(spark):
     vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0])], "vec_id bigint, embedding array<float>")
     assert [(r.query_id, r.rank, r.vec_id) for r in nearest_neighbours(vectors, vectors.where("vec_id = 0")).collect()] == [(0, 1, 1)]

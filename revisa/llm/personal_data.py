@@ -35,6 +35,19 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _URL = re.compile(r"[^\s\"'<>]+")
 _ACCOUNT = re.compile(r"(?: ?(?:number|no\.?|nr\.?))?[ :#=]{1,3}([A-Z]{0,4}[0-9][A-Za-z0-9-]{4,32}[A-Za-z0-9])")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9])+")
+#: Length of an account number (IBAN) without spaces, by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+_CAPITALS = {capital: capital + 32 for capital in range(65, 91)}
 _NOT_DIGIT = re.compile(r"[^0-9]")
 
 SCHEMA = (
@@ -44,6 +57,7 @@ SCHEMA = (
 
 
 def _anchors() -> ahocorasick.Automaton:
+    """Finds anchors in text whose capitals are lowered."""
     automaton = ahocorasick.Automaton()
     for digit in "0123456789":
         automaton.add_word(digit, ("digit", 1))
@@ -52,8 +66,7 @@ def _anchors() -> ahocorasick.Automaton:
     for scheme in SCHEMES:
         automaton.add_word(scheme, ("url", len(scheme)))
     for cue in ACCOUNT_CUES:
-        for written in {cue, cue.upper(), cue.capitalize()}:
-            automaton.add_word(written, ("account", len(written)))
+        automaton.add_word(cue, ("account", len(cue)))
     automaton.make_automaton()
     return automaton
 
@@ -67,6 +80,27 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _lowered(text: str) -> str:
+    """``text`` with small letters, each at its old place."""
+    lowered = text.lower()
+    return lowered if len(lowered) == len(text) else text.translate(_CAPITALS)
+
+
+def _iban_end(text: str, at: int) -> int:
+    """Where the IBAN that starts at ``at`` ends, written in groups or not; 0 if none does."""
+    length = IBAN_LENGTHS.get(text[at : at + 2])
+    if not length or text[at - 1 : at].isalnum() or not (found := _IBAN.match(text, at, at + 2 * length)):
+        return 0
+    end = at
+    for _ in range(length):
+        end += text[end : end + 1] == " "
+        end += 1
+    number = text[at:end].replace(" ", "")
+    if end > found.end() or text[end : end + 1].isalnum():
+        return 0
+    return end if int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1 else 0
+
+
 def _is_octet(part: str) -> bool:
     digits = part.lstrip("0")
     return len(digits) <= 3 and int(digits or 0) <= 255
@@ -88,9 +122,11 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, i
     """(start, kind's place in :data:`KINDS`, end) of every span, sorted."""
     spans: list[tuple[int, int, int]] = []
     email_end = digits_end = ip_end = url_end = 0
-    for last, (anchor, length) in automaton.iter(text):
+    for last, (anchor, length) in automaton.iter(_lowered(text)):
         at = last - length + 1
         if anchor == "digit":
+            if at > 1 and text[at - 2 : at] in IBAN_LENGTHS and (end := _iban_end(text, at - 2)):
+                spans.append((at - 2, 5, end))
             # The first digit of a run: later digits of a match lie before its end.
             if at >= digits_end and (found := _CARD.match(text, at)):
                 digits_end = found.end()
@@ -120,7 +156,7 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, i
                 url_end = last + 1 + len(found[0].rstrip(".,;:!?)]}"))
                 if url_end > last + 1:
                     spans.append((at, 4, url_end))
-        elif found := _ACCOUNT.match(text, last + 1):
+        elif (found := _ACCOUNT.match(text, last + 1)) and not _iban_end(text, found.start(1)):
             spans.append((found.start(1), 5, found.end(1)))
     return sorted(set(spans))
 

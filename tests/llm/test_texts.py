@@ -61,6 +61,26 @@ def test_personal_data_equals_the_patterns(corpus, stored_texts):
     assert (row.n_url, row.n_account, row.spans) == (1, 1, "url:4:29,account:43:52")
 
 
+def test_accounts_in_usual_spellings(corpus):
+    # Identifiers made up for the test, or printed in the IBAN standard as examples.
+    texts = {
+        "Customer ID: 12-345678": ["12-345678"],
+        "my Tax ID: AB1234567.": ["AB1234567"],
+        "İ Tax Id: AB1234567": ["AB1234567"],
+        "IBAN DE89 3704 0044 0532 0130 00 BIC": ["DE89 3704 0044 0532 0130 00"],
+        "IBAN: GB82 WEST 1234 5698 7654 32": ["GB82 WEST 1234 5698 7654 32"],
+        "pay to DE89370400440532013000": ["DE89370400440532013000"],
+        "pay to DE88 3704 0044 0532 0130 00": [],
+        "HTTPS://example.com/a": ["HTTPS://example.com/a"],
+    }
+    found = {}
+    for row in find_personal_data(corpus(list(texts))).collect():
+        text = list(texts)[row.doc_id]
+        spans = [span.split(":") for span in row.spans.split(",") if span]
+        found[text] = [text[int(start) : int(end)] for kind, start, end in spans if kind in ("account", "url")]
+    assert found == texts
+
+
 def test_licences_of_small_texts(corpus):
     texts = [
         "Licensed under the GNU General Public License, version 3.",

@@ -1,8 +1,8 @@
 """Toxicity of whole texts by two Kneser-Ney character models, toxic and ordinary.
 
 Each model gives the probability of a letter after the letters before it in its word.
-Both take what they have not seen from one distribution, counted over the whole
-corpus, so a rare inflection of an abusive word still scores by the stem it shares
+Both take what they have not seen from one distribution: in how many different contexts
+of the whole corpus a letter follows the two before it. So a rare inflection of an abusive word still scores by the stem it shares
 with known ones, and ordinary rare words cancel out.
 
 The log-likelihoods of the two models are compared for each word and normalised by
@@ -28,8 +28,6 @@ from revisa.llm.corpus import python_workers, read_table, text_or_empty
 ORDER = 6
 #: Labelled documents of each class that the models learn from, at most.
 MOST_LABELLED = 10_000
-#: Letter sequences in the models, at most; the most frequent stay.
-MOST_SEQUENCES = 1_000_000
 DISCOUNT = 0.75
 #: Consecutive words in a stretch.
 STRETCHES = (1, 8)
@@ -73,23 +71,21 @@ def _sequence_counts(words: Counter[str]) -> tuple[np.ndarray, np.ndarray]:
     return sequences, np.bincount(of, counts, len(sequences)).astype(np.int64)
 
 
-def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(_CODES**_SHARED_ORDER, np.int64)
-    words: Counter[str] = Counter()
+def _seen_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different letter sequences of all texts; some come more than once."""
+    words: set[str] = set()
 
-    def add() -> None:
-        sequences, counts = _sequence_counts(words)
-        np.add.at(totals, sequences % len(totals), counts)
+    def seen() -> pa.RecordBatch:
+        sequences = np.unique(letter_sequences(list(words))[0])
         words.clear()
+        return pa.RecordBatch.from_arrays([pa.array(sequences, pa.int64())], names=["sequence"])
 
     for batch in batches:
         for text in batch.column("text").to_pylist():
-            words.update(set(words_of(text)))
+            words.update(words_of(text))
             if len(words) > MOST_REMEMBERED:
-                add()
-    add()
-    seen = np.flatnonzero(totals)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], names=["sequence", "n"])
+                yield seen()
+    yield seen()
 
 
 def _count_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,8 +194,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     spark = docs.sparkSession
     python_workers(spark)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    rows = texts.select("text").mapInArrow(_count_shared, "sequence bigint, n bigint")
-    rows = rows.groupBy("sequence").agg(F.sum("n").alias("n")).toPandas()
+    contexts = texts.select("text").mapInArrow(_seen_sequences, "sequence bigint").distinct()
+    rows = contexts.groupBy((F.col("sequence") % _CODES**_SHARED_ORDER).alias("sequence")).agg(F.count("*").alias("n")).toPandas()
     shared = np.full(_CODES**_SHARED_ORDER, 0.5)
     shared[rows.sequence] += rows.n
     shared = (shared.reshape(-1, _CODES) / shared.reshape(-1, _CODES).sum(1, keepdims=True)).ravel()
@@ -212,8 +208,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         .mapInArrow(_count_labelled, "sequence bigint, ordinary bigint, toxic bigint")
         .groupBy("sequence")
         .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-        .orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "sequence")
-        .limit(MOST_SEQUENCES)
         .toPandas()
     )
     model = ToxicityModel(*(counted[c].to_numpy() for c in ("sequence", "ordinary", "toxic")), shared)

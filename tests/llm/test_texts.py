@@ -150,6 +150,17 @@ def test_toxicity_on_held_out_documents(spark, corpus):
     assert scores[600] == scores[601] < 0.5
 
 
+def test_toxicity_counts_a_context_once_however_common(corpus, spark):
+    # An invented slur stands for abusive words.
+    choose = random.Random(8)
+    plain = ["river", "house", "walking", "green", "table", "letters", "morning"]
+    texts = [" ".join(choose.choices(plain, k=12) + ["grobnik"] * (k % 3 == 0)) for k in range(300)]
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(300)], "doc_id bigint, toxic int")
+    models = [fit_toxicity(corpus(texts + ["grobnik river"] * more), labels) for more in (1, 400)]
+    asked = ["grobnov", "grobnik", "rivers and tables", "unheard"]
+    assert list(models[0].scores(asked)) == pytest.approx(list(models[1].scores(asked)), abs=1e-9)
+
+
 def test_toxicity_without_labels(spark, corpus):
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
     docs = corpus(["some text", None])

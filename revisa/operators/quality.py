@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revisa import profile as P
@@ -201,46 +201,44 @@ def decision_turnaround(events: DataFrame) -> DataFrame:
     return per_request.select("request_id", "actions", "status_changes", hours.alias("hours_to_latest_status"))
 
 
-# Inference rules for extra sheet columns.
-_INT_PATTERN = r"^[+-]?[0-9]+$"
-_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Inference rules for extra sheet columns; \z is the very end, $ also matches before a last line break.
+_INT_PATTERN = r"^[+-]?[0-9]+\z"
+_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def _type_of_cells(cell: Column) -> Column:
+    """The type that all values of a column read as, as an aggregate.
+
+    ``bigint``, ``double``, ``boolean`` or ``string``, by the first rule that every cell passes
+    which is not null or a null token; a column without values is ``double``.
+    """
+    v = null_tokens(cell.cast("string"))
+    return (
+        F.when(F.count(v) == 0, F.lit("double"))
+        .when(F.bool_and(v.isNull() | (v.rlike(_INT_PATTERN) & v.try_cast("bigint").isNotNull())), F.lit("bigint"))
+        .when(F.bool_and(v.isNull() | v.rlike(_DECIMAL_PATTERN)), F.lit("double"))
+        .when(F.bool_and(v.isNull() | v.isin("True", "False")), F.lit("boolean"))
+        .otherwise(F.lit("string"))
+    )
+
+
+def inferred_types(table: DataFrame, columns: tuple[str, ...]) -> dict[str, str]:
+    """The type of each of ``columns``, found in one pass over ``table``."""
+    if not columns:
+        return {}
+    found = table.agg(*[_type_of_cells(F.col(f"`{c}`")).alias(f"_{i}") for i, c in enumerate(columns)]).first()
+    return dict(zip(columns, found))
 
 
 def infer_types(table: DataFrame, table_name: str, text_columns: tuple[str, ...], skip: tuple[str, ...]) -> DataFrame:
     """Inferred type of every column of ``table`` after null tokens are removed.
 
-    ``text_columns`` stay ``string``; ``skip`` columns are not reported. The others
-    are ``bigint``, ``double``, ``boolean`` or ``string`` by the first rule every
-    non-null cell passes; a column with no value is ``double``. One aggregate pass.
+    ``text_columns`` stay ``string``; ``skip`` columns are not reported. One aggregate pass.
     """
-    candidates = [c for c in table.columns if c not in skip and c not in text_columns]
-    checks = []
-    for c in candidates:
-        v = null_tokens(F.col(c).cast("string"))
-        checks += [
-            F.count(v).alias(f"{c}__n"),
-            F.bool_and(v.isNull() | (v.rlike(_INT_PATTERN) & v.try_cast("bigint").isNotNull())).alias(f"{c}__int"),
-            F.bool_and(v.isNull() | v.rlike(_DECIMAL_PATTERN)).alias(f"{c}__dec"),
-            F.bool_and(v.isNull() | v.isin("True", "False")).alias(f"{c}__bool"),
-        ]
-    rows = [
-        F.struct(F.lit(c).alias("column_name"), F.lit("string").alias("inferred_type"))
-        for c in table.columns
-        if c in text_columns and c not in skip
-    ]
-    if candidates:
-        summary = table.agg(*checks)
-        for c in candidates:
-            kind = (
-                F.when(F.col(f"{c}__n") == 0, F.lit("double"))
-                .when(F.col(f"{c}__int"), F.lit("bigint"))
-                .when(F.col(f"{c}__dec"), F.lit("double"))
-                .when(F.col(f"{c}__bool"), F.lit("boolean"))
-                .otherwise(F.lit("string"))
-            )
-            rows.append(F.struct(F.lit(c).alias("column_name"), kind.alias("inferred_type")))
-    else:
-        summary = table.sparkSession.range(1)
+    reported = [c for c in table.columns if c not in skip]
+    types = [F.lit("string") if c in text_columns else _type_of_cells(F.col(f"`{c}`")) for c in reported]
+    summary = table.agg(F.count(F.lit(1)), *[t.alias(f"_{i}") for i, t in enumerate(types)])
+    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"_{i}").alias("inferred_type")) for i, c in enumerate(reported)]
     return summary.select(F.explode(F.array(*rows)).alias("r")).select(
         F.lit(table_name).alias("table_name"), "r.column_name", "r.inferred_type"
     )

@@ -48,10 +48,11 @@ _HISTORY_RENAMES = {
 }
 
 
-def requests_with_keys(raw: DataFrame) -> DataFrame:
+def requests_with_keys(raw: DataFrame, *kept: str) -> DataFrame:
     """Every raw request row with its cells token-nulled and its parsed key (null if invalid).
 
-    Keeps ``source_file``, ``line_no`` and the raw key so quality reports can reuse it.
+    Keeps ``source_file``, ``line_no`` and the raw key so quality reports can reuse it, and the
+    columns ``kept`` as they are.
     """
     keyed = with_clean_key(raw, "n_usp", "nusp")
     return keyed.select(
@@ -61,6 +62,7 @@ def requests_with_keys(raw: DataFrame) -> DataFrame:
         F.col("n_usp").alias("raw_key"),
         F.col("nusp"),
         *[null_tokens(F.col(src)).alias(dst) for src, dst in _REQUEST_RENAMES.items()],
+        *kept,
     )
 
 

@@ -104,20 +104,26 @@ def prepare_inputs(
     )
 
 
-def full_report(requests_with_source: DataFrame, headers: DataFrame, decided: DataFrame) -> DataFrame:
+def full_report(
+    requests_with_source: DataFrame,
+    headers: DataFrame,
+    decided: DataFrame,
+    profile: Profile = DEFAULT_PROFILE,
+    columns: tuple[str, ...] = REPORT_COLUMNS,
+) -> DataFrame:
     """Prepared requests with both decision columns ensured and decisions applied."""
-    flags = conform.decision_column_flags(headers)
+    flags = conform.decision_column_flags(headers, profile)
     ensured = decisions.ensure_decision_columns(requests_with_source, flags)
-    return decisions.apply_decisions(ensured, decided).select(*REPORT_COLUMNS)
+    return decisions.apply_decisions(ensured, decided).select(*columns)
 
 
-def column_widths(report: DataFrame) -> DataFrame:
+def column_widths(report: DataFrame, headers: dict[str, str] = REPORT_HEADERS) -> DataFrame:
     """Sheet width per exported column: min(max(longest cell, header) + 2, 50).
 
-    Lengths count code points; a null cell measures 3, ``nusp`` is measured as
-    decimal text. One aggregate pass over the report.
+    ``headers`` gives the columns and their headers in the sheet. Lengths count code points; a
+    null cell measures 3, ``nusp`` is measured as decimal text. One aggregate pass over the report.
     """
-    cols = list(REPORT_HEADERS)
+    cols = list(headers)
     longest = report.agg(
         *[
             F.max(F.coalesce(F.length(F.col(c).cast("string")), F.lit(P.NULL_CELL_WIDTH))).alias(c)
@@ -127,9 +133,9 @@ def column_widths(report: DataFrame) -> DataFrame:
     rows = [
         F.struct(
             F.lit(i + 1).alias("position"),
-            F.lit(REPORT_HEADERS[c]).alias("column_name"),
+            F.lit(headers[c]).alias("column_name"),
             F.least(
-                F.greatest(F.col(c), F.lit(len(REPORT_HEADERS[c]))) + 2, F.lit(P.MAX_COLUMN_WIDTH)
+                F.greatest(F.col(c), F.lit(len(headers[c]))) + 2, F.lit(P.MAX_COLUMN_WIDTH)
             ).cast("int").alias("width"),
         )
         for i, c in enumerate(cols)

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from revisa import functions as fn
 from revisa.operators import conform, decisions, dossier, history, metrics, prepare, quality, report
+from revisa.operators.backlog import review_backlog_by_day as backlog_by_day
 from revisa.operators.ordering import number_rows
+from revisa.operators.suggestions import suggest_student_numbers as suggest_numbers
 from revisa.plans.review import export_reports as write_reports
 from revisa.plans.review import MANIFEST_PREFIX, report_timestamp, run_review_session
 from revisa.session import new_run_dir
@@ -433,6 +435,16 @@ def daily_review_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.daily_review_activity(ReviewTables(spark, base_dir).events)
 
 
+def review_backlog_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """This term's requests in each decision status at the end of every review day."""
+    return backlog_by_day(_prepared(spark, base_dir)[0], ReviewTables(spark, base_dir).events)
+
+
+def suggest_student_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests with an unreadable student number and the number of their only namesake."""
+    return suggest_numbers(ReviewTables(spark, base_dir).requests)
+
+
 def decision_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every status that each request passed through, in order."""
     return quality.decision_history(ReviewTables(spark, base_dir).events)

@@ -659,6 +659,38 @@ FROM roster ro LEFT JOIN reqs USING (nusp) LEFT JOIN hv USING (nusp)
 )
 
 # Job name -> reference SQL.
+# Every request's status on every day, from the actions logged until then.
+BACKLOG_BY_DAY_SQL = _with(
+    f"""
+, logged AS (
+  SELECT DISTINCT seq, request_id, CAST(logged_at AT TIME ZONE 'UTC' AS DATE) AS day, action,
+         CASE WHEN value IN ({_STATUSES}) THEN value ELSE 'Pendente' END AS status
+  FROM review_events),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM logged),
+standing AS (
+  SELECT d.day, r.request_id, coalesce(arg_max(l.status, l.seq), 'Pendente') AS status
+  FROM days d CROSS JOIN req r
+  LEFT JOIN logged l ON l.request_id = r.request_id AND l.day <= d.day AND l.action = 'set_status'
+  GROUP BY ALL)
+SELECT d.day, s.status, count(t.request_id) AS requests
+FROM days d CROSS JOIN (SELECT unnest([{_STATUSES}]) AS status) s
+LEFT JOIN standing t ON t.day = d.day AND t.status = s.status
+GROUP BY ALL
+"""
+)
+_NAME_KEY = (
+    f"nullif(regexp_replace(regexp_replace(nfc_normalize(lower(nome_completo)), '^{_WS}+|{_WS}+$', '', 'g'), '{_WS}+', ' ', 'g'), '')"
+)
+SUGGESTED_NUMBERS_SQL = _with(
+    f"""
+SELECT b.request_id, b.raw_key, b.nome_completo AS nome, count(DISTINCT g.nusp) AS candidates,
+       CASE WHEN count(DISTINCT g.nusp) = 1 THEN min(g.nusp) END AS suggested_nusp
+FROM (SELECT *, {_NAME_KEY} AS name_key FROM req_all WHERE nusp IS NULL) b
+LEFT JOIN (SELECT nusp, {_NAME_KEY} AS name_key FROM req) g USING (name_key)
+GROUP BY ALL
+"""
+)
+
 REFERENCE_SQL = {
     "prepare_inputs": PREPARED_REQUESTS_SQL,
     "clean_key": CLEAN_KEY_SQL,
@@ -717,6 +749,8 @@ REFERENCE_SQL = {
     "decision_event_audit": EVENT_AUDIT_SQL,
     "daily_review_activity": DAILY_ACTIVITY_SQL,
     "decision_turnaround": DECISION_TURNAROUND_SQL,
+    "review_backlog_by_day": BACKLOG_BY_DAY_SQL,
+    "suggest_student_numbers": SUGGESTED_NUMBERS_SQL,
     "infer_types": INFERRED_TYPES_SQL,
     "student_dossiers": STUDENT_DOSSIERS_SQL,
     "sink_xlsx": PREPARED_REQUESTS_SQL,

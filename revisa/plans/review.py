@@ -15,6 +15,7 @@ from revisa.sources.tables import ReviewTables
 FULL_REPORT_PREFIX = "relatorio_completo_pareceres_"
 NOT_REJECTED_PREFIX = "relatorio_nao_indeferidos_"
 MANIFEST_PREFIX = "manifesto_"
+DATA_PREFIX = "dados_"
 TIMESTAMP_FORMAT = "%Y%m%d_%H%M"
 
 
@@ -33,28 +34,25 @@ class ExportResult:
     not_rejected_folder: str
 
 
-def _widths(frame: DataFrame) -> list[int]:
-    return [r.width for r in report.column_widths(frame).orderBy("position").collect()]
-
-
-def export_reports(full: DataFrame, out_dir: str, ts: str) -> ExportResult:
+def export_reports(full: DataFrame, out_dir: str, ts: str, headers: dict[str, str] = report.REPORT_HEADERS) -> ExportResult:
     """Write the full report and its not-rejected rows as workbook folders sharing ``ts``.
 
-    ``full`` is the decided report (see :func:`revisa.operators.report.full_report`).
-    Both folders use the column widths measured over the full report. A table beside
-    them lists every workbook with its rows (see :func:`manifest_table`).
+    ``full`` is the decided report (see :func:`revisa.operators.report.full_report`);
+    ``headers`` gives its exported columns and their headers. The report is computed once
+    and kept as a table beside the folders, which both folders, their column widths and the
+    returned report are read from. Another table lists every workbook with its rows (see
+    :func:`manifest_table`).
     """
-    full = full.persist()
-    columns = list(report.REPORT_HEADERS)
-    header = [report.REPORT_HEADERS[c] for c in columns]
-    widths = _widths(full)
-    kept = decisions.not_rejected(full)
-    full_folder = f"{out_dir.rstrip('/')}/{FULL_REPORT_PREFIX}{ts}"
-    kept_folder = f"{out_dir.rstrip('/')}/{NOT_REJECTED_PREFIX}{ts}"
+    out = out_dir.rstrip("/")
+    stored = f"{out}/{DATA_PREFIX}{ts}"
+    full.write.parquet(stored)
+    full = full.sparkSession.read.schema(full.schema).parquet(stored)
+    columns, header = list(headers), list(headers.values())
+    widths = [r.width for r in report.column_widths(full, headers).orderBy("position").collect()]
+    full_folder, kept_folder = f"{out}/{FULL_REPORT_PREFIX}{ts}", f"{out}/{NOT_REJECTED_PREFIX}{ts}"
     manifest = write_workbooks(full, full_folder, "request_id", columns, header, widths).unionByName(
-        write_workbooks(kept, kept_folder, "request_id", columns, header, widths)
+        write_workbooks(decisions.not_rejected(full), kept_folder, "request_id", columns, header, widths)
     )
-    full.unpersist()
     result = ExportResult(full, manifest, full_folder, kept_folder)
     manifest_table(result, ts).coalesce(1).write.parquet(manifest_folder(out_dir, ts))
     return result

@@ -21,7 +21,8 @@ from revisa import profile as P
 from revisa.operators.conform import conform_columns
 from revisa.operators.ordering import number_rows
 from revisa.profile import DEFAULT_PROFILE, Profile
-from revisa.sources.sheets import cells_to_table, mixed_cells
+from revisa.functions import null_tokens
+from revisa.sources.sheets import cells_to_table, mixed_cells, named_cell, with_header
 
 # Canonical column -> stored-table column, per kind of sheet.
 HISTORY_COLUMNS = {
@@ -47,11 +48,17 @@ class Uploads:
     errors: DataFrame
 
 
+def _sheet_headers(cells: DataFrame, kind: str) -> DataFrame:
+    """The header of every sheet, up to its last name; blank headers in between are ``""``."""
+    last = F.array_max(F.transform("cells", lambda name, i: F.when(name.isNotNull(), i + 1).otherwise(0)))
+    names = F.slice("cells", 1, F.coalesce(last, F.lit(0)))
+    header = F.transform(names, lambda name: F.coalesce(name, F.lit("")))
+    return cells.where(F.col("idx") == 0).select("source_file", F.lit(kind).alias("kind"), header.alias("header"))
+
+
 def _named_cells(spark: SparkSession, folder: str, kind: str, profile: Profile):
     cells, errors = mixed_cells(spark, folder)
-    headers = cells.where(F.col("idx") == 0).select(
-        "source_file", F.lit(kind).alias("kind"), F.col("cells").alias("header")
-    )
+    headers = _sheet_headers(cells, kind)
     conformed = conform_columns(headers, profile)
     optional = F.element_at(
         F.create_map(*[F.lit(x) for pair in _OPTIONAL.items() for x in pair]), F.col("normalized")
@@ -76,6 +83,55 @@ def _named_cells(spark: SparkSession, folder: str, kind: str, profile: Profile):
     return named, uploaded, errors
 
 
+@dataclass
+class RequestSheets:
+    """Request sheets with all their columns, their headers and the unreadable files.
+
+    ``requests`` has the columns of the stored requests and ``extras``: the cells of every other
+    column of the row's sheet, in sheet order, as ``name`` and ``value``. ``extra_names`` lists the
+    names of all such columns.
+    """
+
+    requests: DataFrame
+    headers: DataFrame
+    errors: DataFrame
+    extra_names: list[str]
+
+
+def read_request_sheets(
+    spark: SparkSession, folder: str, id_column: str | None = None, profile: Profile = DEFAULT_PROFILE
+) -> RequestSheets:
+    """Every request sheet under ``folder``, each read by its own header.
+
+    ``id_column`` names the column that identifies requests; without one they are numbered in
+    the order of sheet name and line. A degree programme (``Curso``) counts as an extra column.
+    """
+    cells, errors = mixed_cells(spark, folder)
+    headers = _sheet_headers(cells, P.KIND_REQUESTS)
+    conformed = conform_columns(headers, profile)
+    stored = {name: column for name, column in REQUEST_COLUMNS.items() if name != "curso"}
+    is_extra = ~F.col("output_name").isin(*stored, *([id_column] if id_column else []))
+    # One row for each different extra header.
+    extras = conformed.where(is_extra).groupBy("output_name").agg(F.min("position").alias("place"))
+    extra_names = [r.output_name for r in extras.orderBy("place", "output_name").collect()]
+
+    names = conformed.groupBy("source_file").agg(F.sort_array(F.collect_list(F.struct("position", "output_name"))).alias("names"))
+    names = names.select("source_file", F.transform("names", lambda n: n["output_name"]).alias("names"))
+    named = cells.join(names, "source_file").withColumn("cells", F.when(F.col("idx") == 0, F.col("names")).otherwise(F.col("cells")))
+    pairs = F.transform("_header", lambda name, i: F.struct(name.alias("name"), null_tokens(F.get("cells", i)).alias("value")))
+    requests = with_header(named).select(
+        *([named_cell(id_column).try_cast("bigint").alias("request_id")] if id_column else []),
+        "source_file",
+        F.col("idx").alias("line_no"),
+        *[named_cell(name).alias(column) for name, column in stored.items()],
+        F.lit(None).cast("string").alias("curso"),
+        F.filter(pairs, lambda pair: pair["name"].isin(extra_names)).alias("extras"),
+    )
+    if not id_column:
+        requests = number_rows(requests, [F.col("source_file"), F.col("line_no")], "request_id")
+    return RequestSheets(requests, headers, errors, extra_names)
+
+
 def load_uploads(
     spark: SparkSession, history_folder: str, requests_folder: str, profile: Profile = DEFAULT_PROFILE
 ) -> Uploads:

@@ -127,7 +127,7 @@ def test_headers_conform_and_validate(spark):
     assert names[("a", 3)] == "Nº USP"
     gaps = sorted((r.source_file, r.missing_column) for r in conform.require_columns(hdr).collect())
     assert gaps == [("a", "link_requerimento"), ("a", "nusp"), ("a", "plano_estudo"), ("a", "plano_presenca")]
-    loaded = spark.createDataFrame([("a",)], "source_file string")
+    loaded = spark.createDataFrame([("a", "requerimentos")], "source_file string, kind string")
     with pytest.raises(conform.MissingColumnsError, match="nusp, link_requerimento, plano_estudo, plano_presenca"):
         conform.validate_loaded_sheets(hdr, loaded)
 

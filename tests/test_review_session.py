@@ -29,4 +29,5 @@ def test_session_outputs_equal_the_jobs(spark, small_dir):
     counts = spark.read.parquet(f"{out}/prepared/invalid_key_counts").collect()
     assert as_bag(counts) == as_bag(jobs.invalid_key_counts(spark, small_dir).collect())
     reports = sorted(p.name for p in Path(out, "reports").iterdir())
-    assert reports == ["relatorio_completo_pareceres_20260302_1000", "relatorio_nao_indeferidos_20260302_1000"]
+    names = ["dados", "manifesto", "relatorio_completo_pareceres", "relatorio_nao_indeferidos"]
+    assert reports == [f"{name}_20260302_1000" for name in names]

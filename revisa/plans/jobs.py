@@ -20,7 +20,6 @@ from revisa.operators.suggestions import suggest_student_numbers as suggest_numb
 from revisa.plans.review import export_reports as write_reports
 from revisa.plans.review import MANIFEST_PREFIX, report_timestamp, run_review_session
 from revisa.session import new_run_dir
-from revisa.sources.decision_store import DecisionStore
 from revisa.sources.report_sink import read_workbooks, write_workbooks
 from revisa.sources.tables import ReviewTables, read_table
 
@@ -357,11 +356,13 @@ def decision_progress(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored decisions merged with the action log, through a new decisions store."""
+    """Stored decisions merged with the action log.
+
+    The whole log is folded onto the stored decisions, so running the merge again, also with a
+    longer log or with actions that arrived late, gives the decisions that the log implies.
+    """
     t = ReviewTables(spark, base_dir)
-    store = DecisionStore(spark, new_run_dir(spark, "decisions"))
-    store.create(t.saved)
-    return store.merge(t.events)
+    return decisions.upsert_decisions(t.saved, t.events)
 
 
 def stale_decisions(spark: SparkSession, base_dir: str) -> DataFrame:

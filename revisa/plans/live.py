@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revisa.operators import decisions, prepare
+from revisa.operators import decisions, metrics, prepare
 from revisa.session import new_run_dir
 from revisa.sources.tables import REQUEST_HISTORY, REVIEW_EVENTS, TERM_REQUESTS, read_table
 from revisa.streaming import decisions as live_decisions
 from revisa.streaming import ingest
-from revisa.streaming.decisions import StreamFolders
+from revisa.streaming.tables import StreamFolders
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,35 +40,26 @@ def new_folders(spark: SparkSession, purpose: str) -> StreamFolders:
 def stream_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current decision of every request with actions, kept by the live fold."""
     folders = new_folders(spark, "stream_decisions")
-    query = live_decisions.run_decision_stream(spark, stream_table(spark, base_dir, REVIEW_EVENTS), folders)
-    query.awaitTermination()
+    live_decisions.run_decision_stream(stream_table(spark, base_dir, REVIEW_EVENTS), folders).awaitTermination()
     return live_decisions.current_decisions(spark, folders)
 
 
 def stream_decision_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests per decision status after the live fold of the action log."""
-    folders = new_folders(spark, "stream_decision_progress")
     requests = prepare.prepare_requests(read_table(spark, base_dir, TERM_REQUESTS))
-    query = live_decisions.run_decision_stream(
-        spark, stream_table(spark, base_dir, REVIEW_EVENTS), folders, requests=requests
-    )
-    query.awaitTermination()
-    current = live_decisions.current_decisions(spark, folders)
-    return decisions.decision_progress(decisions.default_decisions(requests, current))
+    return decisions.decision_progress(decisions.default_decisions(requests, stream_decisions(spark, base_dir)))
 
 
 def stream_request_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prepared requests appended by the incremental ingest of request rows."""
     folders = new_folders(spark, "stream_request_ingest")
-    query = ingest.run_request_ingest(spark, stream_table(spark, base_dir, TERM_REQUESTS), folders)
-    query.awaitTermination()
+    ingest.run_request_ingest(stream_table(spark, base_dir, TERM_REQUESTS), folders).awaitTermination()
     return ingest.ingested_requests(spark, folders)
 
 
 def stream_review_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline figures kept current while requests stream in against fixed history."""
     folders = new_folders(spark, "stream_review_kpis")
-    history = prepare.prepare_history(read_table(spark, base_dir, REQUEST_HISTORY))
-    query = ingest.run_live_kpis(spark, stream_table(spark, base_dir, TERM_REQUESTS), history, folders)
-    query.awaitTermination()
-    return ingest.live_kpis(spark, folders)
+    ingest.run_request_ingest(stream_table(spark, base_dir, TERM_REQUESTS), folders).awaitTermination()
+    figures = metrics.history_figures_per_student(prepare.prepare_history(read_table(spark, base_dir, REQUEST_HISTORY)))
+    return ingest.live_kpis(spark, folders, figures)

@@ -1,159 +1,101 @@
 """Live decisions: the reviewer action log folded as it streams in.
 
-State per request (kept by ``applyInPandasWithState`` in the checkpointed state
-store) is the ``seq`` of the last action that set ``Pendente`` and the actions
-after it. Everything before that action can no longer change the outcome
-(``Pendente`` resets both status and note), so it is dropped, and a late action
-older than it is ignored for the same reason. Every other late action is merged in
-``seq`` order and the request is refolded, and an action whose ``seq`` is already
-held (a redelivered copy) changes nothing. The result after any batching, arrival
-order or restart is therefore the batch fold of the whole log.
-
-Each micro-batch's changed decisions are written by ``foreachBatch`` to an
-:class:`~revisa.streaming.upsert_log.UpsertLog`; the current decision table is the
-latest row per request.
+Spark keeps the state of each request: the ``seq`` of the last action that set ``Pendente``, and
+one map entry for each action after it. Earlier actions can no longer change the outcome,
+because ``Pendente`` resets status and note, so their entries are removed, and late ones are
+ignored. Any other late action takes its place in ``seq`` order, and one whose ``seq`` is already
+held changes nothing. So the result is the batch fold of the whole log, whatever the batches,
+the order of arrival and the restarts, and a batch writes only the entries of its new actions.
+
+Whenever a request's actions change, its decision is appended to a table with a running
+number; the current decision is the one with the largest.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
-from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from revisa import profile as P
-from revisa.operators.decisions import decision_progress, default_decisions
 from revisa.session import ship_package
-from revisa.streaming.upsert_log import UpsertLog
-
-DECISION_SCHEMA = StructType(
-    [
-        StructField("request_id", LongType()),
-        StructField("status", StringType()),
-        StructField("justificativa", StringType()),
-    ]
-)
-PROGRESS_SCHEMA = StructType(
-    [
-        StructField("status", StringType()),
-        StructField("requests", LongType()),
-        StructField("with_note", LongType()),
-    ]
-)
-_STATE_SCHEMA = StructType(
-    [
-        StructField("pending_seq", LongType()),
-        StructField("held_events", StringType()),
-    ]
-)
-_STATUSES = frozenset(P.STATUSES)
-_NON_PENDING = _STATUSES - {P.PENDING}
-
-
-def _fold(events: list) -> tuple[str, str]:
-    """Status and note after ``events`` (``(seq, action, value)`` sorted by seq)."""
-    status, note = P.PENDING, ""
-    for _seq, action, value in events:
-        if action == P.SET_STATUS:
-            status = value if value in _STATUSES else P.PENDING
-            if status == P.PENDING:
-                note = ""
-        elif action == P.SAVE_NOTE and status != P.PENDING:
-            note = value if value is not None else ""
-    return status, note
-
-
-def _sets_pending(action, value) -> bool:
-    return action == P.SET_STATUS and value not in _NON_PENDING
-
+from revisa.streaming.tables import StreamFolders, append_stream, appended_rows
 
-def fold_request_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a request's new actions into its state and emit its current decision.
-
-    Plain Python lists keep the per-request cost small; the state holds the seq of
-    the last action that set ``Pendente`` and the actions after it, as JSON.
-    """
-    (request_id,) = key
-    pending_seq = None
-    held: dict[int, tuple] = {}
-    if state.exists:
-        pending_seq, encoded = state.get
-        held = {seq: (seq, action, value) for seq, action, value in json.loads(encoded)}
-    for batch in batches:
-        for seq, action, value in zip(batch["seq"].tolist(), batch["action"].tolist(), batch["value"].tolist()):
-            if (pending_seq is None or seq > pending_seq) and seq not in held:
-                held[seq] = (seq, action, value)
-    events = sorted(held.values())
-    last_pending = max((e[0] for e in events if _sets_pending(e[1], e[2])), default=None)
-    if last_pending is not None:
-        pending_seq = last_pending if pending_seq is None else max(pending_seq, last_pending)
-        events = [e for e in events if e[0] > pending_seq]
-    status, note = _fold(events)
-    state.update((pending_seq, json.dumps(events)))
-    yield pd.DataFrame({"request_id": [int(request_id)], "status": [status], "justificativa": [note]})
-
-
-def folded_decision_stream(events: DataFrame) -> DataFrame:
-    """Streaming DataFrame of updated decisions (update mode), one row per changed request."""
-    return events.select("request_id", "seq", "action", "value").groupBy("request_id").applyInPandasWithState(
-        fold_request_state,
-        DECISION_SCHEMA,
-        _STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
+_CHANGES = "request_id bigint, status string, justificativa string, change bigint"
+_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_NON_PENDING = frozenset(P.STATUSES) - {P.PENDING}
 
 
-@dataclass
-class StreamFolders:
-    """Where a streaming job keeps its checkpoint and its output tables."""
+def _sets_pending(action: str, value: str | None) -> bool:
+    return action == P.SET_STATUS and value not in _NON_PENDING
 
-    checkpoint: str
-    output: str
 
+def _fold(actions: dict[int, tuple[str, str | None]]) -> tuple[str, str]:
+    """Status and note after ``actions`` by ``seq``, none of which sets ``Pendente``."""
+    status, note = P.PENDING, ""
+    for _seq, (action, value) in sorted(actions.items()):
+        if action == P.SET_STATUS:
+            status = value
+        elif action == P.SAVE_NOTE and status != P.PENDING:
+            note = value if value is not None else ""
+    return status, note
 
-def run_decision_stream(
-    spark: SparkSession,
-    events: DataFrame,
-    folders: StreamFolders,
-    available_now: bool = True,
-    requests: DataFrame | None = None,
-):
-    """Start the live decision job; returns the streaming query.
 
-    With ``requests`` (prepared requests) each batch also writes a progress
-    snapshot (requests per status) computed from the current decision table.
-    """
+class RequestDecisions(StatefulProcessor):
+    """Merges a request's new actions into its state and gives its decision."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", "pending_seq bigint, change bigint")
+        self.actions = handle.getMapState("actions", "seq bigint", "action string, value string")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        pending_seq, change, held = None, 0, {}
+        if self.last.exists():
+            pending_seq, change = self.last.get()
+            held = {seq: tuple(value) for (seq,), value in self.actions.iterator()} if self.actions.exists() else {}
+        new = {}
+        for row in rows:
+            if row.seq not in held and (pending_seq is None or row.seq > pending_seq):
+                new[row.seq] = (row.action, row.value)
+        if not new:
+            return
+        last_pending = max((seq for seq, action in new.items() if _sets_pending(*action)), default=None)
+        if last_pending is not None:
+            pending_seq = last_pending
+            for seq in [seq for seq in held if seq < pending_seq]:
+                self.actions.removeKey((seq,))
+                del held[seq]
+            new = {seq: action for seq, action in new.items() if seq > pending_seq}
+        for seq, action in new.items():
+            self.actions.updateValue((seq,), action)
+        self.last.update((pending_seq, change + 1))
+        status, note = _fold(held | new)
+        yield Row(request_id=key[0], status=status, justificativa=note, change=change + 1)
+
+    def close(self) -> None:
+        pass
+
+
+def run_decision_stream(events: DataFrame, folders: StreamFolders, available_now: bool = True) -> StreamingQuery:
+    """Start the live decision job over a streaming action log."""
+    spark = events.sparkSession
     ship_package(spark)
-    decisions_log = UpsertLog(spark, f"{folders.output}/decisions", "request_id")
-    progress_log = UpsertLog(spark, f"{folders.output}/progress", "status")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        decisions_log.write_batch(batch, batch_id, DECISION_SCHEMA)
-        if requests is not None:
-            current = decisions_log.current(DECISION_SCHEMA)
-            progress_log.write_batch(decision_progress(default_decisions(requests, current)), batch_id)
-
-    writer = (
-        folded_decision_stream(events)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", folders.checkpoint)
-        .foreachBatch(write)
+    changes = events.select("request_id", "seq", "action", "value").groupBy("request_id").transformWithState(
+        RequestDecisions(), _CHANGES, "append", "none"
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    # State with several variables needs this store; a query keeps the one it starts with.
+    before = spark.conf.get(_STORE)
+    spark.conf.set(_STORE, _ROCKSDB)
+    try:
+        return append_stream(changes, folders, available_now)
+    finally:
+        spark.conf.set(_STORE, before)
 
 
 def current_decisions(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """The current decision of every request the live job has seen."""
-    return UpsertLog(spark, f"{folders.output}/decisions", "request_id").current(DECISION_SCHEMA)
-
-
-def current_progress(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Requests per decision status after the latest processed batch."""
-    latest = UpsertLog(spark, f"{folders.output}/progress", "status").current(PROGRESS_SCHEMA)
-    return latest
+    """The current decision of every request whose actions the job has seen."""
+    latest = F.max_by(F.struct("status", "justificativa"), "change").alias("d")
+    return appended_rows(spark, folders).groupBy("request_id").agg(latest).select("request_id", "d.*")

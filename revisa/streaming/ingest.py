@@ -1,120 +1,46 @@
 """Incremental ingest of request sheets, and headline figures kept current while they arrive.
 
-Request rows arrive as new files in a folder. Each micro-batch is prepared with the
-same rules as the batch preparation (null tokens, key parsing, prepared names) and
-written by ``foreachBatch`` to a per-batch folder; the file source's checkpoint
-records which files each batch read, so after a stop the job resumes with the
-next files and a replayed batch resolves to one committed attempt. A request that
-arrives again in a later file is dropped by a checkpointed de-duplication on
-``request_id``. Rows whose student number cannot be read are counted per batch
-instead of appended.
-
-The live figures keep, in Spark's checkpointed state store, the number of current
-requests of every student (a streaming ``groupBy(nusp).count()``). History is
-fixed, so its per-student figures are computed once and written next to the job's
-output. Every batch then recomputes the one-row figures from the two per-student
-tables, weighting history by request counts exactly as the batch job does.
+Request rows arrive as new files in a folder. Each batch is prepared with the rules of the
+batch preparation (null tokens, key parsing, prepared names) and appended to one table. A
+request that arrives again, for example in a sheet uploaded twice, is dropped by Spark's
+checkpointed de-duplication. Rows whose student number cannot be read are kept in the table
+without a number, which makes them easy to count, and are left out of the prepared requests.
+
+The figures come from the appended requests and the figures of each student's history, which
+is fixed and computed once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from revisa.operators import metrics, prepare
-from revisa.streaming.decisions import StreamFolders
-from revisa.streaming.upsert_log import UpsertLog
-
-PREPARED_SCHEMA = StructType(
-    [StructField("request_id", LongType()), StructField("nusp", LongType())]
-    + [
-        StructField(c, StringType())
-        for c in prepare.REQUEST_COLUMNS
-        if c not in ("request_id", "nusp")
-    ]
-)
-DROPPED_SCHEMA = StructType([StructField("dropped", LongType())])
-WEIGHT_SCHEMA = StructType([StructField("nusp", LongType()), StructField("m", LongType())])
+from revisa.streaming.tables import StreamFolders, append_stream, appended_rows
 
 
-def run_request_ingest(spark: SparkSession, requests_raw: DataFrame, folders: StreamFolders, available_now=True):
+def run_request_ingest(requests_raw: DataFrame, folders: StreamFolders, available_now: bool = True) -> StreamingQuery:
     """Start the ingest job over a streaming DataFrame of raw request rows."""
-    prepared_log = UpsertLog(spark, f"{folders.output}/prepared", "request_id")
-    dropped_log = UpsertLog(spark, f"{folders.output}/dropped", "dropped")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        keyed = prepare.requests_with_keys(batch).persist()
-        prepared_log.write_batch(keyed.where(F.col("nusp").isNotNull()).select(*prepare.REQUEST_COLUMNS), batch_id)
-        dropped_log.write_batch(keyed.agg(F.count_if(F.col("nusp").isNull()).alias("dropped")), batch_id)
-        keyed.unpersist()
-
-    # A request that arrives again (a sheet uploaded twice) is dropped by the
-    # checkpointed de-duplication state, so no row is appended twice.
-    unique = requests_raw.dropDuplicates(["request_id"])
-    writer = unique.writeStream.option("checkpointLocation", folders.checkpoint).foreachBatch(write)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    keyed = prepare.requests_with_keys(requests_raw.dropDuplicates(["request_id"]))
+    return append_stream(keyed.select(*prepare.REQUEST_COLUMNS), folders, available_now)
 
 
 def ingested_requests(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Every prepared request appended so far (each once)."""
-    rows = UpsertLog(spark, f"{folders.output}/prepared", "request_id").batches(PREPARED_SCHEMA)
-    return rows.drop("batch")
+    """Every prepared request appended so far, each once."""
+    return appended_rows(spark, folders).where(F.col("nusp").isNotNull())
 
 
 def dropped_key_count(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Running count of rows not appended because their student number cannot be read."""
-    rows = UpsertLog(spark, f"{folders.output}/dropped", "dropped").batches(DROPPED_SCHEMA)
-    return rows.agg(F.coalesce(F.sum("dropped"), F.lit(0)).cast("bigint").alias("dropped"))
-
-
-def _history_figures(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """The history figures that the first run wrote; restarts reuse them."""
-    log = UpsertLog(spark, f"{folders.output}/history_figures", "nusp")
-    batch, attempt = log.finished().first()
-    return spark.read.parquet(f"{log.path}/changes/batch={batch}/attempt={attempt}")
-
-
-def run_live_kpis(
-    spark: SparkSession,
-    requests_raw: DataFrame,
-    history: DataFrame,
-    folders: StreamFolders,
-    available_now: bool = True,
-):
-    """Start the live figures job: requests stream in, ``history`` (prepared) is fixed."""
-    history_log = UpsertLog(spark, f"{folders.output}/history_figures", "nusp")
-    if history_log.finished().isEmpty():
-        history_log.write_batch(metrics.history_figures_per_student(history), 0)
-    per_student_history = _history_figures(spark, folders)
-    weights_log = UpsertLog(spark, f"{folders.output}/weights", "nusp")
-    figures_log = UpsertLog(spark, f"{folders.output}/figures", "snapshot")
-
-    counts = (
-        prepare.requests_with_keys(requests_raw.dropDuplicates(["request_id"]))
-        .where(F.col("nusp").isNotNull())
-        .groupBy("nusp")
-        .agg(F.count(F.lit(1)).alias("m"))
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        weights_log.write_batch(batch, batch_id, WEIGHT_SCHEMA)
-        weights = weights_log.current(WEIGHT_SCHEMA)
-        figures = metrics.kpis_from_weights(weights, per_student_history).withColumn("snapshot", F.lit(0))
-        figures_log.write_batch(figures, batch_id)
+    """How many requests were left out so far because their student number cannot be read."""
+    return appended_rows(spark, folders).agg(F.count_if(F.col("nusp").isNull()).alias("dropped"))
 
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", folders.checkpoint)
-        .foreachBatch(write)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
 
+def live_kpis(spark: SparkSession, folders: StreamFolders, history_figures: DataFrame) -> DataFrame:
+    """The headline figures of the requests appended so far.
 
-def live_kpis(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """The figures after the latest processed batch (all zeros before the first)."""
-    weights = UpsertLog(spark, f"{folders.output}/weights", "nusp").current(WEIGHT_SCHEMA)
-    per_student_history = _history_figures(spark, folders)
-    return metrics.kpis_from_weights(weights, per_student_history)
+    ``history_figures`` is :func:`revisa.operators.metrics.history_figures_per_student` of the fixed
+    history, best read from a stored table.
+    """
+    weights = ingested_requests(spark, folders).groupBy("nusp").agg(F.count(F.lit(1)).alias("m"))
+    return metrics.kpis_from_weights(weights, history_figures)

@@ -1,20 +1,18 @@
-"""Cells, headers, files and caches at the edges, and stores after a crash."""
+"""Cells, headers, files and caches at the edges."""
 
 from __future__ import annotations
 
 import tempfile
-import uuid
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from revisa.functions.keys import clean_key
 from revisa.operators.conform import conform_columns
+from revisa.operators.decisions import upsert_decisions
 from revisa.operators.metrics import approval_rate
 from revisa.plans import jobs
-from revisa.sources.decision_store import DecisionStore
 from revisa.sources.sheets import scan_auto, scan_csv
-from revisa.streaming.upsert_log import UpsertLog
 
 
 def _folder() -> Path:
@@ -62,18 +60,17 @@ def test_exports_leave_nothing_cached(spark, small_dir):
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
-def test_half_written_batch_is_not_read(spark):
-    log = UpsertLog(spark, f"{_folder()}/t", "k")
-    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
-    rows.limit(1).write.parquet(f"{log.path}/changes/batch=0/attempt=0000")
-    log.write_batch(rows, 0)
-    assert log.current(rows.schema).count() == 2
+def test_merging_again_changes_nothing_and_late_actions_take_their_place(spark):
+    saved = [(1, "Deferido SG", "ok"), (2, "Indeferido SG", "não"), (4, "Talvez", "x")]
+    saved = spark.createDataFrame(saved, "request_id bigint, status string, justificativa string")
+    log = [(2, 5, "set_status", "Pendente"), (3, 6, "save_note", "x"), (3, 7, "set_status", "Deferido SG")]
+    late = [*log, log[0], (2, 4, "set_status", "Deferido SG"), (1, 9, "save_note", "novo")]
+    schema = "request_id bigint, seq bigint, action string, value string"
 
+    def merged(actions: list) -> dict:
+        rows = upsert_decisions(saved, spark.createDataFrame(actions, schema)).collect()
+        return {r.request_id: (r.status, r.justificativa) for r in rows}
 
-def test_merge_after_one_that_broke_off(spark):
-    store = DecisionStore(spark, f"{_folder()}/d")
-    store.create(spark.createDataFrame([(1, "Pendente", "")], "request_id bigint, status string, justificativa string"))
-    events = spark.createDataFrame([(1, 5, "set_status", "Deferido SG")], "request_id bigint, seq bigint, action string, value string")
-    events.write.parquet(f"{store.root}/v000001-{uuid.uuid4().hex}/log")  # no commit followed
-    assert store.merge(events).first().status == "Deferido SG"
-    assert store.latest_version() == 1
+    first = {1: ("Deferido SG", "ok"), 2: ("Pendente", ""), 3: ("Deferido SG", ""), 4: ("Pendente", "")}
+    assert merged(log) == merged(log + log) == first
+    assert merged(late) == first | {1: ("Deferido SG", "novo")}

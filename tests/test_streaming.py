@@ -16,7 +16,7 @@ from revisa.operators import decisions, metrics, prepare
 from revisa.sources.tables import read_table
 from revisa.streaming import decisions as live_decisions
 from revisa.streaming import ingest
-from revisa.streaming.decisions import StreamFolders
+from revisa.streaming.tables import StreamFolders
 
 
 def _folders() -> StreamFolders:
@@ -45,12 +45,12 @@ def test_stream_decisions_restart_late_and_redelivered(spark, small_dir):
     bucket = F.pmod(F.xxhash64("seq"), F.lit(6))
     _write_chunks(events, src, bucket, 3)
     folders = _folders()
-    q = live_decisions.run_decision_stream(spark, _stream(spark, src, events.schema), folders)
+    q = live_decisions.run_decision_stream(_stream(spark, src, events.schema), folders)
     q.awaitTermination()
     _write_chunks(events, src, bucket, 3, start=3)
     # Redelivered copies of a slice of already processed rows.
     events.where(bucket == 0).limit(40).coalesce(1).write.parquet(f"{src}/chunk_900")
-    q = live_decisions.run_decision_stream(spark, _stream(spark, src, events.schema), folders)
+    q = live_decisions.run_decision_stream(_stream(spark, src, events.schema), folders)
     q.awaitTermination()
     got = live_decisions.current_decisions(spark, folders).collect()
     assert as_bag(got) == as_bag(expected)
@@ -66,12 +66,13 @@ def test_stream_decision_progress_matches_batch(spark, small_dir):
     bucket = F.pmod(F.col("request_id"), F.lit(4))
     _write_chunks(events, src, bucket, 2)
     folders = _folders()
-    q = live_decisions.run_decision_stream(spark, _stream(spark, src, events.schema), folders, requests=requests)
+    q = live_decisions.run_decision_stream(_stream(spark, src, events.schema), folders)
     q.awaitTermination()
     _write_chunks(events, src, bucket, 2, start=2)
-    q = live_decisions.run_decision_stream(spark, _stream(spark, src, events.schema), folders, requests=requests)
+    q = live_decisions.run_decision_stream(_stream(spark, src, events.schema), folders)
     q.awaitTermination()
-    got = live_decisions.current_progress(spark, folders).collect()
+    current = live_decisions.current_decisions(spark, folders)
+    got = decisions.decision_progress(decisions.default_decisions(requests, current)).collect()
     assert as_bag(got) == as_bag(expected)
 
 
@@ -85,11 +86,11 @@ def test_stream_request_ingest_exactly_once_across_restart(spark, small_dir):
         raw.where(F.col("source_file") == name).coalesce(1).write.parquet(f"{src}/sheet_{i:03d}")
         if i == len(files) // 2:
             folders = _folders()
-            q = ingest.run_request_ingest(spark, _stream(spark, src, raw.schema), folders)
+            q = ingest.run_request_ingest(_stream(spark, src, raw.schema), folders)
             q.awaitTermination()
             # The first sheet is uploaded again after the stop.
             raw.where(F.col("source_file") == files[0]).coalesce(1).write.parquet(f"{src}/sheet_again")
-    q = ingest.run_request_ingest(spark, _stream(spark, src, raw.schema), folders)
+    q = ingest.run_request_ingest(_stream(spark, src, raw.schema), folders)
     q.awaitTermination()
     got = ingest.ingested_requests(spark, folders).collect()
     assert as_bag(got) == as_bag(expected)
@@ -104,11 +105,11 @@ def test_stream_review_kpis_matches_batch(spark, small_dir):
     bucket = F.pmod(F.col("request_id"), F.lit(4))
     _write_chunks(raw, src, bucket, 2)
     folders = _folders()
-    q = ingest.run_live_kpis(spark, _stream(spark, src, raw.schema), history, folders)
+    q = ingest.run_request_ingest(_stream(spark, src, raw.schema), folders)
     q.awaitTermination()
     _write_chunks(raw, src, bucket, 2, start=2)
     raw.where(bucket == 0).coalesce(1).write.parquet(f"{src}/chunk_again")
-    q = ingest.run_live_kpis(spark, _stream(spark, src, raw.schema), history, folders)
+    q = ingest.run_request_ingest(_stream(spark, src, raw.schema), folders)
     q.awaitTermination()
-    got = ingest.live_kpis(spark, folders).collect()
+    got = ingest.live_kpis(spark, folders, metrics.history_figures_per_student(history)).collect()
     assert as_bag(got) == as_bag(expected)

@@ -74,7 +74,7 @@ def student_requests(requests: DataFrame, nusp: int) -> DataFrame:
 
 HISTORY_OUTPUT = (
     "request_id", "nusp", "disciplina_historico", "Ano_historico", "Semestre_historico",
-    "problema_historico", "parecer_historico", "curso_y",
+    "problema_historico", "parecer_historico", "curso_y", "observacoes", "source_file",
 )
 
 

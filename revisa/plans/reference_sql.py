@@ -230,7 +230,7 @@ BUSIEST_STUDENT_REQUESTS_SQL = _with(f"SELECT {_REQUEST_COLS} FROM req WHERE nus
 BUSIEST_STUDENT_HISTORY_SQL = _with(
     """
 SELECT request_id, nusp, disciplina_historico, Ano_historico, Semestre_historico, problema_historico,
-       parecer_historico, curso_y
+       parecer_historico, curso_y, observacoes, source_file
 FROM joined
 WHERE nusp = (SELECT nusp FROM busiest)
   AND EXISTS (SELECT 1 FROM joined j WHERE j.nusp = (SELECT nusp FROM busiest)

@@ -269,6 +269,9 @@ def top_collocations(spark: SparkSession, folder: str, most: int = 2000) -> Data
     """The highest-scoring phrases of two and three words in each language of the corpus."""
     docs = read_table(spark, folder, "documents")
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), F.asc("phrase"))
-    top = collocations(docs).withColumn("rank", F.row_number().over(best).cast("bigint")).where(F.col("rank") <= most)
+    # Compared as it is, the row number lets tasks drop lower ranks before the exchange.
+    top = collocations(docs).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
     # Broadcast: at most ``most`` phrases of each language meet one row of it.
-    return top.join(word_totals(docs), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return top.join(word_totals(docs), "lang").select(
+        "lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score"
+    )

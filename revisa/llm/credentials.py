@@ -84,15 +84,17 @@ def _assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
 
 
-def fit_forest(findings: DataFrame, dictionary: list[str]) -> RandomForestClassificationModel:
+def fit_forest(findings: DataFrame, dictionary: list[str]) -> RandomForestClassificationModel | None:
     """Learn from labelled ``findings``: candidates with ``is_secret`` 0 or 1.
 
     At most :data:`MOST_LABELLED` of each label are used, in the order of a hash.
-    Both labels must occur.
+    Without findings of both labels there is nothing to tell apart, and no forest.
     """
     order = F.xxhash64("value", "before")
     of_label = [findings.where(F.col("is_secret") == k).orderBy(order).limit(MOST_LABELLED) for k in (0, 1)]
     rows = stored(with_features(of_label[0].union(of_label[1]), dictionary), "labelled-findings")
+    if rows.select("is_secret").distinct().count() < 2:
+        return None
     forest = RandomForestClassifier(labelCol="is_secret", numTrees=20, maxDepth=6, seed=1)
     return forest.fit(_assembler().transform(rows))
 
@@ -101,10 +103,14 @@ def find_credentials(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The candidates of ``docs`` that the forest takes for secrets, with their ``probability``.
 
     One row for each: ``doc_id``, ``word`` (number of the word that holds it, from 0),
-    ``value`` and ``probability``. Null and empty texts have none.
+    ``value`` and ``probability``. Null and empty texts have none. If ``findings`` are empty or
+    all have the same label, nothing is found. Repeated rows have their findings each time.
     """
     dictionary = frequent_parts(docs)
     forest = fit_forest(findings, dictionary)
-    rated = forest.transform(_assembler().transform(with_features(find_candidates(docs), dictionary)))
+    candidates = find_candidates(docs)
+    if forest is None:
+        return candidates.select("doc_id", "word", "value", F.lit(0.0).alias("probability")).limit(0)
+    rated = forest.transform(_assembler().transform(with_features(candidates, dictionary)))
     probability = F.element_at(vector_to_array("probability"), 2)
     return rated.select("doc_id", "word", "value", probability.alias("probability")).where("probability >= 0.5")

@@ -238,7 +238,15 @@ def toxicity_score(model: ToxicityModel, spark: SparkSession) -> Column:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that score 0.5 or more."""
+    """``docs`` without the documents that score 0.5 or more.
+
+    All stay if ``labels`` do not show both toxic and ordinary documents. Null and empty texts stay
+    as ordinary ones do; repeated rows share their fate.
+    """
+    # At most MOST_LABELLED ids of each class.
+    known = docs.select("doc_id").join(F.broadcast(_sampled_labels(labels)), "doc_id")
+    if known.select("toxic").distinct().count() < 2:
+        return docs
     return docs.where(toxicity_score(fit_toxicity(docs, labels), docs.sparkSession) < 0.5)
 
 

@@ -2,11 +2,15 @@
 
 Each stage reads what its predecessor kept. All but the last return the columns of
 ``documents``; the last returns token ids.
+
+Null texts count as empty: one of them stays, and has no tokens. Without labels of both kinds no
+document counts as toxic. An empty corpus gives an empty mix.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revisa.llm.corpus import read_table, stored
 from revisa.llm.exact_copies import drop_exact_copies
@@ -37,8 +41,12 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document of the mix."""
-    return encoded_documents(docs)
+    """The token ids of every document of the mix, in random order.
+
+    Very long texts are encoded apart from the others, so rows are dealt out anew.
+    """
+    dealt = encoded_documents(docs).withColumn("_place", F.rand(seed=1))
+    return dealt.repartition("_place").sortWithinPartitions("_place").drop("_place")
 
 
 STAGES = [

@@ -12,7 +12,7 @@ so the join is neither quadratic nor skewed, and the answers equal the fan-out's
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from revisa import profile as P
@@ -33,7 +33,8 @@ def _usable(history: DataFrame) -> DataFrame:
     return history.where(F.col("disciplina_historico").isNotNull())
 
 
-def _history_figures(df: DataFrame, *keys: str | Column) -> DataFrame:
+def history_figures(df: DataFrame, *keys: str | Column) -> DataFrame:
+    """Usable history rows and their QR, CH, approved and denied counts for each of ``keys``."""
     verdict = classify_verdict(F.col("parecer_historico"))
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
@@ -51,7 +52,7 @@ def request_count(requests: DataFrame) -> DataFrame:
 
 def history_figures_per_student(history: DataFrame) -> DataFrame:
     """Per student: usable history rows and their QR, CH, approved and denied counts."""
-    return _history_figures(_usable(history), "nusp")
+    return history_figures(_usable(history), "nusp")
 
 
 def review_kpis(requests: DataFrame, history: DataFrame) -> DataFrame:
@@ -65,12 +66,16 @@ def review_kpis(requests: DataFrame, history: DataFrame) -> DataFrame:
 
 def kpis_from_weights(weights: DataFrame, per_student_history: DataFrame) -> DataFrame:
     """Headline figures from per-student request counts ``(nusp, m)`` and history figures."""
-    per_student = weights.join(per_student_history, "nusp", "left")
+    return kpis_of_students(weights.join(per_student_history, "nusp", "left").groupBy())
+
+
+def kpis_of_students(students: GroupedData) -> DataFrame:
+    """Headline figures of each group of students, from their request counts and history figures."""
 
     def weighted(c: str) -> Column:
         return F.coalesce(F.sum(F.col(c) * F.col("m")), F.lit(0)).cast("bigint")
 
-    figures = per_student.agg(
+    figures = students.agg(
         F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("requests"),
         F.count(F.lit(1)).alias("students"),
         F.count("n").alias("students_with_history"),
@@ -80,6 +85,7 @@ def kpis_from_weights(weights: DataFrame, per_student_history: DataFrame) -> Dat
         weighted("d").alias("denied"),
     )
     return figures.select(
+        *figures.columns[:-7],
         "requests",
         "students",
         "students_with_history",
@@ -133,7 +139,7 @@ def percent_labels(requests: DataFrame, history: DataFrame) -> DataFrame:
 
 def _breakdown(requests: DataFrame, history: DataFrame, key: Column, name: str) -> DataFrame:
     hist = _usable(history).withColumn(name, key)
-    per = _history_figures(hist, "nusp", name).join(request_weights(requests), "nusp", "inner")
+    per = history_figures(hist, "nusp", name).join(request_weights(requests), "nusp", "inner")
     return per.groupBy(name).agg(
         F.sum(F.col("n") * F.col("m")).cast("bigint").alias("rows"),
         F.sum(F.col("a") * F.col("m")).cast("bigint").alias("approved"),
@@ -238,7 +244,7 @@ def unweighted_kpis(requests: DataFrame, history: DataFrame) -> DataFrame:
 
 def student_history_summary(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Per current student: requests and counts of usable past rows by type and outcome."""
-    per = _history_figures(_usable(history), "nusp")
+    per = history_figures(_usable(history), "nusp")
     weights = request_weights(requests)
     joined = weights.join(per, "nusp", "left")
     return joined.select(

@@ -10,6 +10,7 @@ from revisa.functions import null_tokens, with_clean_key
 from revisa.functions.cells import trim_ws
 from revisa.operators.conform import require_columns
 from revisa.operators.decisions import known_status, status_before_each_action
+from revisa.operators.ordering import number_within
 from revisa.profile import DEFAULT_PROFILE, Profile
 
 
@@ -140,17 +141,17 @@ def daily_review_activity(events: DataFrame) -> DataFrame:
 
 
 def decision_history(events: DataFrame) -> DataFrame:
-    """Each change of a request's status, numbered in ``seq`` order; all start as pending."""
-    of_request = Window.partitionBy("request_id").orderBy("seq")
-    changes = (
-        distinct_events(events)
-        .where(F.col("action") == P.SET_STATUS)
-        .select("request_id", known_status(F.col("value")).alias("status"), "seq", "logged_at")
-        .withColumn("before", F.lag("status", 1, P.PENDING).over(of_request))
-        .where("status != before")
+    """Each change of a request's status, numbered in ``seq`` order; all start as pending.
+
+    Both steps work on parts of a request's log, so a request with a huge log spans many tasks.
+    """
+    unique = distinct_events(events).where(F.col("action") == P.SET_STATUS)
+    status = known_status(F.col("value"))
+    changes = status_before_each_action(unique).where(F.col("status_before") != status).select("request_id", "seq", status.alias("status"))
+    placed = number_within(changes, "request_id", "seq", "position")
+    return placed.join(unique.select("seq", "logged_at"), "seq").select(
+        "request_id", F.col("position").cast("int").alias("position"), "status", "seq", "logged_at"
     )
-    position = F.row_number().over(of_request).cast("int")
-    return changes.select("request_id", position.alias("position"), "status", "seq", "logged_at")
 
 
 def reviewer_workload(events: DataFrame, reviewers: DataFrame) -> DataFrame:

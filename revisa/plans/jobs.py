@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from revisa import functions as fn
 from revisa.operators import conform, decisions, dossier, history, metrics, prepare, quality, report
 from revisa.operators.backlog import review_backlog_by_day as backlog_by_day
+from revisa.operators import session_reports, terms
 from revisa.operators.ordering import number_rows
 from revisa.operators.suggestions import suggest_student_numbers as suggest_numbers
 from revisa.plans.review import export_reports as write_reports
@@ -266,6 +267,28 @@ def course_request_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.course_request_trend(_prepared(spark, base_dir)[1])
 
 
+def kpis_by_term(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The headline figures of every past term against the history before it."""
+    return terms.kpis_by_term(_prepared(spark, base_dir)[1])
+
+
+def clashing_courses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of courses for which the same students reported timetable clashes in one term."""
+    return terms.clashing_courses(_prepared(spark, base_dir)[1])
+
+
+def consolidate_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one history from all sheets, and the rows that later sheets replaced; return the first.
+
+    The tables ``history`` and ``replaced`` go to ``out_dir``, by default a new shared folder.
+    """
+    out_dir = out_dir or new_run_dir(spark, "consolidated_history")
+    history, replaced = terms.consolidate_history(_prepared(spark, base_dir)[1], ReviewTables(spark, base_dir).headers)
+    history.write.parquet(f"{out_dir}/history")
+    replaced.write.parquet(f"{out_dir}/replaced")
+    return spark.read.schema(history.schema).parquet(f"{out_dir}/history")
+
+
 def verdict_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct past verdict texts with frequency and class."""
     return metrics.verdict_vocabulary(_prepared(spark, base_dir)[1])
@@ -386,6 +409,21 @@ def apply_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return _full_report(spark, base_dir)
 
 
+def merge_session_reports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The full report merged from each reviewer's own decisions.
+
+    Requests on which reviewers disagree are written to ``out_dir`` with each one's verdict and
+    note, by default to a new shared folder.
+    """
+    t = ReviewTables(spark, base_dir)
+    requests = prepare.prepare_requests(t.requests, keep_source=True)
+    base = decisions.ensure_decision_columns(requests, conform.decision_column_flags(t.headers)).select(*report.REPORT_COLUMNS)
+    decided = session_reports.reviewer_decisions(t.events, read_table(spark, base_dir, "action_reviewers"))
+    merged, disputed = session_reports.merge_session_reports(base, decided)
+    disputed.write.parquet(out_dir or new_run_dir(spark, "disputed_requests"))
+    return merged
+
+
 def not_rejected(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report rows whose verdict is not exactly the office's rejection."""
     return decisions.not_rejected(_full_report(spark, base_dir))

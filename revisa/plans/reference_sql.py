@@ -691,6 +691,63 @@ GROUP BY ALL
 """
 )
 
+_TERMS = f"""
+, termed AS (
+  SELECT *, CASE WHEN regexp_full_match(regexp_replace(label, 'º$', ''), '[0-9]{{4}}/[12]') THEN regexp_replace(label, 'º$', '') END AS term
+  FROM (SELECT *, {_period('Ano_historico', 'Semestre_historico')} AS label FROM hist))
+"""
+FIGURES_BY_TERM_SQL = _with(
+    f"""
+{_TERMS}
+, now AS (SELECT term, nusp, row_number() OVER () AS id FROM termed WHERE term IS NOT NULL),
+seen AS (
+  SELECT n.term, n.id, n.nusp, h.nusp IS NOT NULL AS known, h.problema_historico AS problem, {_classify('h.parecer_historico')} AS class
+  FROM now n LEFT JOIN termed h ON h.nusp = n.nusp AND h.term < n.term AND h.disciplina_historico IS NOT NULL)
+SELECT term, count(DISTINCT id) AS requests, count(DISTINCT nusp) AS students,
+       count(DISTINCT nusp) FILTER (WHERE known) AS students_with_history,
+       CAST(count(DISTINCT nusp) FILTER (WHERE known) AS DOUBLE) / count(DISTINCT nusp) * 100.0 AS history_coverage,
+       count(*) FILTER (WHERE known AND upper(problem) = 'QR') AS qr_count,
+       count(*) FILTER (WHERE known AND upper(problem) = 'CH') AS ch_count,
+       count(*) FILTER (WHERE known AND class = 'approved') AS approved,
+       count(*) FILTER (WHERE known AND class = 'denied') AS denied,
+       {_rate("count(*) FILTER (WHERE known AND class = 'approved')", "count(*) FILTER (WHERE known AND class = 'denied')")} AS approval_rate
+FROM seen GROUP BY term
+"""
+)
+
+
+def _trim(text: str) -> str:
+    return f"regexp_replace({text}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+CONSOLIDATED_HISTORY_SQL = _with(
+    f"""
+{_TERMS}
+, keyed AS (
+  SELECT t.*, lower({_trim('disciplina_historico')}) AS course, lower({_trim('problema_historico')}) AS type,
+         coalesce(u.uploaded_at, TIMESTAMPTZ '1000-01-01 00:00:00+00') AS uploaded_at
+  FROM termed t LEFT JOIN upload_headers u USING (source_file)),
+comparable AS (
+  SELECT *, first_value(source_file) OVER (PARTITION BY nusp, term, course, type ORDER BY uploaded_at DESC, source_file DESC) AS newest
+  FROM keyed WHERE term IS NOT NULL AND course IS NOT NULL AND type IS NOT NULL AND nusp <> 9000000)
+SELECT DISTINCT nusp, disciplina_historico, Ano_historico, Semestre_historico, problema_historico, parecer_historico, curso, observacoes, source_file
+FROM comparable WHERE source_file = newest
+UNION ALL
+SELECT nusp, disciplina_historico, Ano_historico, Semestre_historico, problema_historico, parecer_historico, curso, observacoes, source_file
+FROM keyed WHERE term IS NULL OR course IS NULL OR type IS NULL OR nusp = 9000000
+"""
+)
+CLASHING_COURSES_SQL = _with(
+    f"""
+{_TERMS}
+, clashes AS (
+  SELECT DISTINCT nusp, term, upper({_trim('disciplina_historico')}) AS course FROM termed
+  WHERE upper(problema_historico) = 'CH' AND term IS NOT NULL AND nusp <> 9000000)
+SELECT a.course AS course_a, b.course AS course_b, count(DISTINCT nusp) AS students, count(DISTINCT term) AS terms, max(term) AS last_term
+FROM clashes a JOIN clashes b USING (nusp, term) WHERE a.course < b.course AND a.course <> '' GROUP BY ALL
+"""
+)
+
 REFERENCE_SQL = {
     "prepare_inputs": PREPARED_REQUESTS_SQL,
     "clean_key": CLEAN_KEY_SQL,
@@ -721,6 +778,9 @@ REFERENCE_SQL = {
     "unweighted_kpis": UNWEIGHTED_KPIS_SQL,
     "student_history_summary": STUDENT_HISTORY_SUMMARY_SQL,
     "busiest_students": BUSIEST_STUDENTS_SQL,
+    "kpis_by_term": FIGURES_BY_TERM_SQL,
+    "consolidate_history": CONSOLIDATED_HISTORY_SQL,
+    "clashing_courses": CLASHING_COURSES_SQL,
     "verdict_vocabulary": VERDICT_VOCABULARY_SQL,
     "course_request_trend": COURSE_TREND_SQL,
     "classify_verdict": VERDICT_CLASSES_SQL,

@@ -149,6 +149,9 @@ CUES = ("licen", "spdx", "gpl", "clause", "cc0", "hereby", "permission", "redist
 CUE_PHRASES = (
     "cc by", "creative commons", "public domain", "(?:released|distributed|published|available) under", f"(?:{'|'.join(VERSIONED)}) [0-9]",
 )
+#: Words of a long text that are searched at once, and the words before and after that they are
+#: searched with. No rule spans so many.
+WINDOW, AROUND = 2000, 100
 _BASE, _OWN = 0, 1
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -198,12 +201,28 @@ def _detections(match: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.size(match["found"]) - 1), nothing, add, lambda state: state["places"])
 
 
+def _windows(words: Column) -> Column:
+    """A text's words in windows, so that the work grows with the text's length.
+
+    ``start`` is the first word of a window's own, ``first`` the first in ``words``, which have a
+    space before and after each.
+    """
+
+    def window(start: Column) -> Column:
+        first = F.greatest(start - AROUND, F.lit(0))
+        shown = F.array_join(F.slice(words, first + 1, start - first + WINDOW + AROUND), " ")
+        return F.struct(start.alias("start"), first.alias("first"), F.concat(F.lit(" "), shown, F.lit(" ")).alias("words"))
+
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)), F.lit(WINDOW)), window)
+
+
 def find_licences(docs: DataFrame) -> DataFrame:
     """One row for each row of ``docs`` (``doc_id``, ``text``) with the licences it names.
 
     ``n_base`` counts the places of base phrases, ``first_word`` and ``last_word`` are
     the first and last word number at which one starts. ``score`` is the confidence of
-    the surest detection, 0 without any. A null text counts as empty.
+    the surest detection, 0 without any. A null text counts as empty, repeated rows have a row each,
+    and texts may be of any length.
     """
     rules = F.array(
         *(
@@ -212,7 +231,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
         )
     )
     text = text_or_empty()
-    words = F.array_join(F.regexp_extract_all(F.translate("text", _UPPER, _LOWER), F.lit(_WORD), F.lit(0)), " ")
+    words = F.regexp_extract_all(F.translate("text", _UPPER, _LOWER), F.lit(_WORD), F.lit(0))
     # A column of its own, so that it is made once for all cues.
     texts = docs.select("doc_id", text.alias("text"), F.lower(text).alias("lower"))
     is_cued = F.col("lower").rlike("|".join(CUE_PHRASES).replace(" ", f"{_BETWEEN}+"))
@@ -221,31 +240,55 @@ def find_licences(docs: DataFrame) -> DataFrame:
     cued = texts.select(
         "doc_id",
         F.regexp_count("text", F.lit(_WORD)).cast("bigint").alias("n_words"),
-        F.when(is_cued, F.concat(F.lit(" "), words, F.lit(" "))).alias("words"),
+        F.when(is_cued, words).alias("words"),
     )
-    own = F.col("words")
-    tried = F.filter(rules, lambda r: F.contains(own, F.concat(F.lit(" "), r["keyword"])) & F.rlike(own, r["pattern"]))
-    matched = F.transform(
-        tried,
-        lambda r: F.struct(
-            r.alias("rule"),
-            F.regexp_extract_all(own, r["pattern"], F.lit(0)).alias("found"),
-            F.split(own, r["pattern"], -1).alias("between"),
-        ),
+    searched = cued.select("doc_id", "n_words", _windows(F.col("words")).alias("windows"))
+
+    def places(window: Column) -> Column:
+        words = window["words"]
+        tried = F.filter(rules, lambda r: F.contains(words, F.concat(F.lit(" "), r["keyword"])) & F.rlike(words, r["pattern"]))
+        matched = F.transform(
+            tried,
+            lambda r: F.struct(
+                r.alias("rule"),
+                F.regexp_extract_all(words, r["pattern"], F.lit(0)).alias("found"),
+                F.split(words, r["pattern"], -1).alias("between"),
+            ),
+        )
+        return F.flatten(F.transform(matched, _detections))
+
+    detected = searched.select(
+        "doc_id",
+        "n_words",
+        F.transform("windows", lambda w: F.struct(w["start"].alias("start"), w["first"].alias("first"), places(w).alias("places"))).alias("windows"),
     )
-    matched = cued.select("doc_id", "n_words", F.when(own.isNotNull(), matched).alias("matched"))
-    detected = matched.select("doc_id", "n_words", F.flatten(F.transform("matched", _detections)).alias("found"))
 
-    def suppressed(d: Column) -> Column:
-        return F.exists("own", lambda e: (e["priority"] < d["priority"]) & (e["start"] <= d["start"]) & (e["end"] >= d["end"]))
+    def kept_of(window: Column) -> Column:
+        """What starts in a window's own words and no rule of higher priority contains, by its first word."""
+
+        def suppressed(d: Column) -> Column:
+            return F.exists(
+                window["places"],
+                lambda e: (e["layer"] == _OWN) & (e["priority"] < d["priority"]) & (e["start"] <= d["start"]) & (e["end"] >= d["end"]),
+            )
+
+        def stays(d: Column) -> Column:
+            start = d["start"] + window["first"]
+            return (start >= window["start"]) & (start < window["start"] + WINDOW) & ((d["layer"] == _BASE) | ~suppressed(d))
+
+        named = ("layer", "label", "confidence")
+        return F.transform(
+            F.filter(window["places"], stays),
+            lambda d: F.struct(*[d[name].alias(name) for name in named], (d["start"] + window["first"]).alias("start")),
+        )
 
-    layers = detected.select(
+    found = detected.select("doc_id", "n_words", F.flatten(F.transform("windows", kept_of)).alias("found"))
+    kept = found.select(
         "doc_id",
         "n_words",
         F.filter("found", lambda d: d["layer"] == _BASE).alias("base"),
         F.filter("found", lambda d: d["layer"] == _OWN).alias("own"),
     )
-    kept = layers.withColumn("own", F.filter("own", lambda d: ~suppressed(d)))
     no_labels = F.array().cast("array<string>")
     base_labels = F.coalesce(F.transform("base", lambda d: d["label"]), no_labels)
     own_labels = F.coalesce(F.transform("own", lambda d: d["label"]), no_labels)

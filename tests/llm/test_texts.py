@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import pytest
 import sentencepiece
@@ -184,3 +185,18 @@ def test_pieces_equal_the_library_and_decode(monkeypatch, corpus, stored_texts,
     for k, text in enumerate(texts):
         assert list(rows[k].ids) == library.encode(text or ""), text
         assert rows[k].decodes
+
+
+def test_long_texts_name_licences_as_short_ones_do(spark, corpus, monkeypatch):
+    parts = ["released under the MIT license today", "see SPDX-License-Identifier: Apache-2.0 OR ISC", "a GNU General Public License v3 text", "cc by and so on"]
+    text = " filler ".join(parts * 50)
+    whole = licences.find_licences(corpus([text, None, "", text])).collect()
+    monkeypatch.setattr("revisa.llm.licences.WINDOW", 37)
+    monkeypatch.setattr("revisa.llm.licences.AROUND", 40)
+    assert licences.find_licences(corpus([text, None, "", text])).collect() == whole
+    assert whole[0].n_base == 150 and whole[0].labels == whole[3].labels and whole[1].labels == ""
+    monkeypatch.undo()
+    started = time.monotonic()
+    # One megabyte of nothing but licence statements.
+    assert licences.find_licences(corpus(["available under the apache license " * 29_000])).first().n_base == 29_000
+    assert time.monotonic() - started < 120

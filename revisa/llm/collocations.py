@@ -268,9 +268,12 @@ def word_totals(docs: DataFrame) -> DataFrame:
 def top_collocations(spark: SparkSession, folder: str, most: int = 2000) -> DataFrame:
     """The highest-scoring phrases of two and three words in each language of the corpus."""
     docs = read_table(spark, folder, "documents")
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), F.asc("phrase"))
-    # Compared as it is, the row number lets tasks drop lower ranks before the exchange.
-    top = collocations(docs).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # A language may hold most phrases, so each part of it keeps its own best ones first.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(SLICES))
+    top = collocations(docs)
+    for keys in (["lang", part], ["lang"]):
+        top = top.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("rank") <= most)
     # Broadcast: at most ``most`` phrases of each language meet one row of it.
     return top.join(word_totals(docs), "lang").select(
         "lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score"

@@ -11,7 +11,9 @@ although a piece may lie across a cut and each piece depends on the one before i
   encoding is then the only path of allowed steps from its start to its end. That is a
   path problem over (max, +), where an allowed step weighs 0 and any other minus infinity.
 * Each chunk gives a transfer matrix: the states at its end that each state at its
-  beginning leads to. Their products fix the state at every cut.
+  beginning leads to. Matrices of neighbouring chunks are multiplied in groups, their
+  products in groups again, until a text has one. Its end fixes the states at the cuts
+  between the last groups, and these the cuts within them, down to the chunks.
 * Each chunk then traces its own pieces back between its two known states.
 
 The ids are those that the library gives for the whole text. The model must be of the
@@ -25,7 +27,7 @@ import pickle
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import chain
 from pathlib import Path
 
@@ -43,6 +45,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: Characters of a text that one task encodes, at most, and of a chunk of a longer one.
 LONGEST_WHOLE = 100_000
 CHUNK = 1 << 14
+#: Neighbouring transfer matrices that one task multiplies.
+FAN = 64
 #: Words whose ids a worker remembers.
 MOST_REMEMBERED = 500_000
 
@@ -51,6 +55,8 @@ _SPACED_WORD = re.compile(r" +[^ ]*")
 #: Where a piece ends, counted from the start of the text, and its characters.
 State = tuple[int, str]
 START: State = (0, "")
+#: Pairs of a state before a stretch of text and a state at its end that it leads to.
+Matrix = list[tuple[State, State]]
 
 
 class PieceTable:
@@ -144,8 +150,8 @@ def steps(table: PieceTable, text: str, offset: int, cut: int, entries: list[Sta
     return reached
 
 
-def transfer_matrix(table: PieceTable, text: str, offset: int, cut: int) -> list[tuple[State, State]]:
-    """Pairs of a state at ``cut`` and a state at the end of ``text`` that it leads to."""
+def transfer_matrix(table: PieceTable, text: str, offset: int, cut: int) -> Matrix:
+    """The matrix of ``text`` from ``cut`` on."""
     entries, last = entry_states(table, text, offset, cut), offset + len(text)
     reached = steps(table, text, offset, cut, entries)
     return [
@@ -157,13 +163,21 @@ def transfer_matrix(table: PieceTable, text: str, offset: int, cut: int) -> list
     ]
 
 
-def states_at_cuts(matrices: list[list[tuple[State, State]]], length: int) -> list[State]:
-    """The state at each cut, from the start to the end of a text of ``length`` characters."""
-    reached, came_from = {START}, []
+def product(first: Matrix, second: Matrix) -> Matrix:
+    """The matrix of two neighbouring stretches together; the order of multiplying does not matter."""
+    leads: dict[State, list[State]] = {}
+    for before, after in second:
+        leads.setdefault(before, []).append(after)
+    return sorted({(before, after) for before, between in first for after in leads.get(between, ())})
+
+
+def states_at_cuts(matrices: list[Matrix], first: State, last: State) -> list[State]:
+    """The state at each cut between stretches, with the known ``first`` and ``last``."""
+    reached, came_from = {first}, []
     for matrix in matrices:
         came_from.append({after: before for before, after in matrix if before in reached})
         reached = set(came_from[-1])
-    states = [next(state for state in reached if state[0] == length)]
+    states = [last]
     for before in reversed(came_from):
         states.append(before[states[-1]])
     return states[::-1]
@@ -216,6 +230,42 @@ def decode_ids(ids: Column, model: Broadcast[bytes]) -> Column:
     return decode(ids)
 
 
+def chunk_states(matrices: DataFrame) -> DataFrame:
+    """The ``states`` before and after each chunk, from the transfer ``matrix`` of each.
+
+    ``matrices`` has ``row`` and ``length`` of a text and the ``place`` of the chunk in it.
+    A task holds :data:`FAN` matrices, however long the text.
+    """
+    group = (F.col("place") / FAN).cast("bigint").alias("group")
+
+    def multiply(key: tuple[int, int, int], members: pd.DataFrame) -> pd.DataFrame:
+        whole = reduce(product, map(pickle.loads, members.sort_values("place").matrix))
+        return pd.DataFrame([(*key, pickle.dumps(whole))], columns=["row", "length", "place", "matrix"])
+
+    def end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pairs = [
+                next(pair for pair in pickle.loads(matrix) if pair[0] == START and pair[1][0] == length)
+                for matrix, length in zip(batch.matrix, batch.length)
+            ]
+            yield batch[["row", "place"]].assign(states=list(map(pickle.dumps, pairs)))
+
+    def split(members: pd.DataFrame) -> pd.DataFrame:
+        members = members.sort_values("place")
+        found = states_at_cuts(list(map(pickle.loads, members.matrix)), *pickle.loads(members["states"].iloc[0]))
+        return members[["row", "place"]].assign(states=list(map(pickle.dumps, zip(found, found[1:]))))
+
+    levels = [stored(matrices, "transfer-matrices")]
+    while not levels[-1].where("place > 0").isEmpty():
+        products = levels[-1].groupBy("row", "length", group).applyInPandas(multiply, matrices.schema)
+        levels.append(stored(products, "transfer-matrices"))
+    states = levels.pop().mapInPandas(end, "row bigint, place bigint, states binary")
+    for level in reversed(levels):
+        members = level.withColumn("group", group).join(states.withColumnRenamed("place", "group"), ["row", "group"])
+        states = members.groupBy("row", "group").applyInPandas(split, "row bigint, place bigint, states binary")
+    return states
+
+
 def encode_giant_texts(texts: DataFrame, model: Broadcast[bytes]) -> DataFrame:
     """``texts`` (``doc_id``, ``text``) with their ``ids``, each text encoded by many tasks."""
 
@@ -232,28 +282,22 @@ def encode_giant_texts(texts: DataFrame, model: Broadcast[bytes]) -> DataFrame:
     def matrices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [transfer_matrix(_table(model.value), *x) for x in zip(batch.part, batch.offset, batch.cut)]
-            yield batch[["row", "cut", "length"]].assign(matrix=list(map(pickle.dumps, found)))
-
-    def states(text: pd.DataFrame) -> pd.DataFrame:
-        text = text.sort_values("cut")
-        found = states_at_cuts(list(map(pickle.loads, text.matrix)), int(text.length.iloc[0]))
-        return text[["row", "cut"]].assign(states=[pickle.dumps(pair) for pair in zip(found, found[1:])])
+            yield batch[["row", "length"]].assign(place=batch.cut // CHUNK, matrix=list(map(pickle.dumps, found)))
 
     def traced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             table = _table(model.value)
             found = [
                 table.ids_of(trace(table, part, offset, cut, *pickle.loads(pair)))
-                for part, offset, cut, pair in zip(batch.part, batch.offset, batch.cut, batch.states)
+                for part, offset, cut, pair in zip(batch.part, batch.offset, batch.cut, batch["states"])
             ]
             yield batch[["row", "cut"]].assign(ids=found)
 
     rows = stored(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "giant-texts")
     parts = rows.select("row", "text").mapInArrow(cut, "row bigint, cut bigint, offset bigint, part string, length bigint")
     parts = parts.repartition("row", "cut")
-    found = parts.mapInPandas(matrices, "row bigint, cut bigint, length bigint, matrix binary")
-    found = found.groupBy("row").applyInPandas(states, "row bigint, cut bigint, states binary")
-    pieces = parts.join(found, ["row", "cut"]).mapInPandas(traced, "row bigint, cut bigint, ids array<int>")
+    found = chunk_states(parts.mapInPandas(matrices, "row bigint, length bigint, place bigint, matrix binary"))
+    pieces = parts.join(found.select("row", (F.col("place") * CHUNK).alias("cut"), "states"), ["row", "cut"]).mapInPandas(traced, "row bigint, cut bigint, ids array<int>")
     whole = F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("cut", "ids"))), lambda chunk: chunk["ids"]))
     return rows.join(pieces.groupBy("row").agg(whole.alias("ids")), "row").select("doc_id", "text", "ids")
 

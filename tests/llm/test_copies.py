@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pytest
 
-from revisa.llm import near_copies
+from revisa.llm import exact_copies, near_copies
 from revisa.llm.exact_copies import drop_exact_copies, group_exact_copies
 from revisa.llm.graph import components
 from revisa.llm.near_copies import drop_near_copies, group_near_copies
@@ -29,6 +29,25 @@ def test_exact_copies_of_odd_texts(corpus):
         assert tuple(rows[n]) == (n, keep, len(group), n == keep, digest)
 
 
+def test_different_chunks_never_share_an_identifier(corpus, monkeypatch):
+    # One byte cannot tell 700 texts apart; half of the texts are too rare to be broadcast.
+    monkeypatch.setattr(exact_copies, "IDENTIFIER_BYTES", (1, 32))
+    monkeypatch.setattr(exact_copies, "COMMON_SHARE", 0.002)
+    texts = [f"text {k}" for k in range(700)] + ["text 7"] * 300 + [f"text {k}" for k in range(0, 700, 100)]
+    rows = {r.doc_id: (r.keep_id, r.group_size) for r in group_exact_copies(corpus(texts)).collect()}
+    sizes = {text: texts.count(text) for text in set(texts)}
+    assert rows == {n: (texts.index(text), sizes[text]) for n, text in enumerate(texts)}
+
+
+def test_long_texts_share_chunks_but_not_recipes(corpus):
+    choose = random.Random(5)
+    long = " ".join(str(choose.random()) for _ in range(8000))
+    texts = [long, long + "!", "!" + long, long.replace(" ", "\n"), long[: len(long) // 2]]
+    digests = [exact_copies.chunk_digests(exact_copies._without_space(t.encode())) for t in texts]
+    assert len(digests[0]) > 9 and len(set(digests[0]) & set(digests[2])) > len(digests[0]) // 2
+    assert {r.doc_id: r.keep_id for r in group_exact_copies(corpus(texts)).collect()} == {0: 0, 1: 1, 2: 2, 3: 0, 4: 4}
+
+
 def test_dropping_exact_copies_keeps_columns_and_one_row(corpus):
     docs = corpus([(1, "same"), (1, "same"), (2, "same"), (3, None), (None, "other")])
     left = drop_exact_copies(docs)

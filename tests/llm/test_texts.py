@@ -181,6 +181,7 @@ def test_pieces_equal_the_library_and_decode(monkeypatch, corpus, stored_texts,
     # Texts from 200 characters on take the way of giant ones, in small chunks.
     monkeypatch.setattr(pieces, "LONGEST_WHOLE", 200)
     monkeypatch.setattr(pieces, "CHUNK", 64)
+    monkeypatch.setattr(pieces, "FAN", 3)
     rows = {r.doc_id: r for r in pieces.encoded_documents(corpus(texts)).collect()}
     for k, text in enumerate(texts):
         assert list(rows[k].ids) == library.encode(text or ""), text

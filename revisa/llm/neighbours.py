@@ -5,6 +5,11 @@ best bin first: a priority queue holds the branches seen so far by their distanc
 leaves are visited in that order. How many leaves a query visits is calibrated on the
 sample, where the true neighbours are known, and widened until they are found.
 
+The sample has no room for as many leaves as a very large table needs. A leaf with more
+than :data:`BLOCK` vectors therefore gets a tree of its own, fitted on and calibrated with
+a sample of that leaf, whose leaves are called bins here. All of these trees are made and
+used by separate tasks.
+
 Vectors that are equal answer a query alike, with ties going to smaller ids. So of each
 group of equal vectors only the few smallest ids are indexed, and equal queries are
 searched once; a vector that many rows share makes no leaf large.
@@ -13,7 +18,9 @@ searched once; a vector that many rows share makes no leaf large.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -23,7 +30,7 @@ from pyspark.sql import functions as F
 
 from revisa.llm.corpus import python_workers, read_table, stored
 
-#: Vectors that the tree is fitted on, at most.
+#: Vectors that the tree is fitted on, at most, and about as many for the tree of a large leaf.
 MOST_SAMPLED = 20_000
 #: Vectors of a leaf to aim at, and those of a leaf that are compared at once. A leaf is
 #: compared with its queries by one matrix product, so many small leaves cost more.
@@ -35,6 +42,8 @@ SLICE = 512
 BRANCHES = 8
 #: Share of the sample's true neighbours that the visited leaves must hold.
 RECALL = 0.96
+#: The same for the bins of a large leaf, which lose some of what its leaf holds.
+RECALL_WITHIN = 0.98
 _TESTED = 400
 
 
@@ -99,14 +108,14 @@ class KMeansTree:
             for item in zip(distances, self.branches[branch]):
                 heapq.heappush(queue, item)
 
-    def calibrate(self, sample: np.ndarray, k: int) -> None:
-        """Visit as many leaves as hold :data:`RECALL` of the ``k`` true neighbours in the sample."""
+    def calibrate(self, sample: np.ndarray, k: int, recall: float) -> None:
+        """Visit as many leaves as hold the share ``recall`` of the ``k`` true neighbours in the sample."""
         tested = sample[:: max(1, len(sample) // _TESTED)]
         leaf, needed = self.leaf_of(sample), []
         for vector, near in zip(tested, np.argsort(-(tested @ sample.T), axis=1)[:, : k + 1]):
             order = {leaf: n for n, leaf in enumerate(self.leaves(vector), 1)}
             needed.extend(order[of] for of in leaf[near[1:]])
-        self.visits = int(np.quantile(needed, RECALL, method="higher")) if needed else self.n_leaves
+        self.visits = int(np.quantile(needed, recall, method="higher")) if needed else self.n_leaves
 
     def visited(self, vector: np.ndarray, sizes: dict[int, int], k: int) -> list[int]:
         """The leaves to search for ``k`` neighbours: more than calibrated if those hold too few."""
@@ -152,6 +161,69 @@ def _dealt(sizes: dict[int, int], most: int) -> Column:
     return F.coalesce(groups[F.col("leaf")], F.lit(0)) if sizes else F.lit(0)
 
 
+def _trees_of(leaves: DataFrame, sizes: dict[int, int], k: int) -> DataFrame:
+    """A calibrated ``tree`` for each ``leaf`` of ``leaves``, from a sample of its vectors."""
+
+    def grow(sample: pd.DataFrame) -> pd.DataFrame:
+        leaf, points = int(sample.leaf.iloc[0]), _unit(np.stack(sample.vector))
+        tree = KMeansTree(points, max(8, LEAF * len(points) // sizes[leaf]))
+        tree.calibrate(points, k, RECALL_WITHIN)
+        return pd.DataFrame({"leaf": [leaf], "tree": [pickle.dumps(tree)]})
+
+    # One in so many vectors of a leaf, by the hash of the id.
+    sampled = leaves.where(F.pmod(F.xxhash64("id", F.lit(1)), _dealt(sizes, MOST_SAMPLED)) == 0)
+    return stored(sampled.groupBy("leaf").applyInPandas(grow, "leaf int, tree binary"), "leaf-trees")
+
+
+def _in_bins(
+    rows: DataFrame, trees: DataFrame, counts: dict[int, int], choose: Callable[[KMeansTree, np.ndarray], list]
+) -> DataFrame:
+    """``rows`` (``leaf``, ``id``, ``vector``) once for each ``bin`` that ``choose`` finds in the tree of their leaf.
+
+    ``counts`` has the number of rows of each leaf; a task receives a block of them.
+    """
+
+    def place(own: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
+        if own.empty:
+            return own.assign(bins=[])[["leaf", "id", "vector", "bins"]]
+        found = choose(pickle.loads(trees.tree.iloc[0]), _unit(np.stack(own.vector)))
+        return own[["leaf", "id", "vector"]].assign(bins=found)
+
+    parts = _dealt(counts, BLOCK)
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
+    trees = trees.where(parts > 0).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    found = rows.groupBy("leaf", "part").cogroup(trees.groupBy("leaf", "part"))
+    found = found.applyInPandas(place, "leaf int, id bigint, vector array<double>, bins array<int>")
+    return found.select("leaf", "id", "vector", F.explode("bins").alias("bin"))
+
+
+def _rows_by_leaf(rows: DataFrame) -> dict[int, int]:
+    return {row.leaf: row["count"] for row in rows.groupBy("leaf").count().collect()}
+
+
+def _split_large_leaves(placed: DataFrame, asked: DataFrame, sizes: dict[int, int], k: int) -> tuple[DataFrame, DataFrame]:
+    """``placed`` vectors and ``asked`` queries (``leaf``, ``id``, ``vector``) with their ``bin``, 0 in other leaves."""
+    large = {leaf: size for leaf, size in sizes.items() if size > BLOCK}
+    whole = [rows.withColumn("bin", F.lit(0)) for rows in (placed, asked)]
+    if not large:
+        return whole[0], whole[1]
+    is_large = F.col("leaf").isin(list(large))
+    trees = _trees_of(placed.where(is_large), large, k)
+    visits = {leaf: n for leaf, n in _rows_by_leaf(asked).items() if leaf in large}
+    held = _in_bins(placed.where(is_large), trees, large, lambda tree, units: [[leaf] for leaf in tree.leaf_of(units)])
+    sought = _in_bins(
+        asked.where(is_large), trees, visits, lambda tree, units: [list(islice(tree.leaves(u), tree.visits)) for u in units]
+    )
+    held, sought = (rows.where(~is_large).unionByName(split) for rows, split in zip(whole, (held, sought)))
+    return stored(held, "bins"), stored(sought, "bin-visits")
+
+
+def _largest_bins(rows: DataFrame) -> dict[int, int]:
+    """By leaf, the number of rows in its largest bin."""
+    bins = rows.groupBy("leaf", "bin").count().groupBy("leaf").agg(F.max("count").alias("most"))
+    return {row.leaf: row.most for row in bins.collect()}
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, most_asked: int = ASKED) -> DataFrame:
     """The ``k`` nearest of ``vectors`` (``vec_id``, ``embedding``) to each of ``queries``.
 
@@ -180,7 +252,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, most_
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     points = _unit(np.stack(sample.vector))
     tree = KMeansTree(points, max(8, LEAF * len(points) // kept.count()))
-    tree.calibrate(points, k)
+    tree.calibrate(points, k, RECALL)
     sent = spark.sparkContext.broadcast(tree)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,10 +260,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, most_
             if batch.num_rows:
                 own = batch.column("vector").values.to_numpy().reshape(batch.num_rows, -1)
                 leaf = pa.array(sent.value.leaf_of(_unit(own)), pa.int32())
-                yield pa.RecordBatch.from_arrays([leaf, *batch.columns], names=["leaf", "vec_id", "vector"])
+                yield pa.RecordBatch.from_arrays([leaf, *batch.columns], names=["leaf", "id", "vector"])
 
-    placed = stored(kept.select("vec_id", "vector").mapInArrow(place, "leaf int, vec_id bigint, vector array<double>"), "leaves")
-    sizes = {row.leaf: row["count"] for row in placed.groupBy("leaf").count().collect()}
+    placed = stored(kept.select("vec_id", "vector").mapInArrow(place, "leaf int, id bigint, vector array<double>"), "leaves")
+    sizes = _rows_by_leaf(placed)
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -205,18 +277,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, most_
     # Equal queries are searched once, under the smallest of their ids.
     leaders = asked.withColumn("n", F.row_number().over(order)).where("n = 1").select("same", F.col("vec_id").alias("query"), "vector")
     walked = leaders.select("query", "vector").mapInPandas(walk, "query bigint, vector array<double>, leaves array<int>")
-    walked = stored(walked, "visits")
-    visits = {row.leaf: row["count"] for row in walked.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().collect()}
-    # Every group of a leaf's queries meets every block of its vectors.
-    blocks, groups = _dealt(sizes, BLOCK), _dealt(visits, most_asked)
-    walked = walked.select("query", "vector", F.explode("leaves").alias("leaf"))
-    walked = walked.withColumn("asked", F.pmod(F.xxhash64("query"), groups).cast("int"))
+    walked = stored(walked, "visits").select(F.explode("leaves").alias("leaf"), F.col("query").alias("id"), "vector")
+    placed, walked = _split_large_leaves(placed, walked, sizes, k)
+    # Every group of a bin's queries meets every block of its vectors.
+    blocks, groups = _dealt(_largest_bins(placed), BLOCK), _dealt(_largest_bins(walked), most_asked)
+    walked = walked.withColumnRenamed("id", "query").withColumn("asked", F.pmod(F.xxhash64("query"), groups).cast("int"))
     walked = walked.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks).cast("int")).withColumn("groups", groups)
-    placed = placed.where("groups > 0").withColumn("asked", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).drop("groups")
+    placed = placed.withColumnRenamed("id", "vec_id").withColumn("groups", groups).where("groups > 0")
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks).cast("int"))
+    placed = placed.withColumn("asked", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).drop("groups")
     found = (
-        walked.groupBy("leaf", "block", "asked")
-        .cogroup(placed.groupBy("leaf", "block", "asked"))
+        walked.groupBy("leaf", "bin", "block", "asked")
+        .cogroup(placed.groupBy("leaf", "bin", "block", "asked"))
         .applyInPandas(lambda q, v: _nearest(q, v, k + 1), "query bigint, vec_id bigint, score double")
     )
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from revisa.llm import neighbours
 from revisa.llm.mixing import mix_sources, poisson_steps
 from revisa.llm.neighbours import SLICE, _nearest, cosines, nearest_neighbours
 
@@ -71,6 +72,33 @@ def test_queries_of_a_leaf_are_dealt_into_groups_and_slices(spark, monkeypatch):
     assert found.vec_id.tolist() == list(range(1200)) and max(sizes) <= SLICE
 
 
+def test_large_leaves_are_split_again(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    points = random.normal(size=(60, 12))[random.integers(0, 60, 8000)] + random.normal(size=(8000, 12)) / 2
+    points[:2000] = points[0] * np.arange(1, 2001)[:, None]  # one direction, which no tree can split
+    for name, value in {"MOST_SAMPLED": 400, "LEAF": 50, "BLOCK": 200}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    split, compared = neighbours._split_large_leaves, {}
+
+    def spy(*args):
+        compared["held"], compared["sought"] = split(*args)
+        return compared["held"], compared["sought"]
+
+    monkeypatch.setattr(neighbours, "_split_large_leaves", spy)
+    vectors = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 40 = 0")).toPandas()
+    sizes = compared["held"].where("id >= 2000").groupBy("leaf", "bin").count().toPandas()["count"]
+    assert compared["held"].count() == 8000 and len(sizes) > 60 and sizes.max() <= 400
+    assert compared["sought"].where("id >= 2000").groupBy("id").count().toPandas()["count"].mean() < len(sizes) / 2
+    hits = total = 0
+    for query, own in found.groupby("query_id"):
+        scores = cosines(points[query], points)
+        scores[query] = -2
+        hits += (own.score.to_numpy() >= np.sort(scores)[-5] - 1e-12).sum()
+        total += 5
+    assert total == 5 * 200 and hits >= 0.9 * total
+
+
 def test_fewer_vectors_than_asked_for(spark):
     vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0])], "vec_id bigint, embedding array<float>")
     assert [(r.query_id, r.rank, r.vec_id) for r in nearest_neighbours(vectors, vectors.where("vec_id = 0")).collect()] == [(0, 1, 1)]

@@ -8,15 +8,16 @@ hashed from its id: the draw needs no coordination, and a retried task repeats i
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revisa.llm.corpus import read_table, stored, text_or_empty
 
 #: Weight of a source in the query: the power of its size. Below 1, small sources gain.
 SIZE_POWER = 0.7
-#: Up to so many sources, their distributions go to every task instead of being joined by shuffle.
-MOST_BROADCAST_SOURCES = 1000
+#: Up to so many probabilities (8 bytes each), the sources' distributions go to every task instead
+#: of being joined by shuffle.
+MOST_BROADCAST_STEPS = 1_000_000
 
 
 def uniform(*keys: str | Column) -> Column:
@@ -24,23 +25,20 @@ def uniform(*keys: str | Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*keys), 11).cast("double") + 0.5) / float(1 << 53)
 
 
-def poisson_steps(rate: Column) -> Column:
-    """Cumulative Poisson probabilities of 0, 1, 2, ... up to a negligible tail.
+def poisson_steps(rates: DataFrame) -> DataFrame:
+    """For each ``source`` and its ``rate``, the cumulative ``steps`` of its Poisson distribution.
 
-    Computed from logarithms, so that large rates do not underflow.
+    These are the probabilities of 0, of up to 1, up to 2, ... copies, up to a negligible
+    tail. Computed from logarithms, so that large rates do not underflow, and as running
+    sums, so that the work grows with the rate.
     """
-    last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct(F.array().cast("array<double>").alias("steps"), (-rate).alias("log_p"), F.lit(0.0).alias("total"))
-
-    def add(state: Column, k: Column) -> Column:
-        log_p = F.when(k == 0, state["log_p"]).otherwise(state["log_p"] + F.log(rate) - F.log(k.cast("double")))
-        total = state["total"] + F.exp(log_p)
-        return F.struct(
-            F.concat(state["steps"], F.array(total)).alias("steps"), log_p.alias("log_p"), total.alias("total")
-        )
-
-    steps = F.aggregate(F.sequence(F.lit(0), last), start, add, lambda state: state["steps"])
-    return F.when(rate > 0, steps).otherwise(F.array(F.lit(1.0)))
+    last = F.ceil(F.col("rate") + 12 * F.sqrt("rate") + 20).cast("int")
+    so_far = Window.partitionBy("source").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    log_factorial = F.sum(F.log(F.greatest(F.col("k"), F.lit(1)).cast("double"))).over(so_far)
+    terms = rates.select("source", "rate", F.explode(F.sequence(F.lit(0), last)).alias("k"))
+    terms = terms.withColumn("p", F.exp(F.col("k") * F.log("rate") - F.col("rate") - log_factorial))
+    totals = terms.select("source", F.sum("p").over(so_far).alias("total"))
+    return totals.groupBy("source").agg(F.sort_array(F.collect_list("total")).alias("steps"))
 
 
 def source_rates(docs: DataFrame, weights: DataFrame) -> DataFrame:
@@ -77,9 +75,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = 0) -> DataFrame
     draw the same number. The order is random across partitions and within each, and
     the same on every run with the same ``seed``.
     """
-    rates = stored(source_rates(docs, weights), "source-rates")
-    steps = rates.select(F.col("source").alias("of"), poisson_steps(F.col("rate")).alias("steps"))
-    if rates.count() <= MOST_BROADCAST_SOURCES:
+    steps = stored(poisson_steps(source_rates(docs, weights)).withColumnRenamed("source", "of"), "copies-of-sources")
+    if (steps.agg(F.sum(F.size("steps"))).first()[0] or 0) <= MOST_BROADCAST_STEPS:
         steps = F.broadcast(steps)
     doc_id = F.coalesce(F.col("doc.doc_id"), F.lit(-1))
     copies = F.size(F.filter("steps", lambda step: step < uniform(doc_id, F.lit(seed))))

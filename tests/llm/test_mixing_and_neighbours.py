@@ -6,16 +6,18 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
-from revisa.llm import neighbours
+from revisa.llm import mixing, neighbours
 from revisa.llm.mixing import mix_sources, poisson_steps
 from revisa.llm.neighbours import SLICE, _nearest, cosines, nearest_neighbours
 
 
 def test_poisson_steps(spark):
-    for rate in (0.3, 4.0, 900.0):
-        steps = spark.range(1).select(poisson_steps(F.lit(rate)).alias("s")).first().s
+    rates = spark.createDataFrame([("a", 0.3), ("b", 4.0), (None, 900.0), ("c", 40_000.0)], "source string, rate double")
+    found = {row.source: row.steps for row in poisson_steps(rates).collect()}
+    assert len(found) == 4
+    for source, rate in rates.collect():
+        steps = found[source]
         log_p = [k * math.log(rate) - rate - math.lgamma(k + 1) for k in range(len(steps))]
         assert np.allclose(steps, np.cumsum(np.exp(log_p)), atol=1e-9)
         assert steps[-1] > 1 - 1e-9
@@ -32,6 +34,14 @@ def test_sources_reach_their_weights(spark, corpus):
     assert ids == [r.doc_id for r in mix_sources(docs, weights).collect()] and ids != sorted(ids)
 
 
+def test_distributions_too_long_to_broadcast_give_the_same_copies(spark, corpus, monkeypatch):
+    docs = corpus(["some text"] * 50)
+    weights = spark.createDataFrame([("src0", 3.0), ("src1", 1.0)], "source string, weight double")
+    whole = mix_sources(docs, weights).collect()
+    monkeypatch.setattr(mixing, "MOST_BROADCAST_STEPS", 0)
+    assert whole and sorted(whole) == sorted(mix_sources(docs, weights).collect())
+
+
 def test_mixing_without_weights_or_documents(spark, corpus):
     weights = spark.createDataFrame([("src0", float("nan")), ("src1", -1.0)], "source string, weight double")
     assert mix_sources(corpus(["a", "b"]), weights).count() == 0

@@ -13,33 +13,38 @@ number; the current decision is the one with the largest.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from revisa import profile as P
-from revisa.session import ship_package
+from revisa.profile import PENDING, SAVE_NOTE, SET_STATUS, STATUSES
 from revisa.streaming.tables import StreamFolders, append_stream, appended_rows
 
 _CHANGES = "request_id bigint, status string, justificativa string, change bigint"
 _STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_NON_PENDING = frozenset(P.STATUSES) - {P.PENDING}
+_NON_PENDING = frozenset(STATUSES) - {PENDING}
+
+# Spark first runs the processor in a Python process beside the driver, which knows no shipped
+# packages. So the processor travels as code, and uses nothing of this package but constants.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _sets_pending(action: str, value: str | None) -> bool:
-    return action == P.SET_STATUS and value not in _NON_PENDING
+    return action == SET_STATUS and value not in _NON_PENDING
 
 
 def _fold(actions: dict[int, tuple[str, str | None]]) -> tuple[str, str]:
     """Status and note after ``actions`` by ``seq``, none of which sets ``Pendente``."""
-    status, note = P.PENDING, ""
+    status, note = PENDING, ""
     for _seq, (action, value) in sorted(actions.items()):
-        if action == P.SET_STATUS:
+        if action == SET_STATUS:
             status = value
-        elif action == P.SAVE_NOTE and status != P.PENDING:
+        elif action == SAVE_NOTE and status != PENDING:
             note = value if value is not None else ""
     return status, note
 
@@ -82,7 +87,6 @@ class RequestDecisions(StatefulProcessor):
 def run_decision_stream(events: DataFrame, folders: StreamFolders, available_now: bool = True) -> StreamingQuery:
     """Start the live decision job over a streaming action log."""
     spark = events.sparkSession
-    ship_package(spark)
     changes = events.select("request_id", "seq", "action", "value").groupBy("request_id").transformWithState(
         RequestDecisions(), _CHANGES, "append", "none"
     )

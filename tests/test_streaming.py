@@ -7,9 +7,13 @@ the job must handle them) and restarts from the same checkpoint.
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 import tempfile
 
 from compare import as_bag
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from revisa.operators import decisions, metrics, prepare
@@ -56,6 +60,13 @@ def test_stream_decisions_restart_late_and_redelivered(spark, small_dir):
     assert as_bag(got) == as_bag(expected)
 
 
+def test_processor_loads_where_the_package_is_missing(tmp_path):
+    code = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'revisa' not in sys.modules"
+    env = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    processor = cloudpickle.dumps(live_decisions.RequestDecisions())
+    subprocess.run([sys.executable, "-c", code], input=processor, cwd=tmp_path, env=env, check=True)
+
+
 def test_stream_decision_progress_matches_batch(spark, small_dir):
     events = read_table(spark, small_dir, "review_events")
     requests = prepare.prepare_requests(read_table(spark, small_dir, "term_requests"))

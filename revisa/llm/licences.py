@@ -117,7 +117,8 @@ IDENTIFIERS = (
 
 _VERSION = "(?: version)?(?: v?[0-9][0-9 ]{0,8})?(?: only| or later)?"
 _OTHER = f"(?:{'|'.join(name for _, _, name in IDENTIFIERS)}){_VERSION}(?: with [0-9a-z ]{{1,60}})? (?:or|and) "
-#: Up to three names before the one sought, as in ``MIT OR Apache-2.0``. Looking back allows no repeated groups.
+#: Up to three names before the one sought, as in ``MIT OR Apache-2.0``. Looking back allows no repeated
+#: groups; longer lists are read by ``LONG_LIST``.
 _OTHERS = f"(?:{_OTHER}(?:{_OTHER}(?:{_OTHER})?)?)?"
 _UNDER = "under (?:the )?(?:terms of (?:the )?)?(?:either )?"
 #: Words after which a short name alone states a licence, with the confidence.
@@ -126,6 +127,12 @@ INTRODUCTIONS = (
     (f"(?:re)?licensed {_UNDER}", 0.95),
     (f"(?:released|distributed|published|available) {_UNDER}", 0.9),
 )
+#: A statement that lists more names than the rules for single ones look back on. What is repeated
+#: gives nothing back, so that the time stays in proportion to the list.
+LONG_LIST = (
+    f" (?:{'|'.join(words for words, _ in INTRODUCTIONS)})(?:{_OTHER}){{4,}}+"
+    f"(?:(?:{'|'.join(name for _, _, name in IDENTIFIERS)}){_VERSION}(?= ))?"
+)
 #: Names of programs too, which may stand after the last introduction without a licence being meant.
 PROGRAMS = ("apache", "php", "python", "postgresql", "openssl", "zlib", "artistic", "boost")
 #: Short names that mean a licence wherever its version follows.
@@ -201,6 +208,18 @@ def _detections(match: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.size(match["found"]) - 1), nothing, add, lambda state: state["places"])
 
 
+def _listed(words: Column) -> Column:
+    """Labels of all names in long lists of licences."""
+    names = F.array(
+        *(
+            F.struct(F.lit(label).alias("label"), F.lit(f" (?:{name}){_VERSION}(?: with | or | and | ?\\z)").alias("pattern"))
+            for label, _, name in IDENTIFIERS
+        )
+    )
+    lists = F.regexp_extract_all(words, F.lit(LONG_LIST), F.lit(0))
+    return F.flatten(F.transform(lists, lambda found: F.transform(F.filter(names, lambda n: F.rlike(found, n["pattern"])), lambda n: n["label"])))
+
+
 def _windows(words: Column) -> Column:
     """A text's words in windows, so that the work grows with the text's length.
 
@@ -261,6 +280,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
         "doc_id",
         "n_words",
         F.transform("windows", lambda w: F.struct(w["start"].alias("start"), w["first"].alias("first"), places(w).alias("places"))).alias("windows"),
+        F.flatten(F.transform("windows", lambda w: _listed(w["words"]))).alias("listed"),
     )
 
     def kept_of(window: Column) -> Column:
@@ -282,10 +302,11 @@ def find_licences(docs: DataFrame) -> DataFrame:
             lambda d: F.struct(*[d[name].alias(name) for name in named], (d["start"] + window["first"]).alias("start")),
         )
 
-    found = detected.select("doc_id", "n_words", F.flatten(F.transform("windows", kept_of)).alias("found"))
+    found = detected.select("doc_id", "n_words", "listed", F.flatten(F.transform("windows", kept_of)).alias("found"))
     kept = found.select(
         "doc_id",
         "n_words",
+        F.coalesce("listed", F.array().cast("array<string>")).alias("listed"),
         F.filter("found", lambda d: d["layer"] == _BASE).alias("base"),
         F.filter("found", lambda d: d["layer"] == _OWN).alias("own"),
     )
@@ -300,7 +321,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
         F.array_min(F.transform("base", lambda d: d["start"])).cast("bigint").alias("first_word"),
         F.array_max(F.transform("base", lambda d: d["start"])).cast("bigint").alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct(base_labels)), ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.array_union(base_labels, own_labels)), ",").alias("labels"),
+        F.array_join(F.array_sort(F.array_union(F.array_union(base_labels, own_labels), F.col("listed"))), ",").alias("labels"),
         F.coalesce(surest, F.lit(0.0)).alias("score"),
     )
 

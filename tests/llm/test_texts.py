@@ -106,6 +106,8 @@ def test_licences_by_short_names_and_over_line_breaks(corpus):
         "SPDX-License-Identifier: MPL-2.0": "mpl",
         "// SPDX-License-Identifier: ISC": "isc",
         "SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause OR MIT": "bsd,gpl,mit",
+        "SPDX-License-Identifier: MIT OR ISC OR Zlib OR GPL-2.0-or-later OR BSD-3-Clause OR MPL-2.0 OR CC-BY-SA-4.0": "bsd,cc-by,cc-by-sa,gpl,isc,mit,mpl,zlib",
+        "Licensed under MIT or ISC or MPL 2.0 or EPL 2.0 or your own terms": "epl,isc,mit,mpl",
         "This is licensed under MIT.": "mit",
         "Released\nunder the ISC or MPL-2.0": "isc,mpl",
         "Code: Apache-2.0": "apache",

@@ -38,6 +38,8 @@ GRAM = 24
 SLOT_BITS = 28
 #: Suffixes that a task sorts at once.
 RUN = 200_000
+#: Pairs of strings whose bytes are compared at once.
+COMPARED = 4096
 #: Anchors of one gram from which on its strings are grouped by hash; below 2 ** 15.
 MOST_ALIKE = 30_000
 
@@ -265,14 +267,27 @@ def first_strings(keys: np.ndarray, ids: np.ndarray, at: np.ndarray) -> tuple[np
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
+def _all_equal(strings: np.ndarray, some: np.ndarray, others: np.ndarray) -> bool:
+    """Whether each of ``some`` rows equals its counterpart, byte by byte."""
+    slices = range(0, len(some), COMPARED)
+    return all(np.array_equal(strings[some[k : k + COMPARED]], strings[others[k : k + COMPARED]]) for k in slices)
+
+
 def compare_strings(keys: np.ndarray, ids: np.ndarray, at: np.ndarray) -> Spans:
     """Spans of the strings around anchors that also start at an earlier anchor of ``keys``."""
     order = np.lexsort((at, ids))
     keys, ids, at = keys[order], ids[order], at[order]
     repeated = np.zeros((len(keys), _BEFORE + 3), bool)
+    text = np.concatenate([keys[:, LENGTH:-2], keys[:, :LENGTH]], 1)
     for back, (rows, values) in enumerate(_string_hashes(keys, _FACTOR)):
         by_value = np.argsort(values, kind="stable")
         again = np.flatnonzero(values[by_value][1:] == values[by_value][:-1]) + 1
+        strings = text[:, _BEFORE - back : _BEFORE - back + LENGTH]
+        if not _all_equal(strings, rows[by_value[again]], rows[by_value[again - 1]]):
+            # Different strings share a hash, so the strings themselves are put in order.
+            by_value = np.lexsort(strings[rows].T)
+            ordered = strings[rows[by_value]]
+            again = np.flatnonzero((ordered[1:] == ordered[:-1]).all(1)) + 1
         repeated[rows[by_value[again]], back + 1] = True
     steps = np.diff(repeated.astype(np.int8), axis=1)
     rows, least = np.nonzero(steps == 1)

@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pytest
 
-from revisa.llm import exact_copies, near_copies
+from revisa.llm import exact_copies, near_copies, repeats
 from revisa.llm.exact_copies import drop_exact_copies, group_exact_copies
 from revisa.llm.graph import components
 from revisa.llm.near_copies import drop_near_copies, group_near_copies
@@ -137,6 +137,18 @@ def test_repeats_equal_brute_force(corpus, stored_texts, most_alike):
     assert found == expected
 
 
+def test_repeated_strings_are_compared_byte_by_byte(monkeypatch):
+    choose = random.Random(4)
+    passage, other = (bytes(choose.choices(b"abcdef ", k=400)) for _ in range(2))
+    data = np.frombuffer(passage + other + passage, np.uint8)
+    at, near, far = repeats.anchors(data)
+    keys, ids = repeats._contexts(data, at, near, far), np.zeros(len(at), np.int64)
+    found = repeats.compare_strings(keys, ids, at)
+    assert found[1].min() == 800 and found[2].max() == 1200
+    monkeypatch.setattr(repeats, "_WIDE_BYTES", np.zeros(256, np.uint64))  # every string has the same hash
+    assert all(np.array_equal(a, b) for a, b in zip(found, repeats.compare_strings(keys, ids, at)))
+
+
 def test_merged_runs_are_sorted_and_know_shared_prefixes():
     choose = np.random.default_rng(2)
     runs = [np.unique(choose.integers(0, 3, (n, _KEY), dtype=np.uint8) * (np.arange(_KEY) < 6), axis=0) for n in (9, 1, 30, 17, 4)]

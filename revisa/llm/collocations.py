@@ -88,15 +88,15 @@ def _place(checksum: np.ndarray, bits: int) -> np.ndarray:
 class FrequentPhrases:
     """A bit map that holds all frequent phrases of one length, and by chance some others."""
 
-    def __init__(self, places: np.ndarray, bits: int):
+    def __init__(self, words: np.ndarray, marks: np.ndarray, bits: int):
+        """``marks`` holds the 64 bits of each of ``words``; all other bits are unset."""
         self.bits = bits
-        marked = np.zeros(bits, bool)
-        marked[places] = True
-        self.packed = np.packbits(marked)
+        self.packed = np.zeros(-(-bits // 64), np.uint64)
+        self.packed[words] = marks.view(np.uint64)
 
     def may_hold(self, checksums: np.ndarray) -> np.ndarray:
         place = _place(checksums, self.bits)
-        return (self.packed[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
+        return (self.packed[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1
 
 
 def _stripes(lang: str, prefixes: pa.Array, first: np.ndarray, following: np.ndarray, counts: np.ndarray,
@@ -199,9 +199,10 @@ def _frequent_phrases(phrases: DataFrame) -> FrequentPhrases:
 
     found = phrases.select("phrase").mapInArrow(places, "place bigint")
     bit = F.expr("shiftleft(1L, CAST(place % 64 AS INT))")
-    rows = found.groupBy(F.expr("place div 64").alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    held = (rows.bits.to_numpy(np.int64)[:, None] >> np.arange(64)) & 1 == 1
-    return FrequentPhrases((rows.word.to_numpy(np.int64)[:, None] * 64 + np.arange(64))[held], bits)
+    words = found.groupBy(F.expr("place div 64").alias("word")).agg(F.bit_or(bit).alias("marks"))
+    # Arrow whatever the session's settings: as Python rows a full map would take gigabytes.
+    rows = words.toArrow()
+    return FrequentPhrases(rows["word"].to_numpy(), rows["marks"].to_numpy(), bits)
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:

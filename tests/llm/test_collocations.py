@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
+from zlib import crc32
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from revisa.llm import collocations as c
 
@@ -82,3 +86,18 @@ def test_stored_corpus_and_empty_table(spark, tmp_path, stored_texts):
     rows = [("en", text) for _, text in stored_texts]
     assert {tuple(r) for r in c.top_collocations(spark, write(spark, rows, str(tmp_path / "a"))).collect()} == expected(rows, 3, 10, 2000)
     assert c.top_collocations(spark, write(spark, [], str(tmp_path / "b"))).collect() == []
+
+
+def test_map_of_many_frequent_phrases_takes_little_memory(spark):
+    phrases = spark.range(500_000).select(F.concat_ws(" ", F.lit("word"), F.col("id").cast("string")).alias("phrase"))
+    tracemalloc.start()
+    frequent = c._frequent_phrases(phrases)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Eight million bits are a megabyte.
+    assert frequent.bits == 1 << 23 and peak < 16 << 20
+    word = np.uint64(crc32(b"word"))
+    second = np.array([crc32(str(n).encode()) for n in range(0, 500_000, 1000)], np.uint64)
+    assert frequent.may_hold(c._extended(np.full(len(second), word), second)).all()
+    others = np.array([crc32(f"other{n}".encode()) for n in range(2000)], np.uint64)
+    assert frequent.may_hold(c._extended(np.full(len(others), word), others)).mean() < 0.2

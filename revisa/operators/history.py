@@ -21,6 +21,25 @@ JOINED_COLUMNS = (
 )
 
 
+#: History rows of one student that are paired in one task, about.
+SLICE_ROWS = 100_000
+
+
+def _dealt(requests: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a column ``_slice``, to be joined on it and ``nusp``.
+
+    A student with very many history rows (a placeholder number may hold a tenth of all) has them
+    dealt out over slices by content, and the student's requests are in each slice. Other students
+    have one slice. Few students are that large, at most one for each :data:`SLICE_ROWS` rows.
+    """
+    rows = history.groupBy("nusp").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > SLICE_ROWS)
+    large = F.broadcast(rows.select("nusp", F.ceil(F.col("_rows") / SLICE_ROWS).cast("int").alias("_slices")))
+    slices = F.coalesce("_slices", F.lit(1))
+    dealt = history.join(large, "nusp", "left").withColumn("_slice", F.pmod(F.xxhash64(*history.columns), slices).cast("int"))
+    met = requests.join(large, "nusp", "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return met.drop("_slices"), dealt.drop("_slices")
+
+
 def join_history(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Each prepared request paired with every history row of the same student.
 
@@ -28,13 +47,11 @@ def join_history(requests: DataFrame, history: DataFrame) -> DataFrame:
     ``curso`` columns become ``curso_x`` (request) and ``curso_y`` (history).
 
     Written as the inner pairs plus the unmatched requests rather than as one left
-    join: adaptive execution can split a skewed key on either side of an inner join
-    (one placeholder student number may hold a tenth of all history), but not on
-    the right side of a left join.
+    join, so that the history of one student can be dealt out over many tasks.
     """
     req = requests.withColumnRenamed("curso", "curso_x")
-    hist = history.withColumnRenamed("curso", "curso_y")
-    pairs = req.join(hist, "nusp", "inner").select(*JOINED_COLUMNS)
+    met, dealt = _dealt(req, history.withColumnRenamed("curso", "curso_y"))
+    pairs = met.join(dealt, ["nusp", "_slice"]).select(*JOINED_COLUMNS)
     unmatched = req.join(history.select("nusp").distinct(), "nusp", "left_anti")
     missing = {c: F.lit(None).cast("string") for c in JOINED_COLUMNS if c not in unmatched.columns}
     return pairs.unionByName(unmatched.withColumns(missing).select(*JOINED_COLUMNS))
@@ -48,7 +65,8 @@ def with_history(requests: DataFrame, history: DataFrame) -> DataFrame:
     """
     req = requests.withColumnRenamed("curso", "curso_x")
     hist = history.where(F.col("disciplina_historico").isNotNull()).withColumnRenamed("curso", "curso_y")
-    return req.join(hist, "nusp", "inner").select(*JOINED_COLUMNS)
+    met, dealt = _dealt(req, hist)
+    return met.join(dealt, ["nusp", "_slice"]).select(*JOINED_COLUMNS)
 
 
 def history_flag(requests: DataFrame, history: DataFrame) -> DataFrame:

@@ -112,9 +112,10 @@ def history_view(requests: DataFrame, history: DataFrame) -> DataFrame:
     the student, when at least one of them names a course.
     """
     usable_students = history.where(F.col("disciplina_historico").isNotNull()).select("nusp").distinct()
-    hist = history.join(usable_students, "nusp", "left_semi")
-    req = requests.select("nusp", "request_id")
-    return req.join(hist, "nusp", "inner").select(
+    listed = requests.select("nusp").join(usable_students, "nusp", "left_semi")
+    columns = [c for c in history.columns if c.endswith("_historico")]
+    met, dealt = _dealt(listed, history.select("nusp", *columns, "source_file"))
+    return met.join(dealt, ["nusp", "_slice"]).select(
         "nusp",
         F.col("disciplina_historico").alias("Disciplina"),
         F.col("Ano_historico").alias("Ano"),

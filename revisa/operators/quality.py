@@ -41,9 +41,14 @@ def repeated_requests(requests: DataFrame) -> DataFrame:
 
 
 def duplicate_history_rows(history_raw: DataFrame) -> DataFrame:
-    """Stored history rows that occur two or more times, with their number of copies."""
+    """Stored history rows that occur two or more times, with their number of copies.
+
+    Nearly all rows differ, so counting within each stored file would hold the whole file in
+    memory and save nothing. Rows are dealt out by content first, into parts of a bounded size.
+    """
     return (
-        history_raw.groupBy(*history_raw.columns)
+        history_raw.repartition(*history_raw.columns)
+        .groupBy(*history_raw.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )

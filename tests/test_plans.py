@@ -77,3 +77,8 @@ def test_figures_join_two_per_student_aggregates(spark, small_dir):
             heads.append(nodes[j][1])
     # Each side is one row per student, never the raw history rows.
     assert heads == ["HashAggregate", "HashAggregate"]
+
+
+def test_history_rows_are_dealt_out_before_copies_are_counted(spark, small_dir):
+    names = [name for _, name in tree(explain(jobs.duplicate_history_rows(spark, small_dir)))]
+    assert "HashAggregate" in names and "HashAggregate" not in names[names.index("Exchange"):]

@@ -42,30 +42,45 @@ def kpis_by_term(history: DataFrame) -> DataFrame:
     return metrics.kpis_of_students(known.groupBy("term"))
 
 
-def consolidate_history(history: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One history from all sheets, and the rows that a later sheet replaced.
-
-    Rows name the same past request if student, term, course and type agree, whatever the case and
-    outer white space of the texts. Of these, only the rows of the sheet uploaded last stay, equal
-    ones once. Rows that cannot be told apart like this all stay: those without term, course or
-    type, and those of unknown students. Sheets missing in ``headers`` count as oldest. Replaced
-    rows have a column ``replaced_by`` with the later sheet.
-    """
-    columns = history.columns
+def _with_request_keys(history: DataFrame) -> tuple[DataFrame, list[str], Column]:
+    """``history`` with the columns that name a past request, their names, and whether they name one."""
 
     def folded(name: str) -> Column:
         return F.lower(trim_ws(F.col(name)))
 
-    key = ["nusp", "term", "_course", "_type"]
     keyed = with_term(history).withColumns({"_course": folded("disciplina_historico"), "_type": folded("problema_historico")})
     comparable = F.col("term").isNotNull() & F.col("_course").isNotNull() & F.col("_type").isNotNull() & (F.col("nusp") != UNKNOWN_STUDENT)
+    return keyed, ["nusp", "term", "_course", "_type"], comparable
+
+
+def mark_replaced(history: DataFrame, headers: DataFrame) -> DataFrame:
+    """The rows that name a past request, with the later sheet that replaced them as ``replaced_by``.
+
+    Rows name the same past request if student, term, course and type agree, whatever the case and
+    outer white space of the texts. Of these, only the rows of the sheet uploaded last stay, equal
+    ones once; their ``replaced_by`` is null. Sheets missing in ``headers`` count as oldest.
+    """
+    keyed, key, comparable = _with_request_keys(history)
     uploads = headers.select("source_file", F.coalesce(F.unix_micros("uploaded_at"), F.lit(-(2**63))).alias("_at"))
     rows = keyed.where(comparable).join(uploads, "source_file", "left").withColumn("_at", F.coalesce("_at", F.lit(-(2**63))))
-    latest = rows.groupBy(*key).agg(F.max(F.struct("_at", "source_file"))["source_file"].alias("replaced_by"))
-    rows = rows.join(latest, key)
-    is_latest = F.col("source_file") == F.col("replaced_by")
-    kept = rows.where(is_latest).select(*columns).distinct()
-    return kept.unionByName(keyed.where(~comparable).select(*columns)), rows.where(~is_latest).select(*columns, "replaced_by")
+    # Rows move and are sorted once: by request, then by content, which serves both windows.
+    equal = Window.partitionBy(*key, *[c for c in history.columns if c not in key]).orderBy("_at")
+    rows = rows.repartition(*key).withColumn("_copy", F.row_number().over(equal))
+    latest = F.max(F.struct("_at", "source_file")).over(Window.partitionBy(*key))["source_file"]
+    rows = rows.withColumn("_latest", latest).withColumn("replaced_by", F.when(F.col("source_file") != F.col("_latest"), F.col("_latest")))
+    return rows.where(F.col("replaced_by").isNotNull() | (F.col("_copy") == 1)).select(*history.columns, "replaced_by")
+
+
+def consolidate_history(history: DataFrame, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One history from all sheets, and the rows that a later sheet replaced.
+
+    ``marked`` comes from :func:`mark_replaced`. Rows that cannot be told apart like there all stay:
+    those without term, course or type, and those of unknown students. Replaced rows keep their
+    column ``replaced_by``.
+    """
+    keyed, _, comparable = _with_request_keys(history)
+    kept = marked.where(F.col("replaced_by").isNull()).select(*history.columns)
+    return kept.unionByName(keyed.where(~comparable).select(*history.columns)), marked.where(F.col("replaced_by").isNotNull())
 
 
 def clashing_courses(history: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ except the gap list of the validation step.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -283,9 +284,13 @@ def consolidate_history(spark: SparkSession, base_dir: str, out_dir: str | None
     The tables ``history`` and ``replaced`` go to ``out_dir``, by default a new shared folder.
     """
     out_dir = out_dir or new_run_dir(spark, "consolidated_history")
-    history, replaced = terms.consolidate_history(_prepared(spark, base_dir)[1], ReviewTables(spark, base_dir).headers)
+    prepared = _prepared(spark, base_dir)[1]
+    # Both tables are written from one comparison of the sheets.
+    marked = terms.mark_replaced(prepared, ReviewTables(spark, base_dir).headers).persist(StorageLevel.DISK_ONLY)
+    history, replaced = terms.consolidate_history(prepared, marked)
     history.write.parquet(f"{out_dir}/history")
     replaced.write.parquet(f"{out_dir}/replaced")
+    marked.unpersist()
     return spark.read.schema(history.schema).parquet(f"{out_dir}/history")
 
 

@@ -8,7 +8,9 @@ import re
 
 import pytest
 
+from revisa.operators import prepare, terms
 from revisa.plans import jobs
+from revisa.sources.tables import ReviewTables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 CORE_JOBS = [
@@ -82,3 +84,10 @@ def test_figures_join_two_per_student_aggregates(spark, small_dir):
 def test_history_rows_are_dealt_out_before_copies_are_counted(spark, small_dir):
     names = [name for _, name in tree(explain(jobs.duplicate_history_rows(spark, small_dir)))]
     assert "HashAggregate" in names and "HashAggregate" not in names[names.index("Exchange"):]
+
+
+def test_sheets_are_compared_in_one_pass_over_history(spark, small_dir):
+    history = prepare.prepare_history(ReviewTables(spark, small_dir).history)
+    plan = explain(terms.mark_replaced(history, ReviewTables(spark, small_dir).headers))
+    names = [name for _, name in tree(plan)]
+    assert names.count("Scan") == 2 and names.count("Exchange") == 1

@@ -91,3 +91,9 @@ def test_sheets_are_compared_in_one_pass_over_history(spark, small_dir):
     plan = explain(terms.mark_replaced(history, ReviewTables(spark, small_dir).headers))
     names = [name for _, name in tree(plan)]
     assert names.count("Scan") == 2 and names.count("Exchange") == 1
+
+
+def test_dossiers_write_repeats_out_after_all_joins(spark, small_dir):
+    lines = explain(jobs.student_dossiers(spark, small_dir), "simple").splitlines()
+    repeats = [i for i, line in enumerate(lines) if "array_repeat" in line]
+    assert repeats and max(repeats) < min(i for i, line in enumerate(lines) if "Join" in line)

@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revisa.operators import decisions, dossier, metrics, report
+from revisa.operators import decisions, metrics, report
+from revisa.sources.dossier_sink import write_dossiers
 from revisa.sources.report_sink import write_workbooks
 from revisa.sources.tables import ReviewTables
 
@@ -104,7 +105,7 @@ def run_review_session(
     decisions.fold_decisions(tables.events).write.parquet(f"{out}/decisions")
     decided = spark.read.parquet(f"{out}/decisions")
     defaults = decisions.default_decisions(requests, decided)
-    dossier.student_dossiers(requests, history, defaults).write.parquet(f"{out}/dossiers")
+    write_dossiers(requests, history, defaults, f"{out}/dossiers")
 
     full = report.full_report(requests_src, tables.headers, decided)
     export_reports(full, f"{out}/reports", ts or report_timestamp())

@@ -1,13 +1,16 @@
-"""Students with very many history rows: their pairs are made in many tasks, and none is lost."""
+"""Students with very many history rows: pairs are made in many tasks, dossiers written apart, and none is lost."""
 
 from __future__ import annotations
 
+import tempfile
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
-from revisa.operators import history
+from revisa.operators import decisions, dossier, history
 from revisa.operators.prepare import HISTORY_COLUMNS, REQUEST_COLUMNS
+from revisa.sources import dossier_sink
 
 
 @pytest.fixture
@@ -35,3 +38,26 @@ def test_history_of_a_large_student_is_dealt_out(term, monkeypatch):
     rows = Counter((r.nusp, r._slice) for r in dealt.collect())
     assert max(rows.values()) < 20 and rows[2, 0] == 1
     assert Counter(r.nusp for r in met.collect()) == {1: 20, 2: 1, 3: 1}
+
+
+def test_long_histories_are_written_whole_and_in_order(spark, term, monkeypatch):
+    # Made-up rows: students 10 to 15 have long histories over several terms, some cells missing; 16 names no course.
+    past = [
+        (nusp, f"ZAB{i % 7}" if i % 5 and nusp < 16 else None, [None, "2021", "2020"][i % 3], ["2", None, "1", "1.0"][i % 4],
+         ["QR", "CH", None][i % 3], ["Negado", None, "Deferido"][i * nusp % 3], None, None, "a.xlsx")
+        for nusp in range(10, 17) for i in range(60)
+    ]
+    current = [(100 + i, nusp, f"Nome {i}", "QR", "x", None, None, None, None, "C1") for i, nusp in enumerate([*range(10, 17), 12])]
+    requests = term[0].union(spark.createDataFrame(current, term[0].schema))
+    rows = term[1].union(spark.createDataFrame(past, term[1].schema))
+    decided = spark.createDataFrame([(100, "Deferido SG", "ok")], "request_id bigint, status string, justificativa string")
+    defaults = decisions.default_decisions(requests, decided)
+
+    monkeypatch.setattr(dossier_sink, "LONG_HISTORY", 50)
+    folder = f"{tempfile.mkdtemp(prefix='revisa-dossiers-')}/dossiers"
+    dossier_sink.write_dossiers(requests, rows, defaults, folder)
+    assert sorted(p.name for p in Path(folder).glob("student-*")) == [f"student-{n}.parquet" for n in (1, *range(10, 16))]
+    whole = dossier.student_dossiers(requests, rows, defaults)
+    written = spark.read.parquet(folder)
+    assert written.dtypes == whole.dtypes
+    assert written.orderBy("nusp").collect() == whole.orderBy("nusp").collect()

stream_decision_progress: keep the state of neighbouring requests together

Symptom: counting live decisions spent nearly all its time in the Python part of the live fold, about 0.6 ms of a task for each request.
Evidence: a profile showed one output batch and five or more calls to the state store for every request, each with its own round trip; the work on the actions themselves was a few per cent.
Fix: 32 requests with neighbouring numbers share one list in the state store, read and written once per batch, and the list holds only the actions that can still count. A running query needs a new checkpoint, because the form of the state changed.
Effect: at 1 GB of input CPU 1227 -> 462 s, shuffle 0.13 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6158 -> 1578 s, shuffle 0.83 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.37 GB, longest task 53 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1148 -> 500 s, shuffle 0.12 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 189 -> 189 MB.

@@ -1,11 +1,15 @@
 """Live decisions: the reviewer action log folded as it streams in.
 
-Spark keeps the state of each request: the ``seq`` of the last action that set ``Pendente``, and
-one map entry for each action after it. Earlier actions can no longer change the outcome,
-because ``Pendente`` resets status and note, so their entries are removed, and late ones are
-ignored. Any other late action takes its place in ``seq`` order, and one whose ``seq`` is already
-held changes nothing. So the result is the batch fold of the whole log, whatever the batches,
-the order of arrival and the restarts, and a batch writes only the entries of its new actions.
+Spark keeps, for each request, the actions that can still count. ``Pendente`` resets status and
+note, so nothing before the last action that set it counts. After it, only the last note does,
+and the last status before that note shows that it was allowed. Later statuses all stay, because
+a late note may fall between them. Late actions are merged by ``seq``, and one that is already
+held, or no longer counts, changes nothing. So the result is the batch fold of the whole log,
+whatever the batches, the order of arrival and the restarts.
+
+Requests are numbered by their place in the sheets. Neighbouring ones share one list in the state
+store: Python needs several calls to the store for each list, which cost far more than reading
+the few actions of some more requests.
 
 Whenever a request's actions change, its decision is appended to a table with a running
 number; the current decision is the one with the largest.
@@ -14,6 +18,7 @@ number; the current decision is the one with the largest.
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 
 from pyspark import cloudpickle
@@ -24,6 +29,9 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from revisa.profile import PENDING, SAVE_NOTE, SET_STATUS, STATUSES
 from revisa.streaming.tables import StreamFolders, append_stream, appended_rows
 
+# Requests whose numbers differ in these lowest bits only share a list, 32 at most.
+_GROUP_BITS = 5
+_ACTIONS = "request_id bigint, seq bigint, action string, value string, change bigint"
 _CHANGES = "request_id bigint, status string, justificativa string, change bigint"
 _STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,47 +46,55 @@ def _sets_pending(action: str, value: str | None) -> bool:
     return action == SET_STATUS and value not in _NON_PENDING
 
 
-def _fold(actions: dict[int, tuple[str, str | None]]) -> tuple[str, str]:
-    """Status and note after ``actions`` by ``seq``, none of which sets ``Pendente``."""
+def _still_counting(actions: dict[int, tuple]) -> dict[int, tuple]:
+    """Those of a request's ``actions`` by ``seq`` that can still count, or the last if none can."""
+    pending = max((seq for seq, (action, value, _) in actions.items() if _sets_pending(action, value)), default=None)
+    if pending is not None:
+        actions = {seq: action for seq, action in actions.items() if seq >= pending}
+    statuses = [seq for seq, (action, *_) in actions.items() if action == SET_STATUS]
+    note = max((seq for seq, (action, *_) in actions.items() if action == SAVE_NOTE), default=None)
+    if note is not None:
+        before = max((seq for seq in statuses if seq < note), default=note)
+        statuses = [note, *(seq for seq in statuses if seq >= before)]
+    return {seq: actions[seq] for seq in statuses or [max(actions)]}
+
+
+def _fold(actions: dict[int, tuple]) -> tuple[str, str]:
+    """Status and note after ``actions`` by ``seq``, of which only the first may set ``Pendente``."""
     status, note = PENDING, ""
-    for _seq, (action, value) in sorted(actions.items()):
+    for _seq, (action, value, _) in sorted(actions.items()):
         if action == SET_STATUS:
-            status = value
+            status = value if value in _NON_PENDING else PENDING
         elif action == SAVE_NOTE and status != PENDING:
             note = value if value is not None else ""
     return status, note
 
 
 class RequestDecisions(StatefulProcessor):
-    """Merges a request's new actions into its state and gives its decision."""
+    """Merges new actions into the state of neighbouring requests and gives the decisions they change."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", "pending_seq bigint, change bigint")
-        self.actions = handle.getMapState("actions", "seq bigint", "action string, value string")
+        self.actions = handle.getListState("actions", _ACTIONS)
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        pending_seq, change, held = None, 0, {}
-        if self.last.exists():
-            pending_seq, change = self.last.get()
-            held = {seq: tuple(value) for (seq,), value in self.actions.iterator()} if self.actions.exists() else {}
-        new = {}
-        for row in rows:
-            if row.seq not in held and (pending_seq is None or row.seq > pending_seq):
-                new[row.seq] = (row.action, row.value)
-        if not new:
-            return
-        last_pending = max((seq for seq, action in new.items() if _sets_pending(*action)), default=None)
-        if last_pending is not None:
-            pending_seq = last_pending
-            for seq in [seq for seq in held if seq < pending_seq]:
-                self.actions.removeKey((seq,))
-                del held[seq]
-            new = {seq: action for seq, action in new.items() if seq > pending_seq}
-        for seq, action in new.items():
-            self.actions.updateValue((seq,), action)
-        self.last.update((pending_seq, change + 1))
-        status, note = _fold(held | new)
-        yield Row(request_id=key[0], status=status, justificativa=note, change=change + 1)
+        held, change = defaultdict(dict), 1
+        for request_id, seq, action, value, given in self.actions.get():
+            held[request_id][seq] = (action, value, given)
+            change = max(change, given + 1)
+        new = defaultdict(dict)
+        for _group, request_id, seq, action, value in rows:
+            new[request_id][seq] = (action, value, change)
+        changed = []
+        for request_id, actions in new.items():
+            counting = _still_counting(actions | held[request_id])
+            if counting != held[request_id]:
+                held[request_id] = counting
+                changed.append(request_id)
+        if changed:
+            self.actions.put([(r, seq, *action) for r, actions in held.items() for seq, action in actions.items()])
+        for request_id in changed:
+            status, note = _fold(held[request_id])
+            yield Row(request_id=request_id, status=status, justificativa=note, change=change)
 
     def close(self) -> None:
         pass
@@ -87,9 +103,9 @@ class RequestDecisions(StatefulProcessor):
 def run_decision_stream(events: DataFrame, folders: StreamFolders, available_now: bool = True) -> StreamingQuery:
     """Start the live decision job over a streaming action log."""
     spark = events.sparkSession
-    changes = events.select("request_id", "seq", "action", "value").groupBy("request_id").transformWithState(
-        RequestDecisions(), _CHANGES, "append", "none"
-    )
+    neighbours = F.shiftright("request_id", _GROUP_BITS).alias("neighbours")
+    actions = events.select(neighbours, "request_id", "seq", "action", "value")
+    changes = actions.groupBy("neighbours").transformWithState(RequestDecisions(), _CHANGES, "append", "none")
     # State with several variables needs this store; a query keeps the one it starts with.
     before = spark.conf.get(_STORE)
     spark.conf.set(_STORE, _ROCKSDB)

@@ -8,6 +8,7 @@ the job must handle them) and restarts from the same checkpoint.
 from __future__ import annotations
 
 import os
+import random
 import subprocess
 import sys
 import tempfile
@@ -60,6 +61,90 @@ def test_stream_decisions_restart_late_and_redelivered(spark, small_dir):
     assert as_bag(got) == as_bag(expected)
 
 
+def _live_events(spark, rows) -> str:
+    """A folder with the action log ``rows``, made up for the test."""
+    src = tempfile.mkdtemp(prefix="revisa-events-")
+    log = spark.createDataFrame(rows, "request_id bigint, seq bigint, action string, value string")
+    log.coalesce(1).write.parquet(f"{src}/log")
+    return src
+
+
+def test_stream_decisions_keeps_one_state_row_for_neighbouring_requests(spark):
+    rows = [(request_id, request_id, "set_status", "Deferido SG") for request_id in range(640)]
+    src = _live_events(spark, rows)
+    q = live_decisions.run_decision_stream(_stream(spark, src, spark.read.parquet(f"{src}/log").schema), _folders())
+    q.awaitTermination()
+    assert max(p.stateOperators[0].numRowsTotal for p in q.recentProgress if p.stateOperators) <= 640 / 32
+
+
+def test_stream_decisions_with_odd_actions(spark):
+    rows = [
+        (None, 1, "set_status", "Deferido SG"),
+        (1, 2, "reopen", None),
+        (2, 3, "set_status", "Deferido SG"),
+        (2, 4, "save_note", None),
+        (3, 5, "save_note", "too early"),
+        (3, 6, "set_status", "Deferido SG"),
+        (4, 7, "set_status", "Deferido SG"),
+        (4, 8, "save_note", "kept"),
+        (4, 8, "save_note", "kept"),
+        (5, 9, "set_status", "Deferido SG"),
+        (5, 10, "save_note", "cleared"),
+        (5, 11, "set_status", "no such status"),
+        (-1, 12, "set_status", "Deferido SG"),
+    ]
+    src, folders = _live_events(spark, rows), _folders()
+    live_decisions.run_decision_stream(
+        _stream(spark, src, spark.read.parquet(f"{src}/log").schema), folders
+    ).awaitTermination()
+    got = {tuple(row) for row in live_decisions.current_decisions(spark, folders).collect()}
+    assert got == {
+        (None, "Deferido SG", ""),
+        (1, "Pendente", ""),
+        (2, "Deferido SG", ""),
+        (3, "Deferido SG", ""),
+        (4, "Deferido SG", "kept"),
+        (5, "Pendente", ""),
+        (-1, "Deferido SG", ""),
+    }
+
+
+class _List:
+    """A list state held in memory."""
+
+    def __init__(self):
+        self.rows = []
+
+    def get(self):
+        return iter(self.rows)
+
+    def put(self, rows):
+        self.rows = rows
+
+
+def test_live_fold_keeps_what_late_actions_need():
+    statuses = ("Deferido SG", "Indeferido SG", "Pendente", "?")
+    choices = [("set_status", status) for status in statuses] + [("save_note", "a"), ("save_note", "b")]
+    for case in range(3000):
+        rng = random.Random(case)
+        log = [(seq, *rng.choice(choices)) for seq in range(rng.randint(1, 8))]
+        status, note = "Pendente", ""
+        for _seq, action, value in log:
+            if action == "set_status":
+                status = value if value.endswith("SG") else "Pendente"
+                note = note if status != "Pendente" else ""
+            elif status != "Pendente":
+                note = value
+        arrivals = rng.sample(log, len(log)) + rng.choices(log, k=2)
+        processor, decision = live_decisions.RequestDecisions(), None
+        processor.actions = _List()
+        while arrivals:
+            batch = [arrivals.pop(0) for _ in range(min(len(arrivals), rng.randint(1, 3)))]
+            for row in processor.handleInputRows((0,), iter([(0, 7, *action) for action in batch]), None):
+                decision = (row.status, row.justificativa)
+        assert decision == (status, note), log
+
+
 def test_processor_loads_where_the_package_is_missing(tmp_path):
     code = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'revisa' not in sys.modules"
     env = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
